@@ -14,8 +14,15 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans import questions
+from ledgerline.functions.labels import display, fold
+from ledgerline.functions.parsing import pad_postal_code as pad_postal_text
+from ledgerline.operators import cleaning
+from ledgerline.operators.keys import surrogate_keys as number_rows
+from ledgerline.plans import analysis, dashboard, questions
 from ledgerline.plans import warehouse as wh_plan
+from ledgerline.sources.sinks import export_report as write_report
+from ledgerline.sources.sinks import read_report
+from ledgerline.sources.store import load_warehouse as open_warehouse
 from ledgerline.session import apply_recommended_conf, fresh_folder
 from ledgerline.sources.tables import read_inputs, read_table
 
@@ -186,4 +193,474 @@ def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh_plan.table_counts(wh)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "os", "threading"}]
+# -------------------------------------------------------------------------- dashboard
+
+# Filter values of the dashboard pages. Text filters match a substring ignoring case;
+# the places and names are ones the order data holds.
+DASHBOARD = {
+    "category": "Furniture",
+    "subcategory_category": "Technology",
+    "priority": "Critical",
+    "low_priority": "Low",
+    "state": "Istzan",
+    "other_state": "Rosela",
+    "city_prefix": "Lo",
+    "manager": "Belo",
+    "customer_text": "Zanhol",
+    "customer_name": "Zanhol Elamir",
+    "postal_code": "04372",
+    "year_start": "2015-01-01",
+    "cutoff": "2015-03-01",
+    "january_end": "2015-01-31",
+    "month_start": "2015-04-01",
+    "month_end": "2015-04-30",
+    "may_start": "2015-05-01",
+    "may_end": "2015-05-31",
+    "window_start": "2015-04-30",
+    "window_end": "2015-06-01",
+    "day": "2015-06-07",
+    "other_day": "2015-05-05",
+    "days": ["2015-01-05", "2015-01-06"],
+    "largest_category": "Technology",
+}
+
+
+def overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline orders, customers, sales and profit."""
+    return dashboard.overview(base_warehouse(spark, folder))
+
+
+def overview_furniture(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures for the Furniture category."""
+    return dashboard.overview(base_warehouse(spark, folder), DASHBOARD["category"])
+
+
+def overview_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures per subcategory of Technology."""
+    return dashboard.overview_by_subcategory(base_warehouse(spark, folder), DASHBOARD["subcategory_category"])
+
+
+def sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit per region for one state filter."""
+    return dashboard.sales_by_region(base_warehouse(spark, folder), DASHBOARD["state"])
+
+
+def sales_by_region_other_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and profit per region for a second state filter."""
+    return dashboard.sales_by_region(base_warehouse(spark, folder), DASHBOARD["other_state"])
+
+
+def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales and profit."""
+    return dashboard.sales_totals(base_warehouse(spark, folder))
+
+
+def sales_totals_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales and profit of one state filter."""
+    return dashboard.sales_totals(base_warehouse(spark, folder), "state_or_province", DASHBOARD["state"])
+
+
+def sales_totals_other_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales and profit of a second state filter."""
+    return dashboard.sales_totals(base_warehouse(spark, folder), "state_or_province", DASHBOARD["other_state"])
+
+
+def sales_totals_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales and profit of Furniture."""
+    return dashboard.sales_totals(base_warehouse(spark, folder), "product_category", DASHBOARD["category"])
+
+
+def sales_totals_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Total sales and profit of Critical orders."""
+    return dashboard.sales_totals(base_warehouse(spark, folder), "order_priority", DASHBOARD["priority"])
+
+
+def lines_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per city, category, subcategory and priority for Furniture in cities
+    starting with the prefix."""
+    return dashboard.lines_by_city(base_warehouse(spark, folder), DASHBOARD["category"], DASHBOARD["city_prefix"])
+
+
+def lines_by_city_office_supplies(spark: SparkSession, folder: str) -> DataFrame:
+    """Line counts per city for Office Supplies in one state and city."""
+    return dashboard.lines_by_city(
+        base_warehouse(spark, folder), "Office Supplies", "", state=DASHBOARD["other_state"], city="Lodunville"
+    )
+
+
+def delivery_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """State, manager and order date of every line of one state filter."""
+    return dashboard.delivery_listing(base_warehouse(spark, folder), DASHBOARD["other_state"])
+
+
+def ship_cost_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Ship cost range per state, day and priority for one manager, January and Low."""
+    return dashboard.ship_cost_range(
+        base_warehouse(spark, folder),
+        DASHBOARD["manager"],
+        DASHBOARD["year_start"],
+        DASHBOARD["january_end"],
+        DASHBOARD["low_priority"],
+    )
+
+
+def profit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and profit over the whole fact."""
+    return dashboard.profit_totals(base_warehouse(spark, folder))
+
+
+def profit_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and profit per subcategory."""
+    return dashboard.profit_by_subcategory(base_warehouse(spark, folder))
+
+
+def profit_by_subcategory_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and profit per subcategory of Office Supplies from 30 April to 1 June."""
+    return dashboard.profit_by_subcategory(
+        base_warehouse(spark, folder), DASHBOARD["window_start"], DASHBOARD["window_end"], "Office Supplies"
+    )
+
+
+def profit_by_subcategory_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and profit per subcategory of one state filter."""
+    return dashboard.profit_by_subcategory(base_warehouse(spark, folder), state=DASHBOARD["state"])
+
+
+def profit_subtotal_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-subcategory orders and profit of Furniture in April, added up."""
+    return dashboard.profit_subtotal_sum(
+        base_warehouse(spark, folder), DASHBOARD["month_start"], DASHBOARD["month_end"], DASHBOARD["category"]
+    )
+
+
+def customer_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per product and dates for customers whose name holds the text."""
+    return dashboard.customer_purchases(base_warehouse(spark, folder), name=DASHBOARD["customer_text"])
+
+
+def customer_purchases_postal(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per product and dates for one padded postal code."""
+    return dashboard.customer_purchases(base_warehouse(spark, folder), postal_code=DASHBOARD["postal_code"])
+
+
+def orders_to_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders from 1 January to 1 March."""
+    return dashboard.orders_to_date(base_warehouse(spark, folder), DASHBOARD["year_start"], DASHBOARD["cutoff"])
+
+
+def orders_to_date_january(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders in January."""
+    return dashboard.orders_to_date(base_warehouse(spark, folder), DASHBOARD["year_start"], DASHBOARD["january_end"])
+
+
+def fact_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The order date of every fact line."""
+    return dashboard.fact_listing(base_warehouse(spark, folder), "order_date")
+
+
+def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per day from 1 January to 1 February."""
+    return dashboard.daily_sales(base_warehouse(spark, folder), start=DASHBOARD["year_start"], end="2015-02-01")
+
+
+def daily_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales on two listed days."""
+    return dashboard.daily_sales(base_warehouse(spark, folder), days=DASHBOARD["days"])
+
+
+def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order on 7 June."""
+    return dashboard.average_order_value(base_warehouse(spark, folder), DASHBOARD["day"])
+
+
+def average_order_value_other_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order on 5 May."""
+    return dashboard.average_order_value(base_warehouse(spark, folder), DASHBOARD["other_day"])
+
+
+def lines_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per category in May."""
+    return dashboard.lines_by_category(base_warehouse(spark, folder), DASHBOARD["may_start"], DASHBOARD["may_end"])
+
+
+def customer_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per customer member with one exact name."""
+    return dashboard.customer_lookup(base_warehouse(spark, folder), DASHBOARD["customer_name"])
+
+
+def dimension_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and totals per order priority."""
+    return dashboard.dimension_check(base_warehouse(spark, folder), "order_priority")
+
+
+def dimension_check_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and totals per customer segment."""
+    return dashboard.dimension_check(base_warehouse(spark, folder), "customer_segment")
+
+
+def dimension_check_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and totals per category."""
+    return dashboard.dimension_check(base_warehouse(spark, folder), "product_category")
+
+
+def dimension_check_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and totals per subcategory."""
+    return dashboard.dimension_check(base_warehouse(spark, folder), "product_subcategory")
+
+
+def dimension_check_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and totals per state."""
+    return dashboard.dimension_check(base_warehouse(spark, folder), "state_or_province")
+
+
+def orders_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders per subcategory."""
+    return dashboard.orders_by_subcategory(base_warehouse(spark, folder))
+
+
+def largest_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 largest line sales of Technology."""
+    return dashboard.largest_sales(base_warehouse(spark, folder), DASHBOARD["largest_category"], 100)
+
+
+def order_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per subcategory."""
+    return dashboard.order_counts_approx(base_warehouse(spark, folder))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute every dashboard figure, write each to a new folder, and list them with
+    their row counts."""
+    wh = base_warehouse(spark, folder)
+    out = fresh_folder(spark, "dashboard")
+    pages = dashboard.refresh_pages(wh, DASHBOARD)
+    counts = []
+    for name, df in pages.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{name}")
+        counts.append(
+            spark.read.parquet(f"{out}/{name}")
+            .agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("figure"), "row_count")
+        )
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+# --------------------------------------------------------------------------- analysis
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations among the six measures."""
+    return analysis.correlation_matrix(base_warehouse(spark, folder))
+
+
+def top_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most positive pairs."""
+    return analysis.top_correlations(base_warehouse(spark, folder))
+
+
+def top_correlations_mirrored(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most positive pairs, each pair kept in both orders."""
+    return analysis.top_correlations(base_warehouse(spark, folder), mirrored=True)
+
+
+def bottom_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The three most negative pairs."""
+    return analysis.bottom_correlations(base_warehouse(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customer names with the most sales."""
+    return analysis.top_customers(base_warehouse(spark, folder))
+
+
+def summary_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved summary per order priority."""
+    return analysis.summarize(base_warehouse(spark, folder), "order_priority")
+
+
+def summary_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved summary per customer segment."""
+    return analysis.summarize(base_warehouse(spark, folder), "customer_segment")
+
+
+def summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved summary per category."""
+    return analysis.summarize(base_warehouse(spark, folder), "product_category")
+
+
+def summary_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved summary per subcategory."""
+    return analysis.summarize(base_warehouse(spark, folder), "product_subcategory")
+
+
+def summary_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved summary per state."""
+    return analysis.summarize(base_warehouse(spark, folder), "state_or_province")
+
+
+def sales_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of line sales per category."""
+    return analysis.sales_distribution(base_warehouse(spark, folder))
+
+
+def sales_distribution_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate sales quartiles per category."""
+    return analysis.sales_distribution_approx(base_warehouse(spark, folder))
+
+
+def lines_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per subcategory."""
+    return analysis.lines_by_subcategory(base_warehouse(spark, folder))
+
+
+def monthly_order_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per year and month."""
+    return analysis.monthly_order_trend(base_warehouse(spark, folder))
+
+
+def monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and returned lines per month number."""
+    return analysis.monthly_returns(base_warehouse(spark, folder))
+
+
+def cumulative_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly state sales with running totals."""
+    return analysis.cumulative_state_sales(base_warehouse(spark, folder))
+
+
+def state_sales_race(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten states by sales so far, per month."""
+    return analysis.state_sales_race(base_warehouse(spark, folder))
+
+
+def anova(spark: SparkSession, folder: str) -> DataFrame:
+    """ANOVA of line sales across regions."""
+    return analysis.anova(base_warehouse(spark, folder))
+
+
+def pairwise_ttest(spark: SparkSession, folder: str) -> DataFrame:
+    """t-tests of line sales between every pair of regions."""
+    return analysis.pairwise_ttest(base_warehouse(spark, folder))
+
+
+def analysis_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole analysis and export the eight saved reports."""
+    return analysis.analysis_reports(base_warehouse(spark, folder), fresh_folder(spark, "analysis"))
+
+
+def export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the per-state summary as a comma-separated file and read it back."""
+    path = fresh_folder(spark, "report")
+    write_report(analysis.summarize(base_warehouse(spark, folder), "state_or_province"), path)
+    return read_report(spark, path)
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a warehouse, register it with some views, then list and count its base tables."""
+    apply_recommended_conf(spark)
+    inputs = read_inputs(spark, folder)
+    database = "ledgerline_" + fresh_folder(spark, "db").rsplit("-", 1)[-1]
+    wh = wh_plan.full_warehouse_load(
+        spark,
+        inputs["order_lines"],
+        inputs["order_returns"],
+        inputs["region_managers"],
+        fresh_folder(spark, "warehouse"),
+        database=database,
+    )
+    questions.orders_by_region(wh)
+    questions.orders_with_managers(wh)
+    tables = open_warehouse(spark, database)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in sorted(tables.items())
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+# ------------------------------------------------------------------ staged-line operators
+
+MEDIAN_MEASURES = ["discount", "quantity_ordered_new", "product_base_margin"]
+
+
+def trim_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged labels without stray outer spaces."""
+    return cleaning.trim_labels(_staged(spark, folder)).select("row_id", *cleaning.LABELS)
+
+
+def pad_postal_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct postal code with its zero-padded text."""
+    return _staged(spark, folder).select("postal_code").distinct().withColumn(
+        "postal_text", pad_postal_text("postal_code")
+    )
+
+
+def default_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged discount and quantity with NULL replaced by zero."""
+    return wh_plan.default_measures(_staged(spark, folder)).select("row_id", "discount", "quantity_ordered_new")
+
+
+def flag_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order of the staged lines with its return flag."""
+    orders = _staged(spark, folder).select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    return wh_plan.flag_returns(orders, read_table(spark, folder, "order_returns")).select("order_id", "is_returned")
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and non-NULL count of each staged column."""
+    return cleaning.profile_table(_staged(spark, folder))
+
+
+def null_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per staged column and rows with any NULL."""
+    return cleaning.null_audit(_staged(spark, folder))
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged measures with NULLs filled by the exact column median."""
+    staged = _staged(spark, folder)
+    return cleaning.impute_median(staged, MEDIAN_MEASURES).select("row_id", *MEDIAN_MEASURES)
+
+
+def impute_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged measures with NULLs filled by an approximate column median."""
+    staged = _staged(spark, folder)
+    return cleaning.impute_median_approx(staged, MEDIAN_MEASURES).select("row_id", *MEDIAN_MEASURES)
+
+
+def delivery_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment of each staged line."""
+    return cleaning.delivery_days(_staged(spark, folder)).select("row_id", "order_date", "ship_date", "delivery_days")
+
+
+def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense ids 1..n for the distinct customer keys of the staged lines."""
+    keys = (
+        _staged(spark, folder)
+        .select(F.col("customer_id").alias("customer_key"))
+        .where(F.col("customer_key").isNotNull())
+        .distinct()
+    )
+    return number_rows(keys, ["customer_key"], "id", 1)
+
+
+def canonical_members(spark: SparkSession, folder: str) -> DataFrame:
+    """One product per natural key (margin left out) with its smallest margin."""
+    products = base_warehouse(spark, folder).table("dim_product")
+    texts = wh_plan.PRODUCT_TEXT
+    return products.groupBy(*[fold(c).alias(f"_f_{c}") for c in texts]).agg(
+        *[display(c).alias(c) for c in texts], F.min("product_base_margin").alias("product_base_margin")
+    ).select(*texts, "product_base_margin")
+
+
+__all__ = sorted(
+    name
+    for name, value in list(globals().items())
+    if callable(value) and getattr(value, "__module__", None) == __name__ and not name.startswith("_")
+)
