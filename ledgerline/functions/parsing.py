@@ -39,9 +39,9 @@ def strict_money(c: str | Column) -> Column:
 def lenient_postal_code(c: str | Column) -> Column:
     """Postal code text read as a whole number: ``02102``, ``2102`` and ``2102.0`` give
     2102; ``n/a``, an empty field or a fraction gives NULL."""
-    number = F.try_cast(F.trim(_col(c)), "decimal(38,10)")
+    number = F.trim(_col(c)).try_cast("decimal(38,10)")
     whole = number == F.floor(number)
-    return F.when(whole, F.try_cast(number, "int"))
+    return F.when(whole, number.try_cast("int"))
 
 
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -51,7 +51,7 @@ def lenient_date(c: str | Column) -> Column:
     """Text ``yyyy-mm-dd`` naming a real calendar day gives that date; anything else,
     such as ``2016-02-30``, gives NULL."""
     text = _col(c)
-    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def pad_postal_code(c: str | Column) -> Column:

@@ -18,7 +18,9 @@ from ledgerline.functions.labels import display, fold
 from ledgerline.functions.parsing import pad_postal_code as pad_postal_text
 from ledgerline.operators import cleaning
 from ledgerline.operators.keys import surrogate_keys as number_rows
-from ledgerline.plans import analysis, dashboard, questions
+from ledgerline.plans import analysis, dashboard, incremental, questions
+from ledgerline.sources import staging
+from ledgerline.streaming.increments import run_increment_stream
 from ledgerline.plans import warehouse as wh_plan
 from ledgerline.sources.sinks import export_report as write_report
 from ledgerline.sources.sinks import read_report
@@ -584,6 +586,169 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+# ------------------------------------------------------------------ incremental load
+
+_INCREMENTED: dict[tuple[str, str], wh_plan.Warehouse] = {}
+
+
+def _new_base(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
+    apply_recommended_conf(spark)
+    inputs = read_inputs(spark, folder)
+    return wh_plan.full_warehouse_load(
+        spark,
+        inputs["order_lines"],
+        inputs["order_returns"],
+        inputs["region_managers"],
+        fresh_folder(spark, "warehouse"),
+    )
+
+
+def incremented_warehouse(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
+    """A full load of ``folder`` with every later batch applied, built once per session."""
+    key = _key(spark, folder)
+    with _LOCK:
+        if key not in _INCREMENTED:
+            wh = _new_base(spark, folder)
+            incremental.load_increment(wh, read_table(spark, folder, "batch_lines"), read_table(spark, folder, "order_returns"))
+            _INCREMENTED[key] = wh
+        return _INCREMENTED[key]
+
+
+def _batch_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "batch_lines")
+
+
+READ_BATCH_COLUMNS = [
+    "batch_id",
+    "loaded_at",
+    "row_id",
+    "order_id",
+    "customer_key",
+    "postal_code",
+    "order_date",
+    "ship_date",
+    "quantity_ordered_new",
+    "discount",
+    "unit_price",
+    "ship_cost",
+    "product_base_margin",
+    "profit",
+    "sales",
+    "product_name",
+    "product_subcategory",
+]
+
+
+def read_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every later sales line, typed and cleaned."""
+    return staging.read_batch(_batch_lines(spark, folder)).select(*READ_BATCH_COLUMNS)
+
+
+def clean_order_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids of every later sales line, parsed."""
+    lines = _batch_lines(spark, folder)
+    return lines.select("batch_id", "loaded_at", "row_id", staging.clean_order_id("order_id").alias("order_id"))
+
+
+def coerce_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Postal codes and dates of every later sales line, read leniently."""
+    return staging.coerce_types(_batch_lines(spark, folder)).select(
+        "batch_id", "loaded_at", "row_id", "postal_code", "order_date", "ship_date"
+    )
+
+
+def batch_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates the later sales lines mention."""
+    return incremental.batch_dates(_batch_lines(spark, folder))
+
+
+def batch_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate customer and product members of all batches, first line per key."""
+    lines = incremental.prepare(staging.latest_deliveries(_batch_lines(spark, folder)))
+    customers = incremental._first_line(
+        lines.where(F.col("customer_key").isNotNull()),
+        ["customer_key"],
+        {"label_1": F.col("customer_name"), "label_2": F.col("customer_segment")},
+    ).select(
+        F.lit("customer").alias("dimension"),
+        F.col("customer_key").cast("string").alias("natural_key"),
+        "label_1",
+        "label_2",
+        F.lit(None).cast("string").alias("label_3"),
+        F.lit(None).cast("decimal(10,2)").alias("margin"),
+    )
+    products = incremental._first_line(
+        lines.where(F.col("product_name").isNotNull()),
+        ["_k_product"],
+        {
+            "natural_key": F.trim("product_name"),
+            "label_1": F.col("product_category"),
+            "label_2": F.col("product_subcategory"),
+            "label_3": F.col("product_container"),
+            "margin": F.col("product_base_margin"),
+        },
+    ).select(F.lit("product").alias("dimension"), "natural_key", "label_1", "label_2", "label_3", "margin")
+    return customers.unionByName(products)
+
+
+def new_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch customers the full load does not hold."""
+    wh = base_warehouse(spark, folder)
+    lines = incremental.prepare(staging.latest_deliveries(_batch_lines(spark, folder)))
+    candidates = incremental.member_candidates(lines)["customer"]
+    unseen = candidates.join(incremental.existing_keys(wh, "customer").drop("customer_id"), "_k_customer", "left_anti")
+    return unseen.select(F.col("_k_customer").alias("customer_key"), "customer_name", "customer_segment")
+
+
+def new_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch dates missing from the full load's calendar."""
+    return incremental.new_dates(base_warehouse(spark, folder), _batch_lines(spark, folder))
+
+
+def _resolved(spark: SparkSession, folder: str) -> DataFrame:
+    wh = incremented_warehouse(spark, folder)
+    lines = incremental.prepare(staging.latest_deliveries(_batch_lines(spark, folder)))
+    return incremental.routed(incremental.resolve(wh, lines))
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each batch line's six keys resolve after the batches are loaded."""
+    return _resolved(spark, folder).select(
+        "batch_id", "row_id", *[f"{n}_found" for n in incremental.KEY_NAMES]
+    )
+
+
+def unmapped_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch lines per key whose key could not be resolved."""
+    return incremental.unmapped_counts(_resolved(spark, folder))
+
+
+def split_unmapped(spark: SparkSession, folder: str) -> DataFrame:
+    """The route of each batch line: fact or reject."""
+    return _resolved(spark, folder).select("batch_id", "row_id", "route")
+
+
+def incremental_batch_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every later batch into a new warehouse and list the loaded lines."""
+    wh = incremented_warehouse(spark, folder)
+    return incremental.loaded_lines(wh, _batch_lines(spark, folder))
+
+
+def stream_loaded_lines(spark: SparkSession, folder: str, landing: str, files_per_trigger: int = 1) -> DataFrame:
+    """Stream the sales files that arrive under ``landing`` into a new full load of
+    ``folder`` and list the loaded lines."""
+    wh = _new_base(spark, folder)
+    run_increment_stream(
+        spark,
+        wh,
+        landing,
+        read_table(spark, folder, "order_returns"),
+        fresh_folder(spark, "stream-checkpoint"),
+        files_per_trigger,
+    )
+    return incremental.loaded_lines(wh, _batch_lines(spark, folder))
+
+
 # ------------------------------------------------------------------ staged-line operators
 
 MEDIAN_MEASURES = ["discount", "quantity_ordered_new", "product_base_margin"]

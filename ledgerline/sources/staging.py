@@ -86,6 +86,14 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
+def header_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The loader column name of each header of a comma-separated sales file, by
+    1-based position. Only the header line is parsed."""
+    headers = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+    rows = [(i + 1, name) for i, name in enumerate(normalized_names(headers))]
+    return spark.createDataFrame(rows, "position int, column_name string")
+
+
 def read_batch_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a comma-separated later sales file by header name, every field as text."""
     raw = (
