@@ -197,34 +197,7 @@ def full_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------------------- dashboard
 
-# Filter values of the dashboard pages. Text filters match a substring ignoring case;
-# the places and names are ones the order data holds.
-DASHBOARD = {
-    "category": "Furniture",
-    "subcategory_category": "Technology",
-    "priority": "Critical",
-    "low_priority": "Low",
-    "state": "Istzan",
-    "other_state": "Rosela",
-    "city_prefix": "Lo",
-    "manager": "Belo",
-    "customer_text": "Zanhol",
-    "customer_name": "Zanhol Elamir",
-    "postal_code": "04372",
-    "year_start": "2015-01-01",
-    "cutoff": "2015-03-01",
-    "january_end": "2015-01-31",
-    "month_start": "2015-04-01",
-    "month_end": "2015-04-30",
-    "may_start": "2015-05-01",
-    "may_end": "2015-05-31",
-    "window_start": "2015-04-30",
-    "window_end": "2015-06-01",
-    "day": "2015-06-07",
-    "other_day": "2015-05-05",
-    "days": ["2015-01-05", "2015-01-06"],
-    "largest_category": "Technology",
-}
+DASHBOARD = dashboard.PAGE_FILTERS
 
 
 def overview(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,3 +113,70 @@ def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_median_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Fill NULLs of the measure columns with an approximate column median."""
     return impute_with(df, cols, column_medians_approx(df, cols, accuracy))
+
+
+# --------------------------------------------------------------------- reference SQL
+
+TRIMMED_LABELS_SQL = """
+SELECT row_id, trim(order_priority) AS order_priority, trim(ship_mode) AS ship_mode,
+       trim(customer_segment) AS customer_segment, trim(product_category) AS product_category,
+       trim(region) AS region
+FROM order_lines
+"""
+PADDED_POSTAL_CODES_SQL = """
+SELECT postal_code,
+       lpad(CAST(postal_code AS VARCHAR), CAST(greatest(length(CAST(postal_code AS VARCHAR)), 5) AS INTEGER), '0') AS postal_text
+FROM (SELECT DISTINCT postal_code FROM order_lines)
+"""
+DEFAULTED_MEASURES_SQL = """
+SELECT row_id, CAST(coalesce(discount, 0) AS DECIMAL(10,2)) AS discount,
+       CAST(coalesce(quantity_ordered_new, 0) AS INTEGER) AS quantity_ordered_new
+FROM order_lines
+"""
+ORDER_RETURN_FLAGS_SQL = """
+SELECT o.order_id, CASE WHEN r.order_id IS NULL THEN 0 ELSE 1 END AS is_returned
+FROM (SELECT DISTINCT order_id FROM order_lines WHERE order_id IS NOT NULL) o
+LEFT JOIN (SELECT DISTINCT order_id FROM order_returns WHERE lower(trim(status)) = 'returned') r
+  ON o.order_id = r.order_id
+"""
+DELIVERY_DAYS_SQL = """
+SELECT row_id, order_date, ship_date, CAST(ship_date - order_date AS INTEGER) AS delivery_days FROM order_lines
+"""
+MEASURE_MEDIAN_FILL_SQL = """
+WITH m AS (
+  SELECT median(CAST(discount AS DOUBLE)) AS d, median(CAST(quantity_ordered_new AS DOUBLE)) AS q,
+         median(CAST(product_base_margin AS DOUBLE)) AS p
+  FROM order_lines
+)
+SELECT row_id, coalesce(CAST(discount AS DOUBLE), m.d) AS discount,
+       coalesce(CAST(quantity_ordered_new AS DOUBLE), m.q) AS quantity_ordered_new,
+       coalesce(CAST(product_base_margin AS DOUBLE), m.p) AS product_base_margin
+FROM order_lines, m
+"""
+NULL_COUNTS_SQL = """
+SELECT column_name, null_count FROM (
+  UNPIVOT (
+    SELECT """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+    for c in [
+        "row_id", "order_priority", "discount", "unit_price", "shipping_cost", "customer_id", "customer_name",
+        "ship_mode", "customer_segment", "product_category", "product_sub_category", "product_container",
+        "product_name", "product_base_margin", "country", "region", "state_or_province", "city", "postal_code",
+        "order_date", "ship_date", "profit", "quantity_ordered_new", "sales", "order_id",
+    ]
+) + """ FROM order_lines
+  ) ON COLUMNS(*) INTO NAME column_name VALUE null_count
+)
+UNION ALL
+SELECT '*' AS column_name, count(*) AS null_count FROM order_lines o
+WHERE row_id IS NULL OR order_priority IS NULL OR discount IS NULL OR unit_price IS NULL OR shipping_cost IS NULL
+   OR customer_id IS NULL OR customer_name IS NULL OR ship_mode IS NULL OR customer_segment IS NULL
+   OR product_category IS NULL OR product_sub_category IS NULL OR product_container IS NULL
+   OR product_name IS NULL OR product_base_margin IS NULL OR country IS NULL OR region IS NULL
+   OR state_or_province IS NULL OR city IS NULL OR postal_code IS NULL OR order_date IS NULL
+   OR ship_date IS NULL OR profit IS NULL OR quantity_ordered_new IS NULL OR sales IS NULL OR order_id IS NULL
+"""
+DENSE_CUSTOMER_KEY_IDS_SQL = """
+SELECT customer_key, row_number() OVER (ORDER BY customer_key) AS id
+FROM (SELECT DISTINCT customer_id AS customer_key FROM order_lines WHERE customer_id IS NOT NULL)
+"""

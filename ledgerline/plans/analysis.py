@@ -16,7 +16,8 @@ from ledgerline.operators import cleaning, stats
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.quantiles import exact_quantiles, value_ranks
 from ledgerline.plans.star import lines, money_sum, star
-from ledgerline.plans.warehouse import DIMENSION_TABLES, Warehouse
+from ledgerline.plans.questions import rounded_mean_sql
+from ledgerline.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_SQL, Warehouse
 from ledgerline.schemas import MEASURES
 from ledgerline.sources.sinks import export_report, read_report
 
@@ -311,3 +312,117 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# --------------------------------------------------------------------- reference SQL
+
+
+def _pairs_sql() -> str:
+    rows = []
+    for i, a in enumerate(MEASURES):
+        for j, b in enumerate(MEASURES):
+            x, y = (a, b) if i <= j else (b, a)
+            rows.append(
+                f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS ia, {j} AS ib, "
+                f"CASE WHEN regr_count(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) >= 2 "
+                f"AND var_pop(CAST({x} AS DOUBLE)) FILTER (WHERE {y} IS NOT NULL) > 0 "
+                f"AND var_pop(CAST({y} AS DOUBLE)) FILTER (WHERE {x} IS NOT NULL) > 0 "
+                f"THEN greatest(-1.0, least(1.0, corr(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)))) END AS corr FROM fact"
+            )
+    return WAREHOUSE_SQL + ", pairs AS (" + " UNION ALL ".join(rows) + ")\n"
+
+
+MEASURE_PAIRS_SQL = _pairs_sql()
+CORRELATION_MATRIX_SQL = MEASURE_PAIRS_SQL + "SELECT col_a, col_b, corr FROM pairs ORDER BY ia, ib"
+TOP_CORRELATIONS_SQL = MEASURE_PAIRS_SQL + """
+SELECT col_a, col_b, corr FROM (
+  SELECT * FROM pairs WHERE ia < ib AND corr IS NOT NULL ORDER BY corr DESC, ia, ib LIMIT 3
+) ORDER BY corr, ia, ib
+"""
+TOP_CORRELATIONS_BOTH_ORDERS_SQL = MEASURE_PAIRS_SQL + """
+SELECT col_a, col_b, corr FROM (
+  SELECT * FROM pairs WHERE ia <> ib AND corr IS NOT NULL ORDER BY corr DESC, ia, ib LIMIT 3
+) ORDER BY corr, ia, ib
+"""
+BOTTOM_CORRELATIONS_SQL = MEASURE_PAIRS_SQL + """
+SELECT col_a, col_b, corr FROM (
+  SELECT * FROM pairs WHERE ia < ib AND corr IS NOT NULL ORDER BY corr ASC, ia, ib LIMIT 3
+) ORDER BY corr, ia, ib
+"""
+TOP_CUSTOMER_NAMES_SQL = WAREHOUSE_SQL + """
+SELECT customer_name, sum(sales) AS total_sales FROM star WHERE customer_name IS NOT NULL
+GROUP BY customer_name ORDER BY total_sales DESC, customer_name LIMIT 10
+"""
+
+
+def _summary_sql(by: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT {by},
+       {rounded_mean_sql('(ship_date - order_date)', 0)} AS avg_delivery_days,
+       {rounded_mean_sql('discount', 2)} AS avg_discount,
+       sum(profit) AS total_profit, sum(sales) AS total_sales,
+       {rounded_mean_sql('ship_cost', 2)} AS avg_ship_cost
+FROM star WHERE {by} IS NOT NULL GROUP BY {by} ORDER BY {by}
+"""
+
+
+SUMMARY_BY_PRIORITY_SQL = _summary_sql("order_priority")
+SUMMARY_BY_SEGMENT_SQL = _summary_sql("customer_segment")
+SUMMARY_BY_CATEGORY_SQL = _summary_sql("product_category")
+SUMMARY_BY_SUBCATEGORY_SQL = _summary_sql("product_subcategory")
+SUMMARY_BY_STATE_SQL = _summary_sql("state_or_province")
+SALES_BOX_PLOT_BY_CATEGORY_SQL = WAREHOUSE_SQL + """
+, q AS (
+  SELECT product_category, count(sales) AS line_count,
+         quantile_cont(CAST(sales AS DOUBLE), 0.25) AS q1,
+         quantile_cont(CAST(sales AS DOUBLE), 0.5) AS median,
+         quantile_cont(CAST(sales AS DOUBLE), 0.75) AS q3
+  FROM star WHERE product_category IS NOT NULL AND sales IS NOT NULL GROUP BY product_category
+)
+SELECT q.product_category, q.line_count, q.q1, q.median, q.q3,
+       min(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+       max(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+       count(*) FILTER (WHERE CAST(s.sales AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1)
+                          OR CAST(s.sales AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outlier_count
+FROM q JOIN star s ON s.product_category = q.product_category AND s.sales IS NOT NULL
+GROUP BY q.product_category, q.line_count, q.q1, q.median, q.q3
+ORDER BY q.product_category
+"""
+LINES_BY_SUBCATEGORY_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, count(order_id) AS line_count FROM star WHERE product_subcategory IS NOT NULL
+GROUP BY product_subcategory ORDER BY product_subcategory
+"""
+MONTHLY_LINE_TREND_SQL = WAREHOUSE_SQL + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, count(*) AS line_count
+FROM fact WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+MONTHLY_RETURNS_SQL = WAREHOUSE_SQL + """
+SELECT month(order_date) AS month, count(*) AS line_count, CAST(sum(is_returned) AS BIGINT) AS returned_lines
+FROM fact WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+_STATE_MONTHS_SQL = """
+, sm AS (
+  SELECT state_or_province, CAST(date_trunc('month', order_date) AS DATE) AS month_start, sum(sales) AS monthly_sales
+  FROM star WHERE state_or_province IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+)
+"""
+CUMULATIVE_STATE_SALES_SQL = WAREHOUSE_SQL + _STATE_MONTHS_SQL + """
+SELECT state_or_province, month_start, monthly_sales,
+       sum(monthly_sales) OVER (PARTITION BY state_or_province ORDER BY month_start
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_sales
+FROM sm ORDER BY state_or_province, month_start
+"""
+STATE_SALES_RACE_SQL = WAREHOUSE_SQL + _STATE_MONTHS_SQL + """
+, months AS (SELECT DISTINCT CAST(date_trunc('month', order_date) AS DATE) AS month_start FROM fact
+             WHERE order_date IS NOT NULL),
+totals AS (
+  SELECT m.month_start, s.state_or_province, sum(s.monthly_sales) AS sales_to_date
+  FROM months m JOIN sm s ON s.month_start <= m.month_start
+  GROUP BY m.month_start, s.state_or_province
+)
+SELECT month_start, position, state_or_province, sales_to_date FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month_start ORDER BY sales_to_date DESC, state_or_province)
+              AS INTEGER) AS position
+  FROM totals
+) WHERE position <= 10 ORDER BY month_start, position
+"""

@@ -16,7 +16,39 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
 from ledgerline.plans.star import lines, money_sum, orders, star
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.plans.questions import rounded_mean_sql
+from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
+
+# Filter values of the dashboard pages. Text filters match a substring ignoring case;
+# the places and names are ones the order data holds.
+PAGE_FILTERS = {
+    "category": "Furniture",
+    "subcategory_category": "Technology",
+    "priority": "Critical",
+    "low_priority": "Low",
+    "state": "Istzan",
+    "other_state": "Rosela",
+    "city_prefix": "Lo",
+    "city": "Lodunville",
+    "manager": "Belo",
+    "customer_text": "Zanhol",
+    "customer_name": "Zanhol Elamir",
+    "postal_code": "04372",
+    "year_start": "2015-01-01",
+    "cutoff": "2015-03-01",
+    "january_end": "2015-01-31",
+    "february_first": "2015-02-01",
+    "month_start": "2015-04-01",
+    "month_end": "2015-04-30",
+    "may_start": "2015-05-01",
+    "may_end": "2015-05-31",
+    "window_start": "2015-04-30",
+    "window_end": "2015-06-01",
+    "day": "2015-06-07",
+    "other_day": "2015-05-05",
+    "days": ["2015-01-05", "2015-01-06"],
+    "largest_category": "Technology",
+}
 
 
 def _all(*conds: Column | None) -> Column | None:
@@ -370,3 +402,165 @@ def refresh_pages(wh: Warehouse, params: dict) -> dict[str, DataFrame]:
         "average_order_value": average_order_value(wh, p["day"]),
         "lines_by_category": lines_by_category(wh, p["month_start"], p["month_end"]),
     }
+
+
+# --------------------------------------------------------------------- reference SQL
+_P = PAGE_FILTERS
+
+
+def _has_sql(col: str, text: str) -> str:
+    return f"contains(lower({col}), lower('{text}'))"
+
+
+_MEASURES_SQL = (
+    "count(DISTINCT order_id) AS order_count, count(DISTINCT customer_id) AS customer_count, "
+    "sum(sales) AS total_sales, sum(profit) AS total_profit"
+)
+OVERVIEW_SQL = WAREHOUSE_SQL + f"SELECT {_MEASURES_SQL} FROM star"
+OVERVIEW_FURNITURE_SQL = WAREHOUSE_SQL + f"SELECT {_MEASURES_SQL} FROM star WHERE {_has_sql('product_category', _P['category'])}"
+OVERVIEW_BY_TECHNOLOGY_SUBCATEGORY_SQL = WAREHOUSE_SQL + f"""
+SELECT product_subcategory, {_MEASURES_SQL} FROM star
+WHERE {_has_sql('product_category', _P['subcategory_category'])} GROUP BY product_subcategory
+"""
+
+
+def _sales_by_region_sql(state: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT region, sum(sales) AS total_sales, sum(profit) AS total_profit FROM star
+WHERE {_has_sql('state_or_province', state)} GROUP BY region
+"""
+
+
+SALES_BY_REGION_OF_STATE_SQL = _sales_by_region_sql(_P["state"])
+SALES_BY_REGION_OF_OTHER_STATE_SQL = _sales_by_region_sql(_P["other_state"])
+
+
+def _totals_sql(where: str) -> str:
+    return WAREHOUSE_SQL + f"SELECT sum(sales) AS total_sales, sum(profit) AS total_profit FROM star WHERE {where}"
+
+
+SALES_TOTALS_SQL = _totals_sql("TRUE")
+SALES_TOTALS_OF_STATE_SQL = _totals_sql(_has_sql("state_or_province", _P["state"]))
+SALES_TOTALS_OF_OTHER_STATE_SQL = _totals_sql(_has_sql("state_or_province", _P["other_state"]))
+SALES_TOTALS_OF_CATEGORY_SQL = _totals_sql(_has_sql("product_category", _P["category"]))
+SALES_TOTALS_OF_PRIORITY_SQL = _totals_sql(_has_sql("order_priority", _P["priority"]))
+
+_CITY_GROUPS = "city, product_category, product_subcategory, order_priority"
+LINES_BY_CITY_PREFIX_SQL = WAREHOUSE_SQL + f"""
+SELECT {_CITY_GROUPS}, count(order_id) AS line_count FROM star
+WHERE {_has_sql('product_category', _P['category'])} AND starts_with(lower(city), lower('{_P['city_prefix']}'))
+GROUP BY {_CITY_GROUPS}
+"""
+LINES_BY_CITY_OFFICE_SUPPLIES_SQL = WAREHOUSE_SQL + f"""
+SELECT {_CITY_GROUPS}, count(order_id) AS line_count FROM star
+WHERE {_has_sql('product_category', 'Office Supplies')} AND {_has_sql('state_or_province', _P['other_state'])}
+  AND {_has_sql('city', _P['city'])}
+GROUP BY {_CITY_GROUPS}
+"""
+DELIVERY_LISTING_SQL = WAREHOUSE_SQL + f"""
+SELECT state_or_province, manager_name, order_date FROM star WHERE {_has_sql('state_or_province', _P['other_state'])}
+"""
+SHIP_COST_RANGE_SQL = WAREHOUSE_SQL + f"""
+SELECT state_or_province, order_date, order_priority, min(ship_cost) AS min_ship_cost, max(ship_cost) AS max_ship_cost
+FROM star
+WHERE {_has_sql('manager_name', _P['manager'])} AND order_date BETWEEN DATE '{_P['year_start']}' AND DATE '{_P['january_end']}'
+  AND {_has_sql('order_priority', _P['low_priority'])}
+GROUP BY state_or_province, order_date, order_priority
+"""
+PROFIT_TOTALS_SQL = WAREHOUSE_SQL + "SELECT count(DISTINCT order_id) AS order_count, sum(profit) AS total_profit FROM fact"
+
+
+def _profit_by_subcategory_sql(where: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT product_subcategory, count(DISTINCT order_id) AS order_count, sum(profit) AS total_profit
+FROM star WHERE {where} GROUP BY product_subcategory ORDER BY order_count DESC, product_subcategory NULLS LAST
+"""
+
+
+PROFIT_BY_SUBCATEGORY_SQL = _profit_by_subcategory_sql("TRUE")
+PROFIT_BY_OFFICE_SUPPLIES_SUBCATEGORY_IN_WINDOW_SQL = _profit_by_subcategory_sql(
+    f"order_date BETWEEN DATE '{_P['window_start']}' AND DATE '{_P['window_end']}' "
+    f"AND {_has_sql('product_category', 'Office Supplies')}"
+)
+PROFIT_BY_SUBCATEGORY_OF_STATE_SQL = _profit_by_subcategory_sql(_has_sql("state_or_province", _P["state"]))
+PROFIT_SUBTOTAL_SUM_SQL = WAREHOUSE_SQL + f"""
+SELECT CAST(sum(order_count) AS BIGINT) AS order_count, sum(total_profit) AS total_profit FROM (
+  SELECT product_subcategory, count(DISTINCT order_id) AS order_count, sum(profit) AS total_profit FROM star
+  WHERE order_date BETWEEN DATE '{_P['month_start']}' AND DATE '{_P['month_end']}'
+    AND {_has_sql('product_category', _P['category'])}
+  GROUP BY product_subcategory)
+"""
+CUSTOMER_PURCHASES_BY_NAME_SQL = WAREHOUSE_SQL + f"""
+SELECT product_name, order_date, ship_date, sum(sales) AS total_sales FROM star
+WHERE {_has_sql('customer_name', _P['customer_text'])} GROUP BY product_name, order_date, ship_date
+"""
+CUSTOMER_PURCHASES_BY_POSTAL_CODE_SQL = WAREHOUSE_SQL + f"""
+SELECT product_name, order_date, ship_date, sum(sales) AS total_sales FROM star
+WHERE postal_code = '{_P['postal_code']}' GROUP BY product_name, order_date, ship_date
+"""
+
+
+def _orders_to_date_sql(end: str) -> str:
+    return WAREHOUSE_SQL + (
+        f"SELECT count(DISTINCT order_id) AS order_count FROM fact "
+        f"WHERE order_date BETWEEN DATE '{_P['year_start']}' AND DATE '{end}'"
+    )
+
+
+ORDERS_TO_MARCH_FIRST_SQL = _orders_to_date_sql(_P["cutoff"])
+ORDERS_IN_JANUARY_SQL = _orders_to_date_sql(_P["january_end"])
+ORDER_DATES_SQL = WAREHOUSE_SQL + "SELECT order_date FROM fact"
+DAILY_SALES_IN_RANGE_SQL = WAREHOUSE_SQL + f"""
+SELECT order_date, sum(sales) AS total_sales FROM fact
+WHERE order_date BETWEEN DATE '{_P['year_start']}' AND DATE '{_P['february_first']}' GROUP BY order_date ORDER BY order_date
+"""
+DAILY_SALES_ON_DAYS_SQL = WAREHOUSE_SQL + f"""
+SELECT order_date, sum(sales) AS total_sales FROM fact
+WHERE order_date IN ({", ".join(f"DATE '{d}'" for d in _P['days'])}) GROUP BY order_date ORDER BY order_date
+"""
+
+
+def _average_order_value_sql(day: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT sum(sales) AS total_sales, count(DISTINCT order_id) AS order_count,
+       CAST(sum(sales) AS DOUBLE) / nullif(count(DISTINCT order_id), 0) AS avg_order_value
+FROM fact WHERE order_date = DATE '{day}'
+"""
+
+
+AVERAGE_ORDER_VALUE_ON_DAY_SQL = _average_order_value_sql(_P["day"])
+AVERAGE_ORDER_VALUE_ON_OTHER_DAY_SQL = _average_order_value_sql(_P["other_day"])
+LINES_BY_CATEGORY_IN_MAY_SQL = WAREHOUSE_SQL + f"""
+SELECT product_category, count(order_id) AS line_count FROM star
+WHERE order_date BETWEEN DATE '{_P['may_start']}' AND DATE '{_P['may_end']}' GROUP BY product_category
+"""
+CUSTOMER_LOOKUP_SQL = WAREHOUSE_SQL + f"""
+SELECT customer_key, customer_name, customer_segment, sum(sales) AS total_sales FROM star
+WHERE lower(trim(customer_name)) = lower(trim('{_P['customer_name']}'))
+GROUP BY customer_key, customer_name, customer_segment
+ORDER BY total_sales DESC, customer_key, customer_segment NULLS LAST
+"""
+
+
+def _dimension_check_sql(by: str) -> str:
+    return WAREHOUSE_SQL + f"""
+SELECT {by} AS key, CAST(sum(discount) AS DOUBLE) / count(discount) AS avg_discount,
+       CAST(sum(ship_cost) AS DOUBLE) / count(ship_cost) AS avg_ship_cost,
+       sum(profit) AS total_profit, sum(sales) AS total_sales
+FROM star GROUP BY {by} ORDER BY key NULLS LAST
+"""
+
+
+DIMENSION_CHECK_BY_PRIORITY_SQL = _dimension_check_sql("order_priority")
+DIMENSION_CHECK_BY_SEGMENT_SQL = _dimension_check_sql("customer_segment")
+DIMENSION_CHECK_BY_CATEGORY_SQL = _dimension_check_sql("product_category")
+DIMENSION_CHECK_BY_SUBCATEGORY_SQL = _dimension_check_sql("product_subcategory")
+DIMENSION_CHECK_BY_STATE_SQL = _dimension_check_sql("state_or_province")
+ORDERS_BY_SUBCATEGORY_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, count(DISTINCT order_id) AS order_count FROM star
+GROUP BY product_subcategory ORDER BY product_subcategory DESC NULLS LAST
+"""
+LARGEST_TECHNOLOGY_SALES_SQL = WAREHOUSE_SQL + f"""
+SELECT sales FROM star WHERE lower(trim(product_category)) = lower('{_P['largest_category']}')
+ORDER BY sales DESC LIMIT 100
+"""

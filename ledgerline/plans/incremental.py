@@ -112,7 +112,9 @@ def member_candidates(prepared: DataFrame) -> dict[str, DataFrame]:
 
 # Per dimension: table, id column, existing-key expressions (matching the candidate's
 # key columns), stored columns in order, and the sort order of new ids.
-DIMENSIONS = {
+def dimensions() -> dict:
+    """Per batch key: table, id column, key expressions, stored columns, id order."""
+    return {
     "customer": (
         "dim_customer",
         "customer_id",
@@ -155,12 +157,12 @@ DIMENSIONS = {
         ["organized_region_id", "org_region", "manager_name", "manager_id"],
         ["_k_sales_region"],
     ),
-}
+    }
 
 
 def existing_keys(wh: Warehouse, name: str) -> DataFrame:
     """The batch keys of a dimension's current members, with the lowest id per key."""
-    table, id_col, keys, _, _ = DIMENSIONS[name]
+    table, id_col, keys, _, _ = dimensions()[name]
     dim = wh.table(table)
     return dim.select(*[c.alias(k) for k, c in keys.items()], id_col).groupBy(*keys.keys()).agg(
         F.min(id_col).alias(id_col)
@@ -170,7 +172,7 @@ def existing_keys(wh: Warehouse, name: str) -> DataFrame:
 def new_members(wh: Warehouse, candidates: DataFrame, name: str) -> DataFrame:
     """Candidates whose batch key no current member holds, with new ids above the
     current maximum, in the dimension's stored columns."""
-    table, id_col, keys, stored, order = DIMENSIONS[name]
+    table, id_col, keys, stored, order = dimensions()[name]
     unseen = candidates.join(existing_keys(wh, name).drop(id_col), list(keys.keys()), "left_anti")
     numbered = surrogate_keys(unseen, order, id_col, start=next_id_start(wh.table(table), id_col))
     if name == "customer":
@@ -200,7 +202,7 @@ def resolve(wh: Warehouse, prepared: DataFrame) -> DataFrame:
     member) and a ``<key>_found`` flag per key."""
     out = prepared
     for name in KEY_NAMES:
-        _, id_col, keys, _, _ = DIMENSIONS[name]
+        _, id_col, keys, _, _ = dimensions()[name]
         out = out.join(existing_keys(wh, name), list(keys.keys()), "left")
         out = out.withColumn(id_col, F.when(~key_blank(name), F.col(id_col)))
         out = out.withColumn(f"{name}_found", F.col(id_col).isNotNull())
@@ -275,7 +277,7 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
 
     candidates = member_candidates(prepared)
     for name in KEY_NAMES:
-        table = DIMENSIONS[name][0]
+        table = dimensions()[name][0]
         added = new_members(wh, candidates[name], name)
         store.append(added, table)
 
@@ -320,3 +322,49 @@ def loaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
         "quantity_ordered_new",
         "is_returned",
     )
+
+
+# --------------------------------------------------------------------- reference SQL
+
+_LENIENT_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+_LENIENT_POSTAL = (
+    "CASE WHEN TRY_CAST(trim(postal_code) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(postal_code) AS DECIMAL(38,10))) "
+    "THEN TRY_CAST(TRY_CAST(trim(postal_code) AS DECIMAL(38,10)) AS INTEGER) END"
+)
+BATCH_ORDER_IDS_SQL = """
+SELECT batch_id, loaded_at, row_id, CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id FROM batch_lines
+"""
+LENIENT_BATCH_FIELDS_SQL = f"""
+SELECT batch_id, loaded_at, row_id, {_LENIENT_POSTAL} AS postal_code,
+       {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date
+FROM batch_lines
+"""
+TYPED_BATCH_LINES_SQL = f"""
+SELECT batch_id, loaded_at, CAST(trim(row_id) AS BIGINT) AS row_id,
+       CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id,
+       CAST(trim(customer_id) AS BIGINT) AS customer_key, {_LENIENT_POSTAL} AS postal_code,
+       {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date,
+       CAST(trim(quantity_ordered_new) AS INTEGER) AS quantity_ordered_new,
+       """ + ",\n       ".join(
+    f"CAST(round(CAST(trim({src}) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS {dst}"
+    for src, dst in [
+        ("discount", "discount"),
+        ("unit_price", "unit_price"),
+        ("shipping_cost", "ship_cost"),
+        ("product_base_margin", "product_base_margin"),
+        ("profit", "profit"),
+        ("sales", "sales"),
+    ]
+) + """,
+       product_name, product_sub_category AS product_subcategory
+FROM batch_lines
+"""
+BATCH_DATES_SQL = f"""
+SELECT DISTINCT d AS date FROM (
+  SELECT {_LENIENT_DATE.format(c='order_date')} AS d FROM batch_lines
+  UNION ALL SELECT {_LENIENT_DATE.format(c='ship_date')} FROM batch_lines
+) WHERE d IS NOT NULL
+"""
+DATES_MISSING_FROM_CALENDAR_SQL = (
+    "SELECT date FROM (" + BATCH_DATES_SQL + ") WHERE date NOT BETWEEN DATE '2015-01-01' AND DATE '2015-12-31'"
+)

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 from ledgerline.functions.labels import equals_ci
 from ledgerline.functions.numeric import rounded_mean
 from ledgerline.plans.star import lines, money_sum, orders, star
-from ledgerline.plans.warehouse import Warehouse
+from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # ------------------------------------------------------------------------------ views
 
@@ -214,3 +214,84 @@ def most_returned_subcategory(wh: Warehouse) -> DataFrame:
         .orderBy(F.col("returned_lines").desc(), F.col("product_subcategory").asc_nulls_last())
         .limit(1)
     )
+
+
+# --------------------------------------------------------------------- reference SQL
+
+
+def rounded_mean_sql(expr: str, scale: int) -> str:
+    """DuckDB: the exact mean of ``expr`` (values with ``scale`` decimals) rounded half
+    away from zero to cents, from the integer total in cents."""
+    if scale > 2:
+        raise ValueError("values may have at most two decimals")
+    t = f"CAST(sum({expr}) * 100 AS HUGEINT)"
+    n = f"count({expr})"
+    return f"CAST(CAST(sign({t}) * ((2 * abs({t}) + {n}) // (2 * {n})) AS DECIMAL(38,0)) / 100 AS DECIMAL(12,2))"
+
+
+ORDERS_BY_REGION_SQL = WAREHOUSE_SQL + "SELECT " + ", ".join(ORDERS_BY_REGION_COLUMNS) + " FROM star"
+ORDERS_WITH_MANAGERS_SQL = WAREHOUSE_SQL + """
+SELECT s.order_id, s.order_priority, s.product_subcategory, s.state_or_province, s.region, s.sales, s.profit,
+       s.order_date, s.is_returned, m.manager_name
+FROM star s LEFT JOIN dim_manager m ON s.manager_id = m.manager_id
+"""
+CUSTOMER_TOTALS_SQL = WAREHOUSE_SQL + """
+SELECT customer_key, customer_name, customer_segment, sum(discount) AS total_discount,
+       sum(profit) AS total_profit, sum(sales) AS total_sales
+FROM star GROUP BY customer_key, customer_name, customer_segment
+ORDER BY total_sales DESC, customer_key, customer_name, customer_segment
+"""
+TOP_CUSTOMERS_IN_EAST_SQL = WAREHOUSE_SQL + """
+SELECT customer_key, customer_name, customer_segment, count(DISTINCT order_id) AS order_count,
+       sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM star WHERE lower(trim(region)) = 'east'
+GROUP BY customer_key, customer_name, customer_segment
+ORDER BY total_sales DESC, customer_key, customer_name, customer_segment LIMIT 3
+"""
+TOP_SUBCATEGORIES_BY_LINES_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, count(order_id) AS line_count, sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM star GROUP BY product_subcategory ORDER BY line_count DESC, product_subcategory LIMIT 3
+"""
+MONTHLY_LARGE_LINES_SQL = WAREHOUSE_SQL + f"""
+SELECT month(order_date) AS month, strftime(min(order_date), '%B') AS month_name,
+       {rounded_mean_sql('product_base_margin', 2)} AS avg_margin,
+       {rounded_mean_sql('profit', 2)} AS avg_profit,
+       {rounded_mean_sql('sales', 2)} AS avg_sales
+FROM star
+WHERE quantity_ordered_new > 10 AND sales > (SELECT sum(sales) / count(sales) FROM fact)
+GROUP BY month(order_date) ORDER BY month
+"""
+MONTHLY_AVERAGES_SQL = WAREHOUSE_SQL + """
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       CAST(sum(product_base_margin) AS DOUBLE) / nullif(count(product_base_margin), 0) AS avg_margin,
+       CAST(sum(profit) AS DOUBLE) / count(profit) AS avg_profit,
+       CAST(sum(sales) AS DOUBLE) / count(sales) AS avg_sales
+FROM star GROUP BY 1 ORDER BY 1
+"""
+RANK_SUBCATEGORIES_BY_SALES_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, CAST(rank() OVER (ORDER BY total DESC) AS INTEGER) AS sales_rank
+FROM (SELECT product_subcategory, sum(sales) AS total FROM star GROUP BY product_subcategory)
+ORDER BY sales_rank, product_subcategory
+"""
+TOP5_SUBCATEGORY_SALES_RANKS_SQL = (
+    "SELECT * FROM (" + RANK_SUBCATEGORIES_BY_SALES_SQL + ") WHERE sales_rank <= 5 ORDER BY sales_rank, product_subcategory"
+)
+RANK_MANAGERS_BY_PROFIT_SQL = WAREHOUSE_SQL + """
+SELECT manager_name, org_region, total_profit, CAST(rank() OVER (ORDER BY total_profit DESC) AS INTEGER) AS profit_rank
+FROM (SELECT manager_name, org_region, sum(profit) AS total_profit FROM star GROUP BY manager_name, org_region)
+ORDER BY profit_rank, manager_name, org_region
+"""
+RANK_RETURNED_SUBCATEGORIES_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, CAST(rank() OVER (ORDER BY figure DESC) AS INTEGER) AS return_rank
+FROM (SELECT product_subcategory, sum(is_returned) AS figure FROM star GROUP BY product_subcategory)
+ORDER BY figure DESC, product_subcategory NULLS LAST LIMIT 5
+"""
+RANK_SUBCATEGORIES_BY_LINES_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, CAST(rank() OVER (ORDER BY figure DESC) AS INTEGER) AS return_rank
+FROM (SELECT product_subcategory, count(*) AS figure FROM star GROUP BY product_subcategory)
+ORDER BY figure DESC, product_subcategory NULLS LAST LIMIT 5
+"""
+MOST_RETURNED_SUBCATEGORY_SQL = WAREHOUSE_SQL + """
+SELECT product_subcategory, CAST(sum(is_returned) AS BIGINT) AS returned_lines
+FROM star GROUP BY product_subcategory ORDER BY returned_lines DESC, product_subcategory NULLS LAST LIMIT 1
+"""

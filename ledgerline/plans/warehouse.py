@@ -507,3 +507,168 @@ def table_counts(wh: Warehouse) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------------- reference SQL
+
+# DuckDB SQL that builds the same warehouse from the input tables: dimensions with ids
+# in natural-key order, the canonical product per key, the de-duplicated fact, and the
+# star of the fact with every member label. Report SQL appends its SELECT to this.
+PADDED_POSTAL = "lpad(CAST({c} AS VARCHAR), CAST(greatest(length(CAST({c} AS VARCHAR)), 5) AS INTEGER), '0')"
+
+WAREHOUSE_SQL = """
+WITH managed AS (
+  SELECT DISTINCT lower(trim(region)) AS k FROM region_managers WHERE region IS NOT NULL
+),
+checked AS (
+  SELECT s.*,
+    CASE
+      WHEN s.order_date IS NULL OR s.order_date < DATE '2015-01-01' OR s.order_date > DATE '2015-12-31' THEN 'order_date'
+      WHEN s.order_priority IS NULL THEN 'order_priority'
+      WHEN s.ship_mode IS NULL THEN 'ship_mode'
+      WHEN s.customer_id IS NULL OR s.customer_name IS NULL OR s.customer_segment IS NULL THEN 'customer'
+      WHEN s.product_name IS NULL OR s.product_category IS NULL OR s.product_sub_category IS NULL
+        OR s.product_container IS NULL THEN 'product'
+      WHEN s.postal_code IS NULL OR s.city IS NULL OR s.country IS NULL OR s.region IS NULL
+        OR s.state_or_province IS NULL THEN 'place'
+      WHEN lower(trim(s.region)) NOT IN (SELECT k FROM managed) THEN 'sales_region'
+    END AS reason
+  FROM order_lines s
+),
+dim_order_priority AS (
+  SELECT row_number() OVER (ORDER BY order_priority NULLS LAST) AS order_priority_id, order_priority
+  FROM (SELECT min(trim(order_priority)) AS order_priority FROM order_lines GROUP BY lower(trim(order_priority)))
+),
+dim_ship_mode AS (
+  SELECT row_number() OVER (ORDER BY ship_mode NULLS LAST) AS ship_mode_id, ship_mode
+  FROM (SELECT min(trim(ship_mode)) AS ship_mode FROM order_lines GROUP BY lower(trim(ship_mode)))
+),
+dim_product AS (
+  SELECT row_number() OVER (ORDER BY product_category NULLS LAST, product_subcategory NULLS LAST,
+           product_container NULLS LAST, product_name NULLS LAST, product_base_margin NULLS LAST) AS product_id,
+         product_category, product_subcategory, product_container, product_name, product_base_margin
+  FROM (
+    SELECT min(trim(product_category)) AS product_category, min(trim(product_sub_category)) AS product_subcategory,
+           min(trim(product_container)) AS product_container, min(trim(product_name)) AS product_name,
+           product_base_margin
+    FROM order_lines
+    GROUP BY lower(trim(product_category)), lower(trim(product_sub_category)), lower(trim(product_container)),
+             lower(trim(product_name)), product_base_margin
+  )
+),
+dim_customer AS (
+  SELECT row_number() OVER (ORDER BY customer_key NULLS LAST, customer_name NULLS LAST, customer_segment NULLS LAST)
+           AS customer_id,
+         customer_key, customer_name, customer_segment
+  FROM (
+    SELECT customer_id AS customer_key, min(trim(customer_name)) AS customer_name,
+           min(trim(customer_segment)) AS customer_segment
+    FROM order_lines GROUP BY customer_id, lower(trim(customer_name)), lower(trim(customer_segment))
+  )
+),
+dim_region AS (
+  SELECT row_number() OVER (ORDER BY country NULLS LAST, region NULLS LAST, state_or_province NULLS LAST,
+           city NULLS LAST, postal_code NULLS LAST) AS region_id,
+         country, region, state_or_province, city, postal_code
+  FROM (
+    SELECT min(trim(country)) AS country, min(trim(region)) AS region,
+           min(trim(state_or_province)) AS state_or_province, min(trim(city)) AS city,
+           """ + PADDED_POSTAL.format(c="postal_code") + """ AS postal_code
+    FROM order_lines
+    GROUP BY lower(trim(country)), lower(trim(region)), lower(trim(state_or_province)), lower(trim(city)),
+             """ + PADDED_POSTAL.format(c="postal_code") + """
+  )
+),
+dim_manager AS (
+  SELECT row_number() OVER (ORDER BY manager_name NULLS LAST) AS manager_id, manager_name
+  FROM (SELECT min(trim(manager)) AS manager_name FROM region_managers GROUP BY lower(trim(manager)))
+),
+dim_organized_region AS (
+  SELECT row_number() OVER (ORDER BY org_region NULLS LAST, manager_name NULLS LAST) AS organized_region_id,
+         org_region, manager_name, manager_id
+  FROM (
+    SELECT min(trim(r.region)) AS org_region, m.manager_name, m.manager_id
+    FROM region_managers r LEFT JOIN dim_manager m ON lower(trim(r.manager)) = lower(m.manager_name)
+    GROUP BY lower(trim(r.region)), lower(trim(r.manager)), m.manager_name, m.manager_id
+  )
+),
+product_lookup AS (
+  SELECT product_id, fc, fs, fk, fn FROM (
+    SELECT product_id, lower(product_category) AS fc, lower(product_subcategory) AS fs,
+           lower(product_container) AS fk, lower(product_name) AS fn,
+           row_number() OVER (PARTITION BY lower(product_category), lower(product_subcategory),
+                              lower(product_container), lower(product_name)
+                              ORDER BY product_base_margin NULLS LAST, product_id) AS rn
+    FROM dim_product
+  ) WHERE rn = 1
+),
+returned AS (
+  SELECT DISTINCT order_id FROM order_returns WHERE lower(trim(status)) = 'returned' AND order_id IS NOT NULL
+),
+fact AS (
+  SELECT DISTINCT c.order_id, p.product_id, sm.ship_mode_id, op.order_priority_id, cu.customer_id,
+         orr.organized_region_id, re.region_id, c.profit, c.sales, c.ship_date,
+         CASE WHEN rt.order_id IS NOT NULL THEN 1 ELSE 0 END AS is_returned,
+         c.unit_price, c.order_date, c.shipping_cost AS ship_cost,
+         CAST(coalesce(c.discount, 0) AS DECIMAL(10,2)) AS discount,
+         CAST(coalesce(c.quantity_ordered_new, 0) AS INTEGER) AS quantity_ordered_new
+  FROM checked c
+  JOIN dim_order_priority op ON lower(trim(c.order_priority)) = lower(op.order_priority)
+  JOIN dim_ship_mode sm ON lower(trim(c.ship_mode)) = lower(sm.ship_mode)
+  JOIN dim_organized_region orr ON lower(trim(c.region)) = lower(orr.org_region)
+  JOIN dim_customer cu ON c.customer_id = cu.customer_key AND lower(trim(c.customer_name)) = lower(cu.customer_name)
+       AND lower(trim(c.customer_segment)) = lower(cu.customer_segment)
+  JOIN product_lookup p ON lower(trim(c.product_category)) = p.fc AND lower(trim(c.product_sub_category)) = p.fs
+       AND lower(trim(c.product_container)) = p.fk AND lower(trim(c.product_name)) = p.fn
+  JOIN dim_region re ON lower(trim(c.country)) = lower(re.country) AND lower(trim(c.region)) = lower(re.region)
+       AND lower(trim(c.state_or_province)) = lower(re.state_or_province) AND lower(trim(c.city)) = lower(re.city)
+       AND """ + PADDED_POSTAL.format(c="c.postal_code") + """ = re.postal_code
+  LEFT JOIN returned rt ON c.order_id = rt.order_id
+  WHERE c.reason IS NULL
+),
+star AS (
+  SELECT f.*, op.order_priority, sm.ship_mode,
+         p.product_category, p.product_subcategory, p.product_container, p.product_name, p.product_base_margin,
+         cu.customer_key, cu.customer_name, cu.customer_segment,
+         re.country, re.region, re.state_or_province, re.city, re.postal_code,
+         orr.org_region, orr.manager_id, orr.manager_name
+  FROM fact f
+  LEFT JOIN dim_order_priority op ON f.order_priority_id = op.order_priority_id
+  LEFT JOIN dim_ship_mode sm ON f.ship_mode_id = sm.ship_mode_id
+  LEFT JOIN dim_product p ON f.product_id = p.product_id
+  LEFT JOIN dim_customer cu ON f.customer_id = cu.customer_id
+  LEFT JOIN dim_region re ON f.region_id = re.region_id
+  LEFT JOIN dim_organized_region orr ON f.organized_region_id = orr.organized_region_id
+)
+"""
+
+DIM_ORDER_PRIORITY_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_order_priority"
+DIM_SHIP_MODE_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_ship_mode"
+DIM_PRODUCT_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_product"
+DIM_CUSTOMER_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_customer"
+DIM_REGION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_region"
+DIM_MANAGER_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_manager"
+DIM_ORGANIZED_REGION_SQL = WAREHOUSE_SQL + "SELECT * FROM dim_organized_region"
+FACT_WITHOUT_LINE_ID_SQL = WAREHOUSE_SQL + "SELECT * FROM fact"
+REJECT_LINES_SQL = WAREHOUSE_SQL + (
+    "SELECT row_id, order_id, order_date, region, reason FROM checked WHERE reason IS NOT NULL"
+)
+TABLE_COUNTS_SQL = WAREHOUSE_SQL + """
+SELECT 'dim_order_priority' AS table_name, count(*) AS row_count FROM dim_order_priority
+UNION ALL SELECT 'dim_ship_mode', count(*) FROM dim_ship_mode
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_date', 365
+UNION ALL SELECT 'dim_region', count(*) FROM dim_region
+UNION ALL SELECT 'dim_manager', count(*) FROM dim_manager
+UNION ALL SELECT 'dim_organized_region', count(*) FROM dim_organized_region
+UNION ALL SELECT 'fact_sales', count(*) FROM fact
+UNION ALL SELECT 'rejects', count(*) FROM checked WHERE reason IS NOT NULL
+"""
+CANONICAL_PRODUCTS_SQL = WAREHOUSE_SQL + """
+SELECT min(product_category) AS product_category, min(product_subcategory) AS product_subcategory,
+       min(product_container) AS product_container, min(product_name) AS product_name,
+       min(product_base_margin) AS product_base_margin
+FROM dim_product
+GROUP BY lower(product_category), lower(product_subcategory), lower(product_container), lower(product_name)
+"""
