@@ -318,18 +318,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _pairs_sql() -> str:
+    """Each unordered pair is computed once and mirrored, so both orders hold the same
+    value."""
     rows = []
     for i, a in enumerate(MEASURES):
         for j, b in enumerate(MEASURES):
-            x, y = (a, b) if i <= j else (b, a)
+            if j < i:
+                continue
             rows.append(
                 f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS ia, {j} AS ib, "
-                f"CASE WHEN regr_count(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)) >= 2 "
-                f"AND var_pop(CAST({x} AS DOUBLE)) FILTER (WHERE {y} IS NOT NULL) > 0 "
-                f"AND var_pop(CAST({y} AS DOUBLE)) FILTER (WHERE {x} IS NOT NULL) > 0 "
-                f"THEN greatest(-1.0, least(1.0, corr(CAST({y} AS DOUBLE), CAST({x} AS DOUBLE)))) END AS corr FROM fact"
+                f"CASE WHEN regr_count(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)) >= 2 "
+                f"AND var_pop(CAST({a} AS DOUBLE)) FILTER (WHERE {b} IS NOT NULL) > 0 "
+                f"AND var_pop(CAST({b} AS DOUBLE)) FILTER (WHERE {a} IS NOT NULL) > 0 "
+                f"THEN greatest(-1.0, least(1.0, corr(CAST({b} AS DOUBLE), CAST({a} AS DOUBLE)))) END AS corr FROM fact"
             )
-    return WAREHOUSE_SQL + ", pairs AS (" + " UNION ALL ".join(rows) + ")\n"
+    upper = " UNION ALL ".join(rows)
+    return (
+        WAREHOUSE_SQL
+        + ", upper_pairs AS MATERIALIZED ("
+        + upper
+        + "), pairs AS (SELECT * FROM upper_pairs UNION ALL "
+        + "SELECT col_b, col_a, ib, ia, corr FROM upper_pairs WHERE ia < ib)\n"
+    )
 
 
 MEASURE_PAIRS_SQL = _pairs_sql()
