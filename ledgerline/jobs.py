@@ -25,7 +25,7 @@ from ledgerline.plans import warehouse as wh_plan
 from ledgerline.sources.sinks import export_report as write_report
 from ledgerline.sources.sinks import read_report
 from ledgerline.sources.store import load_warehouse as open_warehouse
-from ledgerline.session import apply_recommended_conf, fresh_folder
+from ledgerline.session import apply_recommended_conf, fresh_folder, run_concurrently
 from ledgerline.sources.tables import read_inputs, read_table
 
 _LOCK = threading.Lock()
@@ -409,14 +409,15 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     wh = base_warehouse(spark, folder)
     out = fresh_folder(spark, "dashboard")
     pages = dashboard.refresh_pages(wh, DASHBOARD)
-    counts = []
-    for name, df in pages.items():
-        df.write.mode("errorifexists").parquet(f"{out}/{name}")
-        counts.append(
-            spark.read.parquet(f"{out}/{name}")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(name).alias("figure"), "row_count")
-        )
+    run_concurrently(
+        {name: (lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{out}/{name}")) for name, df in pages.items()}
+    )
+    counts = [
+        spark.read.parquet(f"{out}/{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("figure"), "row_count")
+        for name in pages
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

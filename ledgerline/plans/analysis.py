@@ -19,6 +19,7 @@ from ledgerline.plans.star import lines, money_sum, star
 from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_SQL, Warehouse
 from ledgerline.schemas import MEASURES
+from ledgerline.session import run_concurrently
 from ledgerline.sources.sinks import export_report, read_report
 
 # ------------------------------------------------------------------------ correlation
@@ -293,17 +294,26 @@ def analysis_reports(wh: Warehouse, out: str) -> DataFrame:
     tables = {name: wh.table(name) for name in DIMENSION_TABLES + ["fact_sales"]}
     profiles = [cleaning.profile_table(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     audits = [cleaning.null_audit(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
-    _union(profiles).coalesce(1).write.mode("errorifexists").parquet(f"{out}/profiles")
-    _union(audits).coalesce(1).write.mode("errorifexists").parquet(f"{out}/null_audits")
-    measures = [m for m in MEASURES]
-    cleaning.impute_median(wh.fact, measures).write.mode("errorifexists").parquet(f"{out}/fact_imputed")
+    actions = {
+        "profiles": lambda: _union(profiles).coalesce(1).write.mode("errorifexists").parquet(f"{out}/profiles"),
+        "null_audits": lambda: _union(audits).coalesce(1).write.mode("errorifexists").parquet(f"{out}/null_audits"),
+        "fact_imputed": lambda: cleaning.impute_median(wh.fact, list(MEASURES))
+        .write.mode("errorifexists")
+        .parquet(f"{out}/fact_imputed"),
+    }
     for name, fn in CHART_DATA.items():
-        fn(wh).write.mode("errorifexists").parquet(f"{out}/charts/{name}")
-    counts = []
+        actions[f"chart_{name}"] = lambda fn=fn, name=name: fn(wh).write.mode("errorifexists").parquet(
+            f"{out}/charts/{name}"
+        )
     for name, fn in SAVED_REPORTS.items():
-        path = f"{out}/reports/{name}"
-        export_report(fn(wh), path)
-        counts.append(read_report(spark, path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
+        actions[f"report_{name}"] = lambda fn=fn, name=name: export_report(fn(wh), f"{out}/reports/{name}")
+    run_concurrently(actions)
+    counts = [
+        read_report(spark, f"{out}/reports/{name}")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("report"), "row_count")
+        for name in SAVED_REPORTS
+    ]
     return _union(counts)
 
 

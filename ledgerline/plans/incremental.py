@@ -27,6 +27,7 @@ from ledgerline.functions.parsing import lenient_date, pad_postal_code
 from ledgerline.operators.keys import next_id_start, surrogate_keys
 from ledgerline.plans.warehouse import Warehouse, default_measures, flag_returns
 from ledgerline.schemas import FACT_COLUMNS
+from ledgerline.session import run_concurrently
 from ledgerline.sources.staging import latest_deliveries, read_batch
 
 # Batch line ids live above every full-load id: 2^53 + batch_id * 2^32 + row_id.
@@ -276,18 +277,24 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
         raise ValueError("row_id must be below 2^32")
 
     candidates = member_candidates(prepared)
-    for name in KEY_NAMES:
-        table = dimensions()[name][0]
-        added = new_members(wh, candidates[name], name)
-        store.append(added, table)
 
+    def add_members(name: str):
+        store.append(new_members(wh, candidates[name], name), dimensions()[name][0])
+
+    run_concurrently({name: (lambda n=name: add_members(n)) for name in KEY_NAMES})
     store.append(new_dates(wh, pending), "dim_date")
 
     resolved = routed(resolve(wh, prepared))
-    store.append(fact_rows(resolved, returns), "fact_sales", partition_by=["batch_id", "delivery"])
     fields = [c for c in prepared.columns if not c.startswith("_k_")]
     rejects = resolved.filter(F.col("route") == "reject").select(*fields, *[f"{n}_found" for n in KEY_NAMES])
-    store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"])
+    run_concurrently(
+        {
+            "fact_sales": lambda: store.append(
+                fact_rows(resolved, returns), "fact_sales", partition_by=["batch_id", "delivery"]
+            ),
+            "batch_rejects": lambda: store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"]),
+        }
+    )
 
     applied = pending.select("batch_id", "loaded_at", "delivery").distinct().withColumn(
         "committed_at", F.current_timestamp()

@@ -29,6 +29,7 @@ from ledgerline.schemas import (
     ORDER_LINE_SCHEMA,
     RETURN_SCHEMA,
 )
+from ledgerline.session import run_concurrently
 from ledgerline.sources.store import BASE_DELIVERY, WarehouseStore, register_catalog
 
 DEFAULT_CALENDAR = (dt.date(2015, 1, 1), dt.date(2015, 12, 31))
@@ -370,25 +371,36 @@ def check_integrity(store: WarehouseStore) -> DataFrame:
             .select(F.lit(name).alias("check"), "violations")
         )
         parts.append(dup)
-    fks = [
-        ("fk_fact_sales_order_priority_id", fact, "order_priority_id", t["dim_order_priority"], "order_priority_id"),
-        ("fk_fact_sales_ship_mode_id", fact, "ship_mode_id", t["dim_ship_mode"], "ship_mode_id"),
-        ("fk_fact_sales_product_id", fact, "product_id", t["dim_product"], "product_id"),
-        ("fk_fact_sales_customer_id", fact, "customer_id", t["dim_customer"], "customer_id"),
-        ("fk_fact_sales_organized_region_id", fact, "organized_region_id", t["dim_organized_region"], "organized_region_id"),
-        ("fk_fact_sales_region_id", fact, "region_id", t["dim_region"], "region_id"),
-        ("fk_fact_sales_order_date", fact, "order_date", t["dim_date"], "date"),
-        ("fk_dim_organized_region_manager_id", t["dim_organized_region"], "manager_id", t["dim_manager"], "manager_id"),
+    fact_fks = [
+        ("fk_fact_sales_order_priority_id", "order_priority_id", t["dim_order_priority"], "order_priority_id"),
+        ("fk_fact_sales_ship_mode_id", "ship_mode_id", t["dim_ship_mode"], "ship_mode_id"),
+        ("fk_fact_sales_product_id", "product_id", t["dim_product"], "product_id"),
+        ("fk_fact_sales_customer_id", "customer_id", t["dim_customer"], "customer_id"),
+        ("fk_fact_sales_organized_region_id", "organized_region_id", t["dim_organized_region"], "organized_region_id"),
+        ("fk_fact_sales_region_id", "region_id", t["dim_region"], "region_id"),
+        ("fk_fact_sales_order_date", "order_date", t["dim_date"], "date"),
     ]
-    for name, child, col, parent, pcol in fks:
-        missing = (
-            child.select(F.col(col).alias("_k"))
-            .where(F.col("_k").isNotNull())
-            .join(parent.select(F.col(pcol).alias("_k")), "_k", "left_anti")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
-            .select(F.lit(name).alias("check"), "violations")
-        )
-        parts.append(missing)
+    keyed = fact.select(*[col for _, col, _, _ in fact_fks])
+    for i, (_, col, parent, pcol) in enumerate(fact_fks):
+        present = parent.select(F.col(pcol).alias(col)).distinct().withColumn(f"_found{i}", F.lit(True))
+        keyed = keyed.join(present, col, "left")
+    missing = keyed.agg(
+        *[
+            F.count_if(F.col(col).isNotNull() & F.col(f"_found{i}").isNull()).alias(name)
+            for i, (name, col, _, _) in enumerate(fact_fks)
+        ]
+    )
+    rows = [F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("violations")) for name, _, _, _ in fact_fks]
+    parts.append(missing.select(F.inline(F.array(*rows))))
+    manager_fk = (
+        t["dim_organized_region"]
+        .select(F.col("manager_id").alias("_k"))
+        .where(F.col("_k").isNotNull())
+        .join(t["dim_manager"].select(F.col("manager_id").alias("_k")), "_k", "left_anti")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
+        .select(F.lit("fk_dim_organized_region_manager_id").alias("check"), "violations")
+    )
+    parts.append(manager_fk)
     unique_region = (
         t["dim_organized_region"]
         .groupBy(fold("org_region").alias("_r"))
@@ -457,23 +469,34 @@ def full_warehouse_load(
     if not managers_in_conflict(staged_managers).isEmpty():
         raise IntegrityError("a sales region has two managers")
 
-    store.write(staged, "staging_order")
-    store.write(staged_returns, "staging_return")
-    store.write(staged_managers, "staging_user")
+    run_concurrently(
+        {
+            "staging_order": lambda: store.write(staged, "staging_order"),
+            "staging_return": lambda: store.write(staged_returns, "staging_return"),
+            "staging_user": lambda: store.write(staged_managers, "staging_user"),
+        }
+    )
     staged, staged_returns, staged_managers = (
         store.read("staging_order"),
         store.read("staging_return"),
         store.read("staging_user"),
     )
 
-    store.write(dim_order_priority(staged), "dim_order_priority")
-    store.write(dim_ship_mode(staged), "dim_ship_mode")
-    store.write(dim_product(staged), "dim_product")
-    store.write(dim_customer(staged), "dim_customer")
-    store.write(dim_region(staged), "dim_region")
-    store.write(dim_date(spark, *calendar), "dim_date")
-    store.write(dim_manager(staged_managers), "dim_manager")
-    store.write(dim_organized_region(staged_managers, store.read("dim_manager")), "dim_organized_region")
+    def managers_then_regions():
+        store.write(dim_manager(staged_managers), "dim_manager")
+        store.write(dim_organized_region(staged_managers, store.read("dim_manager")), "dim_organized_region")
+
+    run_concurrently(
+        {
+            "dim_order_priority": lambda: store.write(dim_order_priority(staged), "dim_order_priority"),
+            "dim_ship_mode": lambda: store.write(dim_ship_mode(staged), "dim_ship_mode"),
+            "dim_product": lambda: store.write(dim_product(staged), "dim_product"),
+            "dim_customer": lambda: store.write(dim_customer(staged), "dim_customer"),
+            "dim_region": lambda: store.write(dim_region(staged), "dim_region"),
+            "dim_date": lambda: store.write(dim_date(spark, *calendar), "dim_date"),
+            "managers": managers_then_regions,
+        }
+    )
 
     dims = {name: store.read(name) for name in DIMENSION_TABLES}
     fact = build_fact(staged, staged_returns, staged_managers, dims, calendar)
@@ -484,8 +507,12 @@ def full_warehouse_load(
             "delivery": F.lit(BASE_DELIVERY),
         }
     )
-    store.write(stored_fact, "fact_sales", partition_by=["batch_id", "delivery"])
-    store.write(reject_lines(staged, staged_managers, calendar), "rejects")
+    run_concurrently(
+        {
+            "fact_sales": lambda: store.write(stored_fact, "fact_sales", partition_by=["batch_id", "delivery"]),
+            "rejects": lambda: store.write(reject_lines(staged, staged_managers, calendar), "rejects"),
+        }
+    )
 
     failed = check_integrity(store).filter(F.col("violations") > 0)
     if not failed.isEmpty():

@@ -60,3 +60,16 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder for one write, unique within the run."""
     return run_folder(spark, f"{name}-{uuid.uuid4().hex[:8]}")
+
+
+def run_concurrently(actions: dict):
+    """Run independent Spark actions from a few driver threads and return their results
+    by name. Spark schedules the jobs side by side, so small jobs share the executors
+    instead of queueing one after another. The first error is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(actions))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}

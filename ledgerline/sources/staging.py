@@ -20,6 +20,7 @@ from ledgerline.functions.parsing import (
     strict_integer,
     strict_money,
 )
+from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.schemas import (
     BATCH_RENAMES,
     MANAGER_SCHEMA,
@@ -169,7 +170,8 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Keep each batch's rows from its latest delivery (largest ``loaded_at``).
 
     A batch can arrive twice with the same rows; only the last arrival counts. The
-    per-batch maximum is a small aggregate joined back on ``batch_id``.
+    per-batch maximum has one row per batch; after its size is checked it is broadcast,
+    so a large batch is never shuffled into one task by its ``batch_id``.
     """
     latest = lines.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-    return lines.join(latest, ["batch_id", "loaded_at"], "left_semi")
+    return lines.join(broadcast_if_small(latest), ["batch_id", "loaded_at"], "left_semi")
