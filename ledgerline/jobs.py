@@ -752,8 +752,11 @@ def flag_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Type and non-NULL count of each staged column."""
-    return cleaning.profile_table(_staged(spark, folder))
+    """Type and non-NULL count of each staged column; a ten-row preview of the staged
+    lines is written beside it."""
+    staged = _staged(spark, folder)
+    cleaning.preview(staged).write.mode("errorifexists").parquet(fresh_folder(spark, "preview"))
+    return cleaning.profile_table(staged)
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:

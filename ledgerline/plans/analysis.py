@@ -297,6 +297,15 @@ def analysis_reports(wh: Warehouse, out: str) -> DataFrame:
     actions = {
         "profiles": lambda: _union(profiles).coalesce(1).write.mode("errorifexists").parquet(f"{out}/profiles"),
         "null_audits": lambda: _union(audits).coalesce(1).write.mode("errorifexists").parquet(f"{out}/null_audits"),
+        "previews": lambda: _union(
+            [
+                cleaning.preview(df).select(F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row"))
+                for name, df in tables.items()
+            ]
+        )
+        .coalesce(1)
+        .write.mode("errorifexists")
+        .parquet(f"{out}/previews"),
         "fact_imputed": lambda: cleaning.impute_median(wh.fact, list(MEASURES))
         .write.mode("errorifexists")
         .parquet(f"{out}/fact_imputed"),

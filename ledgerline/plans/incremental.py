@@ -287,12 +287,16 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     resolved = routed(resolve(wh, prepared))
     fields = [c for c in prepared.columns if not c.startswith("_k_")]
     rejects = resolved.filter(F.col("route") == "reject").select(*fields, *[f"{n}_found" for n in KEY_NAMES])
+    def write_rejects():
+        if not rejects.isEmpty():
+            store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"])
+
     run_concurrently(
         {
             "fact_sales": lambda: store.append(
                 fact_rows(resolved, returns), "fact_sales", partition_by=["batch_id", "delivery"]
             ),
-            "batch_rejects": lambda: store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"]),
+            "batch_rejects": write_rejects,
         }
     )
 
@@ -339,15 +343,15 @@ _LENIENT_POSTAL = (
     "THEN TRY_CAST(TRY_CAST(trim(postal_code) AS DECIMAL(38,10)) AS INTEGER) END"
 )
 BATCH_ORDER_IDS_SQL = """
-SELECT batch_id, loaded_at, row_id, CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id FROM batch_lines
+SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, row_id, CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id FROM batch_lines
 """
 LENIENT_BATCH_FIELDS_SQL = f"""
-SELECT batch_id, loaded_at, row_id, {_LENIENT_POSTAL} AS postal_code,
+SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, row_id, {_LENIENT_POSTAL} AS postal_code,
        {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date
 FROM batch_lines
 """
 TYPED_BATCH_LINES_SQL = f"""
-SELECT batch_id, loaded_at, CAST(trim(row_id) AS BIGINT) AS row_id,
+SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, CAST(trim(row_id) AS BIGINT) AS row_id,
        CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id,
        CAST(trim(customer_id) AS BIGINT) AS customer_key, {_LENIENT_POSTAL} AS postal_code,
        {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date,

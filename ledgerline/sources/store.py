@@ -78,11 +78,14 @@ class WarehouseStore:
         )
 
     def visible_parts(self, table: str) -> DataFrame:
-        """Rows of a batch-partitioned table that readers may see.
+        """Rows of a batch-partitioned table that readers may see (none if the table
+        was never written).
 
         The committed delivery list has one entry per batch, so it is small; it is
         turned into a partition filter that prunes every other delivery folder.
         """
+        if not self.exists(table):
+            return self.spark.createDataFrame([], "batch_id bigint, delivery string")
         raw = self.read(table)
         allowed = [BASE_DELIVERY]
         commits = self.committed_deliveries()
