@@ -666,10 +666,15 @@ def batch_dimensions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch customers the full load does not hold."""
+    """Batch customers the full load does not hold, with their first line's name and
+    segment as written."""
     wh = base_warehouse(spark, folder)
     lines = incremental.prepare(staging.latest_deliveries(_batch_lines(spark, folder)))
-    candidates = incremental.member_candidates(lines)["customer"]
+    candidates = incremental._first_line(
+        lines.where(F.col("customer_key").isNotNull()),
+        ["_k_customer"],
+        {"customer_name": F.col("customer_name"), "customer_segment": F.col("customer_segment")},
+    )
     unseen = candidates.join(incremental.existing_keys(wh, "customer").drop("customer_id"), "_k_customer", "left_anti")
     return unseen.select(F.col("_k_customer").alias("customer_key"), "customer_name", "customer_segment")
 

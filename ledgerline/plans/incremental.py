@@ -379,3 +379,96 @@ SELECT DISTINCT d AS date FROM (
 DATES_MISSING_FROM_CALENDAR_SQL = (
     "SELECT date FROM (" + BATCH_DATES_SQL + ") WHERE date NOT BETWEEN DATE '2015-01-01' AND DATE '2015-12-31'"
 )
+
+_LATEST_TYPED_SQL = f"""
+WITH latest AS (
+  SELECT b.* FROM batch_lines b
+  JOIN (SELECT batch_id, max(loaded_at) AS m FROM batch_lines GROUP BY batch_id) l
+    ON b.batch_id = l.batch_id AND b.loaded_at = l.m
+),
+typed AS (
+  SELECT batch_id, CAST(trim(row_id) AS BIGINT) AS row_id,
+         CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id,
+         CAST(trim(customer_id) AS BIGINT) AS customer_key, customer_name, customer_segment,
+         product_name, product_category, product_sub_category, product_container,
+         CAST(round(CAST(trim(product_base_margin) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS margin,
+         state_or_province, order_priority, ship_mode, region,
+         {_LENIENT_POSTAL} AS postal_code,
+         {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date,
+         CAST(round(CAST(trim(sales) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS sales,
+         CAST(round(CAST(trim(profit) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS profit,
+         CAST(round(CAST(trim(discount) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS discount,
+         CAST(trim(quantity_ordered_new) AS INTEGER) AS quantity_ordered_new
+  FROM latest
+),
+flags AS (
+  SELECT *,
+         customer_key IS NOT NULL AS customer_found,
+         coalesce(trim(product_name), '') <> '' AS product_found,
+         coalesce(trim(state_or_province), '') <> '' AND postal_code IS NOT NULL AS place_found,
+         coalesce(trim(order_priority), '') <> '' AS order_priority_found,
+         coalesce(trim(ship_mode), '') <> '' AS ship_mode_found,
+         coalesce(trim(region), '') <> '' AS sales_region_found
+  FROM typed
+)
+"""
+_ALL_FOUND = (
+    "customer_found AND product_found AND place_found AND order_priority_found AND ship_mode_found "
+    "AND sales_region_found"
+)
+BATCH_KEY_FLAGS_SQL = _LATEST_TYPED_SQL + """
+SELECT batch_id, row_id, customer_found, product_found, place_found, order_priority_found, ship_mode_found,
+       sales_region_found
+FROM flags
+"""
+UNMAPPED_KEY_COUNTS_SQL = _LATEST_TYPED_SQL + """
+SELECT key_name, unmapped FROM (
+  SELECT 1 AS o, 'customer' AS key_name, count(*) FILTER (WHERE NOT customer_found) AS unmapped FROM flags
+  UNION ALL SELECT 2, 'product', count(*) FILTER (WHERE NOT product_found) FROM flags
+  UNION ALL SELECT 3, 'place', count(*) FILTER (WHERE NOT place_found) FROM flags
+  UNION ALL SELECT 4, 'order_priority', count(*) FILTER (WHERE NOT order_priority_found) FROM flags
+  UNION ALL SELECT 5, 'ship_mode', count(*) FILTER (WHERE NOT ship_mode_found) FROM flags
+  UNION ALL SELECT 6, 'sales_region', count(*) FILTER (WHERE NOT sales_region_found) FROM flags
+) ORDER BY o
+"""
+BATCH_LINE_ROUTES_SQL = _LATEST_TYPED_SQL + f"""
+SELECT batch_id, row_id, CASE WHEN {_ALL_FOUND} THEN 'fact' ELSE 'reject' END AS route FROM flags
+"""
+LOADED_BATCH_LINES_SQL = _LATEST_TYPED_SQL + f"""
+, returned AS (
+  SELECT DISTINCT order_id FROM order_returns WHERE lower(trim(status)) = 'returned' AND order_id IS NOT NULL
+)
+SELECT f.batch_id, f.row_id, f.order_id, f.customer_key, trim(f.product_name) AS product_name,
+       lpad(CAST(f.postal_code AS VARCHAR), CAST(greatest(length(CAST(f.postal_code AS VARCHAR)), 5) AS INTEGER), '0')
+         AS postal_code,
+       f.order_date, f.ship_date, f.sales, f.profit,
+       CAST(coalesce(f.discount, 0) AS DECIMAL(10,2)) AS discount,
+       CAST(coalesce(f.quantity_ordered_new, 0) AS INTEGER) AS quantity_ordered_new,
+       CASE WHEN r.order_id IS NULL THEN 0 ELSE 1 END AS is_returned
+FROM flags f LEFT JOIN returned r ON f.order_id = r.order_id
+WHERE {_ALL_FOUND}
+"""
+BATCH_MEMBER_CANDIDATES_SQL = _LATEST_TYPED_SQL + """
+, ranked_customers AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY batch_id, row_id) AS rn
+  FROM typed WHERE customer_key IS NOT NULL
+),
+ranked_products AS (
+  SELECT *, row_number() OVER (PARTITION BY lower(trim(product_name)) ORDER BY batch_id, row_id) AS rn
+  FROM typed WHERE product_name IS NOT NULL
+)
+SELECT 'customer' AS dimension, CAST(customer_key AS VARCHAR) AS natural_key, customer_name AS label_1,
+       customer_segment AS label_2, CAST(NULL AS VARCHAR) AS label_3, CAST(NULL AS DECIMAL(10,2)) AS margin
+FROM ranked_customers WHERE rn = 1
+UNION ALL
+SELECT 'product', trim(product_name), product_category, product_sub_category, product_container, margin
+FROM ranked_products WHERE rn = 1
+"""
+NEW_BATCH_CUSTOMERS_SQL = _LATEST_TYPED_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY batch_id, row_id) AS rn
+  FROM typed WHERE customer_key IS NOT NULL
+)
+SELECT customer_key, customer_name, customer_segment FROM ranked
+WHERE rn = 1 AND customer_key NOT IN (SELECT customer_id FROM order_lines WHERE customer_id IS NOT NULL)
+"""

@@ -98,4 +98,10 @@ ORACLE_SQL: dict[str, str] = {
     "read_batch": incremental.TYPED_BATCH_LINES_SQL,
     "batch_dates": incremental.BATCH_DATES_SQL,
     "new_dates": incremental.DATES_MISSING_FROM_CALENDAR_SQL,
+    "batch_dimensions": incremental.BATCH_MEMBER_CANDIDATES_SQL,
+    "new_members": incremental.NEW_BATCH_CUSTOMERS_SQL,
+    "resolve_keys": incremental.BATCH_KEY_FLAGS_SQL,
+    "unmapped_counts": incremental.UNMAPPED_KEY_COUNTS_SQL,
+    "split_unmapped": incremental.BATCH_LINE_ROUTES_SQL,
+    "incremental_batch_load": incremental.LOADED_BATCH_LINES_SQL,
 }
