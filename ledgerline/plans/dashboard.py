@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
-from ledgerline.plans.star import lines, money_sum, orders, star
+from ledgerline.plans.star import lines, member_totals, money_sum, orders, star
 from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
@@ -111,8 +111,9 @@ def overview_by_subcategory(wh: Warehouse, category: str = "Technology") -> Data
 
 def sales_by_region(wh: Warehouse, state: str) -> DataFrame:
     """Sales and profit per place region for lines in states containing ``state``."""
-    df = _apply(star(wh, ["place"]), _has("state_or_province", state))
-    return df.groupBy("region").agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
+    per_member = member_totals(wh, ["place"], {"_s": F.sum("sales"), "_p": F.sum("profit")})
+    df = _apply(per_member, _has("state_or_province", state))
+    return df.groupBy("region").agg(money_sum("_s").alias("total_sales"), money_sum("_p").alias("total_profit"))
 
 
 _TOTAL_FIELDS = {
@@ -126,10 +127,10 @@ def sales_totals(wh: Warehouse, field: str | None = None, text: str | None = Non
     """Total sales and profit, overall or for lines whose ``field`` label contains
     ``text``. One row; NULL sums when nothing matches."""
     if field is None:
-        df = wh.fact
-    else:
-        df = _apply(star(wh, [_TOTAL_FIELDS[field]]), _has(field, text))
-    return df.agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
+        return wh.fact.agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
+    per_member = member_totals(wh, [_TOTAL_FIELDS[field]], {"_s": F.sum("sales"), "_p": F.sum("profit")})
+    df = _apply(per_member, _has(field, text))
+    return df.agg(money_sum("_s").alias("total_sales"), money_sum("_p").alias("total_profit"))
 
 
 # ---------------------------------------------------------------------------- page 4-5
@@ -143,7 +144,7 @@ def lines_by_city(
     city: str | None = None,
 ) -> DataFrame:
     """Line counts per city, category, subcategory and priority under the filters."""
-    df = star(wh, ["place", "product", "priority"])
+    df = member_totals(wh, ["place", "product", "priority"], {"_n": lines()})
     cond = _all(
         _has("product_category", category),
         starts_with_ci("city", city_prefix) if city_prefix else None,
@@ -153,7 +154,7 @@ def lines_by_city(
     return (
         _apply(df, cond)
         .groupBy("city", "product_category", "product_subcategory", "order_priority")
-        .agg(lines().alias("line_count"))
+        .agg(F.sum("_n").cast("bigint").alias("line_count"))
     )
 
 
@@ -284,9 +285,9 @@ def average_order_value(wh: Warehouse, day: dt.date | str) -> DataFrame:
 def lines_by_category(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Lines per category within an order date range."""
     return (
-        star(wh, ["product"], wh.fact.filter(_dates(start, end)))
+        member_totals(wh, ["product"], {"_n": lines()}, wh.fact.filter(_dates(start, end)))
         .groupBy("product_category")
-        .agg(lines().alias("line_count"))
+        .agg(F.sum("_n").cast("bigint").alias("line_count"))
     )
 
 
@@ -317,14 +318,25 @@ _DIMENSION_FIELDS = {
 def dimension_check(wh: Warehouse, by: str) -> DataFrame:
     """Unrounded mean discount and ship cost, summed profit and sales per label of one
     field, NULL kept as a group, sorted by the label."""
+    per_member = member_totals(
+        wh,
+        [_DIMENSION_FIELDS[by]],
+        {
+            "_disc": F.sum("discount"),
+            "_disc_n": F.count("discount"),
+            "_ship": F.sum("ship_cost"),
+            "_ship_n": F.count("ship_cost"),
+            "_p": F.sum("profit"),
+            "_s": F.sum("sales"),
+        },
+    )
     return (
-        star(wh, [_DIMENSION_FIELDS[by]])
-        .groupBy(F.col(by).alias("key"))
+        per_member.groupBy(F.col(by).alias("key"))
         .agg(
-            (F.sum("discount").cast("double") / F.count("discount")).alias("avg_discount"),
-            (F.sum("ship_cost").cast("double") / F.count("ship_cost")).alias("avg_ship_cost"),
-            money_sum("profit").alias("total_profit"),
-            money_sum("sales").alias("total_sales"),
+            F.try_divide(F.sum("_disc").cast("double"), F.sum("_disc_n")).alias("avg_discount"),
+            F.try_divide(F.sum("_ship").cast("double"), F.sum("_ship_n")).alias("avg_ship_cost"),
+            money_sum("_p").alias("total_profit"),
+            money_sum("_s").alias("total_sales"),
         )
         .orderBy(F.col("key").asc_nulls_last())
     )

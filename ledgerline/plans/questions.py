@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import equals_ci
 from ledgerline.functions.numeric import rounded_mean
-from ledgerline.plans.star import lines, money_sum, orders, star
+from ledgerline.plans.star import lines, member_totals, money_sum, orders, star
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # ------------------------------------------------------------------------------ views
@@ -79,13 +79,15 @@ def orders_with_managers(wh: Warehouse, view_name: str | None = "orders_with_man
 def customer_totals(wh: Warehouse) -> DataFrame:
     """Summed discount rates, profit and sales per customer member, largest sales first."""
     keys = ["customer_key", "customer_name", "customer_segment"]
+    per_member = member_totals(
+        wh, ["customer"], {"_d": F.sum("discount"), "_p": F.sum("profit"), "_s": F.sum("sales")}
+    )
     return (
-        star(wh, ["customer"])
-        .groupBy(*keys)
+        per_member.groupBy(*keys)
         .agg(
-            money_sum("discount").alias("total_discount"),
-            money_sum("profit").alias("total_profit"),
-            money_sum("sales").alias("total_sales"),
+            money_sum("_d").alias("total_discount"),
+            money_sum("_p").alias("total_profit"),
+            money_sum("_s").alias("total_sales"),
         )
         .orderBy(F.col("total_sales").desc(), *[F.col(k).asc() for k in keys])
     )
@@ -113,13 +115,15 @@ def top_customers_in_region(wh: Warehouse, region: str = "East", n: int = 3) ->
 
 def top_subcategories(wh: Warehouse, n: int = 3) -> DataFrame:
     """The n subcategories with the most lines, with their sales and profit."""
+    per_member = member_totals(
+        wh, ["product"], {"_n": lines(), "_s": F.sum("sales"), "_p": F.sum("profit")}
+    )
     return (
-        star(wh, ["product"])
-        .groupBy("product_subcategory")
+        per_member.groupBy("product_subcategory")
         .agg(
-            lines().alias("line_count"),
-            money_sum("sales").alias("total_sales"),
-            money_sum("profit").alias("total_profit"),
+            F.sum("_n").cast("bigint").alias("line_count"),
+            money_sum("_s").alias("total_sales"),
+            money_sum("_p").alias("total_profit"),
         )
         .orderBy(F.col("line_count").desc(), F.col("product_subcategory").asc())
         .limit(n)
@@ -172,7 +176,8 @@ def _ranked(df: DataFrame, measure: str, label: str, rank_name: str) -> DataFram
 
 def rank_subcategories(wh: Warehouse, n: int | None = None) -> DataFrame:
     """Subcategories ranked by total sales, ties sharing a rank; with ``n``, rank <= n."""
-    totals = star(wh, ["product"]).groupBy("product_subcategory").agg(F.sum("sales").alias("_total"))
+    per_member = member_totals(wh, ["product"], {"_s": F.sum("sales")})
+    totals = per_member.groupBy("product_subcategory").agg(F.sum("_s").alias("_total"))
     ranked = _ranked(totals, "_total", "product_subcategory", "sales_rank")
     if n is not None:
         ranked = ranked.filter(F.col("sales_rank") <= n)
@@ -182,9 +187,9 @@ def rank_subcategories(wh: Warehouse, n: int | None = None) -> DataFrame:
 def rank_managers(wh: Warehouse) -> DataFrame:
     """Total profit and its rank per manager and sales region."""
     totals = (
-        star(wh, ["sales_region"])
+        member_totals(wh, ["sales_region"], {"_p": F.sum("profit")})
         .groupBy("manager_name", "org_region")
-        .agg(money_sum("profit").alias("total_profit"))
+        .agg(money_sum("_p").alias("total_profit"))
     )
     ranked = _ranked(totals, "total_profit", "manager_name", "profit_rank")
     return ranked.orderBy("profit_rank", "manager_name", "org_region").select(
@@ -196,7 +201,8 @@ def rank_returned_subcategories(wh: Warehouse, n: int = 5, count: str = "returne
     """The n subcategories with the most returned lines (``count='returned'``) or the
     most lines (``count='lines'``), ranked with gaps after ties."""
     figure = F.sum("is_returned") if count == "returned" else F.count(F.lit(1))
-    totals = star(wh, ["product"]).groupBy("product_subcategory").agg(figure.alias("_figure"))
+    per_member = member_totals(wh, ["product"], {"_f": figure})
+    totals = per_member.groupBy("product_subcategory").agg(F.sum("_f").alias("_figure"))
     ranked = _ranked(totals, "_figure", "product_subcategory", "return_rank")
     return (
         ranked.orderBy(F.col("_figure").desc(), F.col("product_subcategory").asc_nulls_last())
@@ -208,9 +214,9 @@ def rank_returned_subcategories(wh: Warehouse, n: int = 5, count: str = "returne
 def most_returned_subcategory(wh: Warehouse) -> DataFrame:
     """The subcategory with the most returned lines, with that count."""
     return (
-        star(wh, ["product"])
+        member_totals(wh, ["product"], {"_r": F.sum("is_returned")})
         .groupBy("product_subcategory")
-        .agg(F.sum("is_returned").cast("bigint").alias("returned_lines"))
+        .agg(F.sum("_r").cast("bigint").alias("returned_lines"))
         .orderBy(F.col("returned_lines").desc(), F.col("product_subcategory").asc_nulls_last())
         .limit(1)
     )

@@ -57,3 +57,28 @@ def orders(col: str = "order_id"):
 def money_sum(col: str):
     """Exact decimal total."""
     return F.sum(col).cast("decimal(20,2)")
+
+
+def member_totals(
+    wh: Warehouse,
+    groups: Iterable[str],
+    totals: dict,
+    fact: DataFrame | None = None,
+) -> DataFrame:
+    """Fact lines reduced to one row per combination of member ids, with the label
+    columns of those members.
+
+    ``totals`` maps output names to decomposable aggregates (sums, counts, minima).
+    Aggregating by the foreign keys first means only one row per member combination
+    reaches the joins: a large dimension is joined to its members' totals instead of to
+    every fact line, and a member that holds a large share of the lines is reduced on
+    each task by partial aggregation. Callers then aggregate the totals by label.
+    """
+    groups = list(groups)
+    lines = fact if fact is not None else wh.fact
+    keys = [MEMBER_GROUPS[g][1] for g in groups]
+    out = lines.groupBy(*keys).agg(*[c.alias(n) for n, c in totals.items()])
+    for group in groups:
+        table, key, labels = MEMBER_GROUPS[group]
+        out = out.join(wh.table(table).select(key, *labels), key, "left")
+    return out

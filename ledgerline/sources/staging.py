@@ -107,22 +107,6 @@ def read_batch_file(spark: SparkSession, path: str) -> DataFrame:
     return normalize_columns(raw)
 
 
-_BATCH_TEXT = [
-    "order_priority",
-    "customer_name",
-    "ship_mode",
-    "customer_segment",
-    "product_category",
-    "product_subcategory",
-    "product_container",
-    "product_name",
-    "country",
-    "region",
-    "state_or_province",
-    "city",
-]
-
-
 def read_batch(lines: DataFrame) -> DataFrame:
     """Type and clean the text fields of later sales lines.
 

@@ -15,8 +15,7 @@ load that stops between the two writes leaves nothing visible.
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,6 @@ class WarehouseStore:
 
     spark: SparkSession
     location: str
-    _cache: dict = field(default_factory=dict, repr=False)
 
     def path(self, table: str) -> str:
         return f"{self.location.rstrip('/')}/{table}"
@@ -44,7 +42,6 @@ class WarehouseStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        self._cache.pop(table, None)
 
     def append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         """Add rows to a table without touching existing files."""
@@ -52,7 +49,6 @@ class WarehouseStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(table))
-        self._cache.pop(table, None)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
@@ -100,12 +96,6 @@ class WarehouseStore:
         )
 
 
-def delivery_token(loaded_at_micros: int, attempt: str) -> str:
-    """Partition value naming one application of one delivery."""
-    safe = re.sub(r"[^0-9a-z]", "", attempt.lower())
-    return f"d{loaded_at_micros:020d}-{safe}"
-
-
 def register_catalog(spark: SparkSession, store: WarehouseStore, database: str, tables: list[str]) -> None:
     """Expose the written tables as catalog tables of ``database``.
 
