@@ -115,7 +115,7 @@ def impute_median_approx(df: DataFrame, cols: Sequence[str], accuracy: int = 10_
     return impute_with(df, cols, column_medians_approx(df, cols, accuracy))
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 
 TRIMMED_LABELS_SQL = """
 SELECT row_id, trim(order_priority) AS order_priority, trim(ship_mode) AS ship_mode,

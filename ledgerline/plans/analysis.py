@@ -346,7 +346,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 
 
 def _pairs_sql() -> str:

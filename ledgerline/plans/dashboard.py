@@ -416,7 +416,7 @@ def refresh_pages(wh: Warehouse, params: dict) -> dict[str, DataFrame]:
     }
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 _P = PAGE_FILTERS
 
 

@@ -335,7 +335,7 @@ def loaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 
 _LENIENT_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
 _LENIENT_POSTAL = (

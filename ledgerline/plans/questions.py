@@ -222,7 +222,7 @@ def most_returned_subcategory(wh: Warehouse) -> DataFrame:
     )
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 
 
 def rounded_mean_sql(expr: str, scale: int) -> str:

@@ -536,7 +536,7 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------- check SQL
 
 # DuckDB SQL that builds the same warehouse from the input tables: dimensions with ids
 # in natural-key order, the canonical product per key, the de-duplicated fact, and the

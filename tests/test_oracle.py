@@ -1,4 +1,4 @@
-"""Every query with reference SQL matches DuckDB on the small and the odd tables."""
+"""Every query with check SQL matches DuckDB on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def connections(data_dir):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, data_dir, connections, folder, name):
+def test_matches_check_sql(spark, data_dir, connections, folder, name):
     path = os.path.join(data_dir, folder)
     ok, message = compare(getattr(jobs, name)(spark, path), connections[folder], ORACLE_SQL[name])
     assert ok, message
