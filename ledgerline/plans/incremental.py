@@ -284,7 +284,9 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     run_concurrently({name: (lambda n=name: add_members(n)) for name in KEY_NAMES})
     store.append(new_dates(wh, pending), "dim_date")
 
-    resolved = routed(resolve(wh, prepared))
+    # Resolved once and checkpointed: the fact write, the reject check and the reject
+    # write all read the same routed lines.
+    resolved = routed(resolve(wh, prepared)).checkpoint(eager=True)
     fields = [c for c in prepared.columns if not c.startswith("_k_")]
     rejects = resolved.filter(F.col("route") == "reject").select(*fields, *[f"{n}_found" for n in KEY_NAMES])
     def write_rejects():
