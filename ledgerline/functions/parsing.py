@@ -14,16 +14,25 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _strict(text: Column, parsed: Column, what: str) -> Column:
+    """``parsed``, or a job failure when ``text`` is present but did not parse. The
+    check does not depend on the session's ANSI setting."""
+    bad = text.isNotNull() & parsed.isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit(f"not {what}: "), text))).otherwise(parsed)
+
+
 def clean_order_id(c: str | Column) -> Column:
     """Order ids written as ``150,000,069`` or `` 0150000069 ``: commas removed, outer
     spaces trimmed, read as a base-10 integer. A value that is still not an integer
-    fails the job (strict cast)."""
-    return F.trim(F.regexp_replace(_col(c), ",", "")).cast("bigint")
+    fails the job."""
+    text = F.trim(F.regexp_replace(_col(c), ",", ""))
+    return _strict(text, text.try_cast("bigint"), "an integer").cast("bigint")
 
 
 def strict_integer(c: str | Column, type_name: str = "bigint") -> Column:
     """Trimmed text read as an integer; a bad value fails the job."""
-    return F.trim(_col(c)).cast(type_name)
+    text = F.trim(_col(c))
+    return _strict(text, text.try_cast(type_name), "an integer").cast(type_name)
 
 
 def strict_money(c: str | Column) -> Column:
@@ -32,7 +41,8 @@ def strict_money(c: str | Column) -> Column:
     The text is read at full precision first, so three or four decimals round once.
     A value that is not a number fails the job.
     """
-    exact = F.trim(_col(c)).cast("decimal(38,10)")
+    text = F.trim(_col(c))
+    exact = _strict(text, text.try_cast("decimal(38,10)"), "a number").cast("decimal(38,10)")
     return F.round(exact, 2).cast("decimal(10,2)")
 
 
