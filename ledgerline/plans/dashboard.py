@@ -199,11 +199,13 @@ def profit_by_subcategory(
 ) -> DataFrame:
     """Distinct orders and profit per subcategory, most orders first."""
     groups = ["product"] + (["place"] if state else [])
-    cond = _all(_dates(start, end), _has("product_category", category), _has("state_or_province", state))
+    cond = _all(_has("product_category", category), _has("state_or_province", state))
+    fact = _apply(wh.fact, _dates(start, end))
+    per_order = member_totals(wh, groups, {"_p": F.sum("profit")}, fact, extra_keys=["order_id"])
     return (
-        _apply(star(wh, groups), cond)
+        _apply(per_order, cond)
         .groupBy("product_subcategory")
-        .agg(orders().alias("order_count"), money_sum("profit").alias("total_profit"))
+        .agg(orders().alias("order_count"), money_sum("_p").alias("total_profit"))
         .orderBy(F.col("order_count").desc(), F.col("product_subcategory").asc_nulls_last())
     )
 
@@ -344,9 +346,9 @@ def dimension_check(wh: Warehouse, by: str) -> DataFrame:
 
 def orders_by_subcategory(wh: Warehouse) -> DataFrame:
     """Distinct orders per subcategory, labels descending."""
+    per_order = member_totals(wh, ["product"], {"_n": F.count(F.lit(1))}, extra_keys=["order_id"])
     return (
-        star(wh, ["product"])
-        .groupBy("product_subcategory")
+        per_order.groupBy("product_subcategory")
         .agg(orders().alias("order_count"))
         .orderBy(F.col("product_subcategory").desc_nulls_last())
     )

@@ -99,14 +99,16 @@ def customer_totals(wh: Warehouse) -> DataFrame:
 def top_customers_in_region(wh: Warehouse, region: str = "East", n: int = 3) -> DataFrame:
     """The n customer members with the most sales among lines shipped to ``region``."""
     keys = ["customer_key", "customer_name", "customer_segment"]
+    per_order = member_totals(
+        wh, ["place", "customer"], {"_s": F.sum("sales"), "_p": F.sum("profit")}, extra_keys=["order_id"]
+    )
     return (
-        star(wh, ["customer", "place"])
-        .filter(equals_ci("region", region))
+        per_order.filter(equals_ci("region", region))
         .groupBy(*keys)
         .agg(
             orders().alias("order_count"),
-            money_sum("sales").alias("total_sales"),
-            money_sum("profit").alias("total_profit"),
+            money_sum("_s").alias("total_sales"),
+            money_sum("_p").alias("total_profit"),
         )
         .orderBy(F.col("total_sales").desc(), *[F.col(k).asc() for k in keys])
         .limit(n)

@@ -64,6 +64,7 @@ def member_totals(
     groups: Iterable[str],
     totals: dict,
     fact: DataFrame | None = None,
+    extra_keys: Iterable[str] = (),
 ) -> DataFrame:
     """Fact lines reduced to one row per combination of member ids, with the label
     columns of those members.
@@ -73,10 +74,12 @@ def member_totals(
     reaches the joins: a large dimension is joined to its members' totals instead of to
     every fact line, and a member that holds a large share of the lines is reduced on
     each task by partial aggregation. Callers then aggregate the totals by label.
+    ``extra_keys`` (such as ``order_id``) are kept in the grouping, for measures that
+    count distinct values after the join.
     """
     groups = list(groups)
     lines = fact if fact is not None else wh.fact
-    keys = [MEMBER_GROUPS[g][1] for g in groups]
+    keys = [MEMBER_GROUPS[g][1] for g in groups] + list(extra_keys)
     out = lines.groupBy(*keys).agg(*[c.alias(n) for n, c in totals.items()])
     for group in groups:
         table, key, labels = MEMBER_GROUPS[group]
