@@ -134,11 +134,6 @@ def read_batch(lines: DataFrame) -> DataFrame:
     return df.withColumns(typed)
 
 
-def batch_fields() -> list[str]:
-    """Loader names of the 25 fields of a sales line."""
-    return normalized_names(ORDER_LINE_FIELDS)
-
-
 def coerce_types(lines: DataFrame) -> DataFrame:
     """Postal codes and dates of raw sales lines read leniently (bad values become NULL)."""
     return lines.withColumns(

@@ -102,7 +102,7 @@ def test_batch_values_are_cleaned(loaded):
 def test_dates_added_without_gaps(loaded):
     wh = loaded[0]
     dates = {r["date"] for r in wh.table("dim_date").filter(F.year("date") == 2016).collect()}
-    assert dates == {dt.date(2016, 1, 5), dt.date(2016, 1, 6), dt.date(2015, 3, 5)} - {dt.date(2015, 3, 5)}
+    assert dates == {dt.date(2016, 1, 5), dt.date(2016, 1, 6)}
 
 
 def test_reload_changes_nothing(loaded):

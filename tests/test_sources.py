@@ -73,3 +73,29 @@ def test_header_columns(spark, scratch):
         (4, "ship_cost"),
         (5, "quantity_ordered_new"),
     ]
+
+
+def test_rejects_written_only_when_present(spark, scratch):
+    empty = spark.createDataFrame([], "row_id bigint, reason string")
+    assert sinks.export_rejects(empty, os.path.join(scratch, "none")) is False
+    assert not os.path.exists(os.path.join(scratch, "none"))
+    some = spark.createDataFrame([(1, "place")], "row_id bigint, reason string")
+    assert sinks.export_rejects(some, os.path.join(scratch, "some")) is True
+    assert spark.read.parquet(os.path.join(scratch, "some")).count() == 1
+
+
+def test_sales_file_read_by_header_name(spark, scratch):
+    path = os.path.join(scratch, "sales.csv")
+    # Made-up sales file with display headers in a shuffled order.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('Order ID,Row Id,Customer Id,Sales,Product Name\n"150,000,069",7, 12 ,19.725,"Chair, ""Ergo"""\n')
+    lines = staging.read_batch_file(spark, path)
+    assert lines.columns == ["order_id", "row_id", "customer_key", "sales", "product_name"]
+    row = lines.select(
+        staging.clean_order_id("order_id").alias("order_id"),
+        staging.strict_integer("customer_key").alias("customer_key"),
+        staging.strict_money("sales").alias("sales"),
+        "product_name",
+    ).first()
+    assert row["order_id"] == 150000069 and row["customer_key"] == 12
+    assert str(row["sales"]) == "19.73" and row["product_name"] == 'Chair, "Ergo"'
