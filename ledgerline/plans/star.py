@@ -39,11 +39,6 @@ def star(wh: Warehouse, groups: Iterable[str], fact: DataFrame | None = None) ->
     return out
 
 
-def filtered(df: DataFrame, condition=None) -> DataFrame:
-    """``df`` filtered by an optional Column predicate."""
-    return df if condition is None else df.filter(condition)
-
-
 def lines(col: str = "order_id"):
     """Lines with a non-NULL order id."""
     return F.count(col)
