@@ -1,16 +1,21 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-1. Each text becomes its set of five-word shingles with their counts. ProbMinHash draws
-   each shingle's arrivals from a Poisson process with its count as the rate; a signature
+1. Each text becomes its set of five-word shingles, weighted by 1 + ln(count) so that a phrase
+   repeated many times does not outweigh the rest. ProbMinHash draws each shingle's
+   arrivals from a Poisson process with its weight as the rate; a signature
    slot keeps the shingle that arrives there first, and drawing stops when no later arrival
    can win. Two signatures then agree in a slot with the texts' probability Jaccard similarity.
 2. Texts with the same shingles form a class of copies at once, and only one of them goes on.
 3. Slots are hashed in bands; texts that share a band meet in a bucket.
-4. In each bucket a few leaders are compared with all members of other classes, by the exact
-   Jaccard similarity of their shingle sets. Links merge classes, leaders retire from the
-   bucket, and this repeats until every bucket holds one class. A large group of copies is thus
-   settled by one comparison per member instead of one per pair, and no link is lost: each pair in a bucket
-   either has been compared or is in one class already.
+4. Shingles that no other candidate has bound a text's similarity to any other. Texts with
+   too many are alone, and pairs whose bound is too low need no comparison.
+5. In each bucket one leader is compared with all other members, by the exact Jaccard
+   similarity of their shingle sets, and links merge texts into classes. Then the members outside
+   a bucket's largest class are compared with its other classes. A large group of copies
+   is thus settled by about one comparison per member instead of one per pair. No link is lost:
+   each pair in a bucket is in one class, or has been compared, or is ruled out by the bound or by
+   its distances to the leader, which differ by more than a link allows (Jaccard distance
+   obeys the triangle inequality).
 """
 
 from __future__ import annotations
@@ -26,8 +31,7 @@ from ledgerline.llm.bloom import build_bloom, mix
 from ledgerline.llm.common import free_name, stored
 
 WORDS = 5
-BANDS, ROWS = 20, 4  # a pair of similarity 0.8 misses all bands three times in 100,000
-LEADERS = 4
+BANDS, ROWS = 32, 6  # a pair of similarity 0.8 misses all bands six times in 100,000
 GROUP_BYTES = 1 << 21
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 2**64)
@@ -113,7 +117,7 @@ def signatures(batches):
                 docs.append(doc)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 elements.append(own)
-                weights.append(counts)
+                weights.append(1 + np.log(counts))
         if docs:
             owner = np.repeat(np.arange(len(docs)), [len(e) for e in elements])
             found = prob_min_hash(np.concatenate(elements), np.concatenate(weights), owner, len(docs), BANDS * ROWS).reshape(-1, BANDS, ROWS)
@@ -131,6 +135,15 @@ def shingle_sets(batches):
         yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in group], pa.int64()), pa.array(sets, pa.binary())], ["doc", "shingles"])
 
 
+def single_shingles(batches):
+    """(shingle, doc) from rows of ``shingle_sets``."""
+    for batch in batches:
+        sets = [np.frombuffer(v.as_buffer(), "<i4") for v in batch.column(1)]
+        if sets:
+            docs = np.repeat(batch.column(0).to_numpy(), [len(x) for x in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(docs)], ["shingle", "doc"])
+
+
 @F.arrow_udf(T.DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two shingle sets."""
@@ -161,6 +174,32 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return after.select("node", "label")
 
 
+def _cross_pairs(live: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+    """(bucket, doc, a, b): each member with the chosen ones of other classes that it may link to."""
+    chosen = chosen.select("bucket", *[F.col(c).alias(f"chosen_{c}") for c in ("doc", "label", "far", "size", "common")])
+    most = F.least("common", "chosen_common")  # bounds the number of shingles in both
+    alike = most >= similarity * (F.col("size") + F.col("chosen_size") - most)
+    near = F.coalesce(F.abs(F.col("far") - F.col("chosen_far")) <= 1 - similarity + 1e-9, F.lit(True))
+    pairs = live.join(chosen, "bucket").where(F.col("label") != F.col("chosen_label")).where(alike & near)
+    return pairs.select("bucket", "doc", F.least("doc", "chosen_doc").alias("a"), F.greatest("doc", "chosen_doc").alias("b"))
+
+
+def _compare(spark: SparkSession, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, similarity) of each distinct pair."""
+    pairs = stored(spark, pairs.select("a", "b").distinct(), "distinct-pairs")
+    both = pairs.join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
+    return stored(spark, both.select("a", "b", jaccard("left", "right").alias("similarity")), "compared")
+
+
+def _merge(spark: SparkSession, labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels (doc, label) after the links have joined classes."""
+    if links.isEmpty():
+        return labels
+    named = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b").select("label_a", "label_b").where("label_a <> label_b")
+    merged = components(spark, named.toDF("a", "b")).toDF("label", "merged")
+    return stored(spark, labels.join(merged, "label", "left").select("doc", F.coalesce("merged", "label").alias("label")), "labels")
+
+
 def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document id: (doc_id, class_id), the smallest id of its class.
 
@@ -178,7 +217,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     entries = signed.join(copies.select(F.col("first").alias("doc")).distinct(), "doc", "left_semi")
     entries = stored(spark, entries.select(F.explode("bands").alias("bucket"), "doc").distinct(), "bands")
     shared = stored(spark, entries.groupBy("bucket").count().where("count > 1").select("bucket"), "buckets")
-    live = stored(spark, entries.join(shared, "bucket").withColumn("label", F.col("doc")), "members")
+    live = stored(spark, entries.join(shared, "bucket").withColumns({"label": F.col("doc"), "far": F.lit(None).cast("double")}), "members")
     candidates = stored(spark, live.select("doc").distinct(), "candidates")
     # The filter's size is fixed; what it lets through beyond the candidates does no harm.
     maybe = spark.sparkContext.broadcast(build_bloom(candidates, candidates.count(), 0.01, most_bytes=FILTER_BYTES))
@@ -189,27 +228,27 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
 
     sets = texts.mapInArrow(lambda batches: shingle_sets(wanted(batches)), "doc bigint, shingles binary")
     sets = stored(spark, sets, "shingle-sets")
+    # What a text shares with any other candidate is at most its shingles that occur twice.
+    alone = sets.mapInArrow(single_shingles, "shingle int, doc bigint").groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc").alias("doc")).where("n = 1")
+    alone = alone.groupBy("doc").agg(F.count("*").alias("alone"))
+    sizes = sets.groupBy("doc").agg(F.max(F.octet_length("shingles") / 4).alias("size")).join(alone, "doc", "left")
+    sizes = sizes.select("doc", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
+    live = stored(spark, live.join(sizes.where(F.col("common") >= similarity * F.col("size")), "doc"), "members")
+
     labels = candidates.withColumn("label", F.col("doc"))
-    turn = 0
-    while True:
-        chosen = [F.min("doc")] if turn == 0 else [F.max_by("doc", F.xxhash64("label", F.lit(turn * LEADERS + i))) for i in range(LEADERS)]
-        leaders = live.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.array_distinct(F.array(*chosen)).alias("leaders"))
-        leaders = stored(spark, leaders.where("low < high").select("bucket", F.explode("leaders").alias("leader")), "leaders")
-        if leaders.isEmpty():
-            break
-        named = leaders.join(labels.toDF("leader", "leader_label"), "leader")
-        pairs = live.join(named, "bucket").where("label <> leader_label").select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
-        compared = stored(spark, pairs, "pairs").join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
-        links = stored(spark, compared.where(jaccard("left", "right") >= similarity).select("a", "b"), "links")
-        if not links.isEmpty():
-            named = links.join(labels.toDF("a", "label_a"), "a").join(labels.toDF("b", "label_b"), "b")
-            merged = components(spark, named.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
-            merged = merged.toDF("label", "merged")
-            labels = stored(spark, labels.join(merged, "label", "left").select("doc", F.coalesce("merged", "label").alias("label")), "labels")
-        # Leaders are done with their bucket, and so are buckets that had one class.
-        live = live.join(leaders.select("bucket").distinct(), "bucket").join(leaders.toDF("bucket", "doc"), ["bucket", "doc"], "left_anti")
-        live = stored(spark, live.drop("label").join(labels, "doc").select("bucket", "doc", "label"), "members")
-        turn += 1
+    chosen = stored(spark, live.groupBy("bucket").agg(F.min_by("doc", F.xxhash64("doc", "bucket")).alias("doc")), "leaders")
+    pairs = stored(spark, _cross_pairs(live, live.join(chosen, ["bucket", "doc"]), similarity), "pairs")
+    compared = _compare(spark, pairs, sets)
+    labels = _merge(spark, labels, compared.where(F.col("similarity") >= similarity))
+
+    distances = pairs.join(compared, ["a", "b"]).select("bucket", "doc", (1 - F.col("similarity")).alias("far"))
+    live = live.drop("label", "far").join(distances, ["bucket", "doc"], "left").join(chosen, ["bucket", "doc"], "left_anti")
+    live = stored(spark, live.join(labels, "doc"), "members")
+    largest = live.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("classes"))
+    largest = stored(spark, largest.where("classes > 1").select("bucket", "largest"), "largest")
+    others = stored(spark, live.join(largest, "bucket").where("label <> largest").select(live.columns), "others")
+    compared = _compare(spark, _cross_pairs(live, others, similarity), sets)
+    labels = _merge(spark, labels, compared.where(F.col("similarity") >= similarity))
     final = source.select("doc").distinct().join(classes, "doc", "left").withColumn("first", F.coalesce("first", "doc"))
     final = final.join(labels.toDF("first", "label"), "first", "left")
     return final.select(F.col("doc").alias("doc_id"), F.coalesce("label", "first").alias("class_id"))
