@@ -233,7 +233,7 @@ def train(spark: SparkSession, labelled: DataFrame, lang_column: str = "lang", t
             spread = float(np.sqrt(np.mean(((own[:, 0] - centre) / (0.2 + own[:, 1] ** -0.5)) ** 2))) + 1e-3
             models.normal[language] = centre, spread, 0.0
             largest = max(models.distance(language, h, n) for h, n in own)
-            models.normal[language] = centre, spread, 2 * max(largest, 3.0)  # twice what any held-back text needed
+            models.normal[language] = centre, spread, 3 * max(largest, 6.0)  # well beyond what any held-back text needed
     return models
 
 
