@@ -23,17 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import blank, fold, trimmed
-from ledgerline.functions.parsing import lenient_date, pad_postal_code
+from ledgerline.functions.parsing import lenient_date, pad_postal_code, strict_integer
 from ledgerline.operators.keys import next_id_start, surrogate_keys
 from ledgerline.plans.warehouse import Warehouse, default_measures, flag_returns
 from ledgerline.schemas import FACT_COLUMNS
 from ledgerline.session import run_concurrently
 from ledgerline.sources.staging import latest_deliveries, read_batch
 
-# Batch line ids live above every full-load id: 2^53 + batch_id * 2^32 + row_id.
-BATCH_ID_BASE = 1 << 53
-ROW_ID_LIMIT = 1 << 32
-
 KEY_NAMES = ["customer", "product", "place", "order_priority", "ship_mode", "sales_region"]
 
 
@@ -225,14 +221,14 @@ def unmapped_counts(resolved: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
-def fact_rows(resolved: DataFrame, returns: DataFrame) -> DataFrame:
+def fact_rows(resolved: DataFrame, returns: DataFrame, first_id: int) -> DataFrame:
     """Fact lines of the routed-to-fact batch lines, with return flags, zero defaults
-    and ids derived from (batch_id, row_id)."""
+    and ids counted upward from ``first_id``."""
     lines = resolved.filter(F.col("route") == "fact")
-    flagged = default_measures(flag_returns(lines, returns))
-    line_id = F.lit(BATCH_ID_BASE) + F.col("batch_id") * F.lit(ROW_ID_LIMIT) + F.col("row_id")
+    numbered = surrogate_keys(lines, ["batch_id", "row_id"], "line_id", first_id)
+    flagged = default_measures(flag_returns(numbered, returns))
     return flagged.select(
-        line_id.alias("line_id"),
+        "line_id",
         *[c for c in FACT_COLUMNS if c != "line_id"],
         F.col("row_id").alias("source_row_id"),
         "batch_id",
@@ -246,24 +242,30 @@ def _delivery(attempt: str) -> Column:
 
 
 def pending_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Latest deliveries of ``lines`` that are newer than what the warehouse applied."""
+    """Lines of each batch's latest delivery that the warehouse has not applied.
+
+    A delivery newer than the applied one is taken whole. Of the applied delivery itself,
+    which may arrive in several files, only lines that are not stored yet are taken.
+    """
     latest = latest_deliveries(lines)
-    applied = wh.store.committed_deliveries()
+    store = wh.store
+    applied = store.committed_deliveries()
     if applied is None:
         return latest
-    done = applied.select("batch_id", F.col("loaded_at").alias("_applied_at"))
-    return latest.join(done, "batch_id", "left").filter(
-        F.col("_applied_at").isNull() | (F.col("loaded_at") > F.col("_applied_at"))
-    ).drop("_applied_at")
+    done = applied.groupBy("batch_id").agg(F.max("loaded_at").alias("_applied_at"))
+    stored = store.visible_parts("fact_sales").select("batch_id", F.col("source_row_id").alias("_row"))
+    if store.exists("batch_rejects"):
+        stored = stored.union(store.visible_parts("batch_rejects").select("batch_id", "row_id"))
+    known = latest.join(done, "batch_id", "left")
+    newer = known.filter(F.col("_applied_at").isNull() | (F.col("loaded_at") > F.col("_applied_at")))
+    more = known.filter(F.col("loaded_at") == F.col("_applied_at")).withColumn("_row", strict_integer("row_id", "bigint"))
+    more = more.join(stored.distinct(), ["batch_id", "_row"], "left_anti")
+    return newer.select(lines.columns).unionByName(more.select(lines.columns))
 
 
 def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Apply the batches of raw ``lines`` to the warehouse and return the applied
-    deliveries (batch_id, loaded_at, delivery).
-
-    Lines with a ``row_id`` of 2^32 or more fail the load, since their ids would not
-    fit in the batch id range.
-    """
+    deliveries (batch_id, loaded_at, delivery)."""
     spark = wh.spark
     store = wh.store
     attempt = uuid.uuid4().hex[:10]
@@ -272,9 +274,6 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     if pending.isEmpty():
         return spark.createDataFrame([], "batch_id bigint, loaded_at timestamp, delivery string")
     prepared = prepare(pending)
-    too_big = prepared.filter(F.col("row_id") >= ROW_ID_LIMIT)
-    if not too_big.isEmpty():
-        raise ValueError("row_id must be below 2^32")
 
     candidates = member_candidates(prepared)
 
@@ -289,6 +288,9 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     resolved = routed(resolve(wh, prepared)).checkpoint(eager=True)
     fields = [c for c in prepared.columns if not c.startswith("_k_")]
     rejects = resolved.filter(F.col("route") == "reject").select(*fields, *[f"{n}_found" for n in KEY_NAMES])
+    # Above every id in the store, lines of unfinished loads included.
+    first_id = next_id_start(store.read("fact_sales"), "line_id")
+
     def write_rejects():
         if not rejects.isEmpty():
             store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"])
@@ -296,7 +298,7 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     run_concurrently(
         {
             "fact_sales": lambda: store.append(
-                fact_rows(resolved, returns), "fact_sales", partition_by=["batch_id", "delivery"]
+                fact_rows(resolved, returns, first_id), "fact_sales", partition_by=["batch_id", "delivery"]
             ),
             "batch_rejects": write_rejects,
         }

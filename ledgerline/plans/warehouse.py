@@ -30,7 +30,7 @@ from ledgerline.schemas import (
     RETURN_SCHEMA,
 )
 from ledgerline.session import run_concurrently
-from ledgerline.sources.store import BASE_DELIVERY, WarehouseStore, register_catalog
+from ledgerline.sources.store import BASE_BATCH, BASE_DELIVERY, WarehouseStore, register_catalog
 
 DEFAULT_CALENDAR = (dt.date(2015, 1, 1), dt.date(2015, 12, 31))
 
@@ -503,7 +503,7 @@ def full_warehouse_load(
     stored_fact = fact.withColumns(
         {
             "source_row_id": F.lit(None).cast("bigint"),
-            "batch_id": F.lit(0).cast("bigint"),
+            "batch_id": F.lit(BASE_BATCH).cast("bigint"),
             "delivery": F.lit(BASE_DELIVERY),
         }
     )

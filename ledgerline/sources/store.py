@@ -19,11 +19,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerline.schemas import FACT_COLUMNS
 
-BASE_DELIVERY = "base"
+BASE_BATCH, BASE_DELIVERY = 0, "base"
 
 
 @dataclass
@@ -60,34 +59,29 @@ class WarehouseStore:
         return bool(fs.exists(hpath))
 
     def committed_deliveries(self) -> DataFrame | None:
-        """The latest applied delivery of each later batch, or None before any."""
+        """The latest applied delivery of each later batch, one row per part in which it
+        arrived, or None before any."""
         if not self.exists("batch_commits"):
             return None
         commits = self.read("batch_commits")
-        order = Window.partitionBy("batch_id").orderBy(
-            F.col("loaded_at").desc(), F.col("committed_at").desc(), F.col("delivery").desc()
-        )
-        return (
-            commits.withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == 1)
-            .drop("_rank")
-        )
+        latest = commits.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
+        return commits.join(latest, ["batch_id", "loaded_at"], "left_semi")
 
     def visible_parts(self, table: str) -> DataFrame:
         """Rows of a batch-partitioned table that readers may see (none if the table
         was never written).
 
-        The committed delivery list has one entry per batch, so it is small; it is
-        turned into a partition filter that prunes every other delivery folder.
+        Committed (batch_id, delivery) pairs are joined to the table on its partition
+        columns, so folders of other deliveries are pruned when the query runs.
         """
         if not self.exists(table):
             return self.spark.createDataFrame([], "batch_id bigint, delivery string")
         raw = self.read(table)
-        allowed = [BASE_DELIVERY]
+        allowed = self.spark.createDataFrame([(BASE_BATCH, BASE_DELIVERY)], "batch_id bigint, delivery string")
         commits = self.committed_deliveries()
         if commits is not None:
-            allowed += [r["delivery"] for r in commits.select("delivery").collect()]
-        return raw.filter(F.col("delivery").cast("string").isin(allowed))
+            allowed = allowed.union(commits.select("batch_id", "delivery").distinct())
+        return raw.join(allowed, ["batch_id", "delivery"], "left_semi")
 
     def fact(self) -> DataFrame:
         """All visible fact lines, with the fact's columns plus ``batch_id``."""

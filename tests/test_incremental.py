@@ -135,3 +135,39 @@ def test_stream_survives_a_restart(spark, loaded):
     a = sorted(map(tuple, incremental.loaded_lines(whole, lines).collect()), key=repr)
     b = sorted(map(tuple, incremental.loaded_lines(stopped, lines).collect()), key=repr)
     assert a == b and len(a) == 3
+
+
+@pytest.fixture()
+def fresh(spark, scratch):
+    orders, returns, managers = frames(spark, [line(row_id=1), line(row_id=2, customer_id=8)])
+    return wh_plan.full_warehouse_load(spark, orders, returns, managers, os.path.join(scratch, "wh")), returns
+
+
+def visible(wh):
+    rows = wh.store.fact().filter("batch_id > 0").select("batch_id", "source_row_id", "quantity_ordered_new").collect()
+    return sorted(map(tuple, rows))
+
+
+def test_redelivery_replaces_only_its_own_batch(spark, fresh):
+    wh, returns = fresh
+    both = [batch_line(b, T1, row_id=1, quantity_ordered_new=2) for b in (1, 2)]
+    incremental.load_increment(wh, spark.createDataFrame(both, BATCH_SCHEMA), returns)
+    again = [batch_line(1, T2, row_id=1, quantity_ordered_new=5)]
+    incremental.load_increment(wh, spark.createDataFrame(again, BATCH_SCHEMA), returns)
+    assert visible(wh) == [(1, 1, 5), (2, 1, 2)]
+
+
+def test_delivery_in_several_files_is_completed(spark, fresh):
+    wh, returns = fresh
+    files = [[batch_line(1, T1, row_id=r, quantity_ordered_new=r) for r in rows] for rows in ((1, 2), (2, 3), (1, 2))]
+    for rows in files:
+        incremental.load_increment(wh, spark.createDataFrame(rows, BATCH_SCHEMA), returns)
+    assert visible(wh) == [(1, 1, 1), (1, 2, 2), (1, 3, 3)]
+    assert wh.store.fact().select("line_id").distinct().count() == wh.store.fact().count()
+
+
+def test_large_row_and_batch_numbers_load(spark, fresh):
+    wh, returns = fresh
+    rows = [batch_line(2**31, T1, row_id=2**40), batch_line(2**31, T1, row_id=2**40 + 1)]
+    incremental.load_increment(wh, spark.createDataFrame(rows, BATCH_SCHEMA), returns)
+    assert [r[:2] for r in visible(wh)] == [(2**31, 2**40), (2**31, 2**40 + 1)]
