@@ -86,6 +86,11 @@ def dim_region(spark: SparkSession, folder: str) -> DataFrame:
     return base_warehouse(spark, folder).table("dim_region")
 
 
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse calendar: one row per day of the load's date range."""
+    return base_warehouse(spark, folder).table("dim_date")
+
+
 def dim_manager(spark: SparkSession, folder: str) -> DataFrame:
     """Members of the manager dimension."""
     return base_warehouse(spark, folder).table("dim_manager")

@@ -105,12 +105,14 @@ def _category_sales(wh: Warehouse) -> DataFrame:
 
 def sales_distribution(wh: Warehouse) -> DataFrame:
     """Box-plot figures of line sales per category: interpolated quartiles, whiskers at
-    the furthest values within 1.5 IQR, and the outlier count."""
+    the furthest values within 1.5 IQR, and the outlier count. Lines without sales count as
+    lines only, and a category that has no others keeps its row with NULL figures."""
     g = ["product_category"]
-    ranks = value_ranks(_category_sales(wh), g, "sales")
+    sales = _category_sales(wh)
+    lines = sales.groupBy(*g).agg(F.count(F.lit(1)).alias("line_count"))
+    ranks = value_ranks(sales, g, "sales")
     q = exact_quantiles(None, g, "sales", [0.25, 0.5, 0.75], ranks=ranks).select(
         *g,
-        F.col("_n").alias("line_count"),
         F.col("q_0").alias("q1"),
         F.col("q_1").alias("median"),
         F.col("q_2").alias("q3"),
@@ -133,16 +135,16 @@ def sales_distribution(wh: Warehouse) -> DataFrame:
         )
     )
     return (
-        q.join(whiskers, g)
+        lines.join(q.join(whiskers, g), g, "left")
         .select(
             *g,
-            F.col("line_count").cast("bigint"),
+            "line_count",
             "q1",
             "median",
             "q3",
             "lower_whisker",
             "upper_whisker",
-            "outlier_count",
+            F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count"),
         )
         .orderBy(*g)
     )
@@ -415,18 +417,18 @@ SUMMARY_BY_SUBCATEGORY_SQL = _summary_sql("product_subcategory")
 SUMMARY_BY_STATE_SQL = _summary_sql("state_or_province")
 SALES_BOX_PLOT_BY_CATEGORY_SQL = WAREHOUSE_SQL + """
 , q AS (
-  SELECT product_category, count(sales) AS line_count,
+  SELECT product_category, count(*) AS line_count,
          quantile_cont(CAST(sales AS DOUBLE), 0.25) AS q1,
          quantile_cont(CAST(sales AS DOUBLE), 0.5) AS median,
          quantile_cont(CAST(sales AS DOUBLE), 0.75) AS q3
-  FROM star WHERE product_category IS NOT NULL AND sales IS NOT NULL GROUP BY product_category
+  FROM star WHERE product_category IS NOT NULL GROUP BY product_category
 )
 SELECT q.product_category, q.line_count, q.q1, q.median, q.q3,
        min(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
        max(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
        count(*) FILTER (WHERE CAST(s.sales AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1)
                           OR CAST(s.sales AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outlier_count
-FROM q JOIN star s ON s.product_category = q.product_category AND s.sales IS NOT NULL
+FROM q JOIN star s ON s.product_category = q.product_category
 GROUP BY q.product_category, q.line_count, q.q1, q.median, q.q3
 ORDER BY q.product_category
 """

@@ -365,30 +365,14 @@ def largest_sales(wh: Warehouse, category: str = "Technology", n: int = 100) ->
     )
 
 
-def order_counts_approx(wh: Warehouse, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct orders per subcategory (HyperLogLog++), exact for small counts.
+def order_counts_approx(wh: Warehouse, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct orders per subcategory from theta sketches, in one pass.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly from the
-    distinct (subcategory, order) pairs of those groups only, so small counts are exact
-    while large ones keep the sketch's fixed memory per group.
+    A sketch keeps 2^``sketch_bits`` values: it is exact up to that many orders and has a standard
+    error of about 1% beyond.
     """
-    base = star(wh, ["product"]).select("product_subcategory", "order_id")
-    approx = base.groupBy("product_subcategory").agg(
-        F.approx_count_distinct("order_id", rsd).alias("_approx")
-    )
-    small = approx.filter(F.col("_approx") < exact_below).select("product_subcategory")
-    exact = (
-        base.join(small, base["product_subcategory"].eqNullSafe(small["product_subcategory"]), "left_semi")
-        .groupBy("product_subcategory")
-        .agg(orders().alias("_exact"))
-    )
-    return (
-        approx.join(exact, approx["product_subcategory"].eqNullSafe(exact["product_subcategory"]), "left")
-        .select(
-            approx["product_subcategory"],
-            F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("approx_order_count"),
-        )
-    )
+    sketches = star(wh, ["product"]).groupBy("product_subcategory").agg(F.theta_sketch_agg("order_id", sketch_bits).alias("_orders"))
+    return sketches.select("product_subcategory", F.theta_sketch_estimate("_orders").cast("bigint").alias("approx_order_count"))
 
 
 def refresh_pages(wh: Warehouse, params: dict) -> dict[str, DataFrame]:

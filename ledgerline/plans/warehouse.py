@@ -363,7 +363,7 @@ def check_integrity(store: WarehouseStore) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n"))
             .select(
                 F.when(F.col(key).isNull(), F.col("_n"))
-                .when(F.col("_n") > 1, F.col("_n"))
+                .when(F.col("_n") > 1, F.lit(1))
                 .otherwise(F.lit(0))
                 .alias("v")
             )

@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.plans import analysis
 from ledgerline.plans import questions
 from ledgerline.plans import warehouse as wh_plan
 from rows import frames, line
@@ -133,3 +134,19 @@ def test_returned_ranking_differs_from_line_ranking(spark, scratch):
     by_returns = [r["product_subcategory"] for r in questions.rank_returned_subcategories(wh, 5, "returned").collect()]
     by_lines = [r["product_subcategory"] for r in questions.rank_returned_subcategories(wh, 5, "lines").collect()]
     assert by_returns[0] == "Quiet" and by_lines[0] == "Busy"
+
+
+def test_a_repeated_key_is_one_violation(spark, scratch):
+    orders, returns, managers = frames(spark, [line(row_id=1), line(row_id=2, customer_id=8, sales=None)])
+    wh = wh_plan.full_warehouse_load(spark, orders, returns, managers, scratch + "/wh")
+    wh.store.append(wh.table("dim_customer").limit(1), "dim_customer")
+    counts = {r["check"]: r["violations"] for r in wh_plan.check_integrity(wh.store).collect()}
+    assert counts.pop("pk_dim_customer") == 1 and not any(counts.values())
+
+
+def test_box_plot_counts_lines_without_sales(spark, scratch):
+    lines = [line(row_id=1), line(row_id=2, customer_id=8, sales=None), line(row_id=3, product_category="Technology", product_name="Phone", sales=None)]
+    orders, returns, managers = frames(spark, lines)
+    wh = wh_plan.full_warehouse_load(spark, orders, returns, managers, scratch + "/wh")
+    rows = [(r["product_category"], r["line_count"], r["median"], r["outlier_count"]) for r in analysis.sales_distribution(wh).collect()]
+    assert rows == [("Furniture", 2, 20.0, 0), ("Technology", 1, None, 0)]
