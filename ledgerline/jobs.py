@@ -8,8 +8,8 @@ and read back by every report, so no report pays for the dimension and fact buil
 
 from __future__ import annotations
 
-import os
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +26,20 @@ from ledgerline.sources.sinks import export_report as write_report
 from ledgerline.sources.sinks import read_report
 from ledgerline.sources.store import load_warehouse as open_warehouse
 from ledgerline.session import apply_recommended_conf, fresh_folder, run_concurrently
-from ledgerline.sources.tables import read_inputs, read_table
+from ledgerline.sources.tables import LOAD_TABLES, input_state, read_inputs, read_table
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple[str, str], wh_plan.Warehouse] = {}
+_WAREHOUSES: dict[tuple, wh_plan.Warehouse] = {}
 
 
-def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, os.path.abspath(folder) if "://" not in folder else folder)
+def _key(spark: SparkSession, folder: str, tables: Sequence[str]) -> tuple:
+    """Changed input files give a new key, so reports never answer from an old load."""
+    return (spark.sparkContext.applicationId, input_state(spark, folder, tables))
 
 
 def base_warehouse(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
     """The full load of ``folder`` for this session, built on first use."""
-    key = _key(spark, folder)
+    key = _key(spark, folder, LOAD_TABLES)
     with _LOCK:
         if key not in _WAREHOUSES:
             apply_recommended_conf(spark)
@@ -567,7 +568,7 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ incremental load
 
-_INCREMENTED: dict[tuple[str, str], wh_plan.Warehouse] = {}
+_INCREMENTED: dict[tuple, wh_plan.Warehouse] = {}
 
 
 def _new_base(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
@@ -584,7 +585,7 @@ def _new_base(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
 
 def incremented_warehouse(spark: SparkSession, folder: str) -> wh_plan.Warehouse:
     """A full load of ``folder`` with every later batch applied, built once per session."""
-    key = _key(spark, folder)
+    key = _key(spark, folder, [*LOAD_TABLES, "batch_lines"])
     with _LOCK:
         if key not in _INCREMENTED:
             wh = _new_base(spark, folder)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 200_000
+from ledgerline.session import fresh_folder
 
 
-def broadcast_if_small(df: DataFrame, keys: Sequence[str] = (), limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it below ``limit`` rows.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a derived lookup once under the shared work folder and read it back.
 
-    Used for small aggregates joined back onto large inputs (per-group statistics,
-    per-partition offsets), where a shuffle join on a low-cardinality key would send a
-    whole group to one task. Above the limit the frame is returned unmarked and the
-    planner picks a shuffle join. The count reads at most ``limit + 1`` rows.
+    Used for the grouped or distinct side of a join with large inputs. The planner then
+    knows the lookup's size and broadcasts it only under its own threshold. Above that it
+    joins two plain scans, so adaptive execution can split a key that holds a large share of
+    the rows, which it cannot do when one side is an aggregate.
     """
-    size = df.limit(limit + 1).count()
-    return F.broadcast(df) if size <= limit else df
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import stored
 from ledgerline.session import checkpoint_root
 
 
@@ -46,7 +46,7 @@ def value_ranks(df: DataFrame, groups: Sequence[str], value: str, partitions: in
     )
     keys = ["_part", *g]
     renamed = offsets.select(*[F.col(k).alias(f"_o{k}") for k in keys], "_offset", "_n")
-    small = broadcast_if_small(renamed)
+    small = stored(renamed, "rank-offsets")
     joined = within.join(small, [within[k].eqNullSafe(small[f"_o{k}"]) for k in keys])
     return joined.select(
         *g,
@@ -92,7 +92,7 @@ def exact_quantiles(
     picks = wanted.select(*g, "_i", F.col("_k_lo").alias("_k")).unionByName(
         wanted.select(*g, "_i", F.col("_k_hi").alias("_k"))
     ).distinct()
-    small = broadcast_if_small(picks.select(*[F.col(c).alias(f"_p{c}") for c in g], "_i", "_k"))
+    small = stored(picks.select(*[F.col(c).alias(f"_p{c}") for c in g], "_i", "_k"), "rank-picks")
     cond = [r[c].eqNullSafe(small[f"_p{c}"]) for c in g] + [r["_lo"] <= small["_k"], small["_k"] < r["_hi"]]
     found = r.join(small, cond).select(
         *[small[f"_p{c}"].alias(c) for c in g], small["_i"], small["_k"], r[value].cast("double").alias("_v")

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.numeric import rounded_mean
 from ledgerline.operators import cleaning, stats
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import stored
 from ledgerline.operators.quantiles import exact_quantiles, value_ranks
 from ledgerline.plans.star import lines, member_totals, money_sum, star
 from ledgerline.plans.questions import rounded_mean_sql
@@ -120,7 +120,7 @@ def sales_distribution(wh: Warehouse) -> DataFrame:
     bounds = q.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
         {"_lo": F.col("q1") - 1.5 * F.col("_iqr"), "_hi": F.col("q3") + 1.5 * F.col("_iqr")}
     )
-    b = broadcast_if_small(bounds.select(*[F.col(c).alias(f"_b{c}") for c in g], "_lo", "_hi"))
+    b = stored(bounds.select(*[F.col(c).alias(f"_b{c}") for c in g], "_lo", "_hi"), "box-bounds")
     v = F.col("sales").cast("double")
     whiskers = (
         ranks.select(*g, "sales", "_count")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import blank, fold, trimmed
 from ledgerline.functions.parsing import lenient_date, pad_postal_code, strict_integer
+from ledgerline.operators.joins import stored as stored_lookup
 from ledgerline.operators.keys import next_id_start, surrogate_keys
 from ledgerline.plans.warehouse import Warehouse, default_measures, flag_returns
 from ledgerline.schemas import FACT_COLUMNS
@@ -197,10 +198,13 @@ def new_dates(wh: Warehouse, lines: DataFrame) -> DataFrame:
 def resolve(wh: Warehouse, prepared: DataFrame) -> DataFrame:
     """Each prepared line with its six member ids (NULL when its key is blank or has no
     member) and a ``<key>_found`` flag per key."""
+    lookups = run_concurrently(
+        {name: (lambda n=name: stored_lookup(existing_keys(wh, n), f"keys-{n}")) for name in KEY_NAMES}
+    )
     out = prepared
     for name in KEY_NAMES:
         _, id_col, keys, _, _ = dimensions()[name]
-        out = out.join(existing_keys(wh, name), list(keys.keys()), "left")
+        out = out.join(lookups[name], list(keys.keys()), "left")
         out = out.withColumn(id_col, F.when(~key_blank(name), F.col(id_col)))
         out = out.withColumn(f"{name}_found", F.col(id_col).isNotNull())
     return out
@@ -250,9 +254,7 @@ def pending_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
     latest = latest_deliveries(lines)
     store = wh.store
     applied = store.committed_deliveries()
-    if applied is None:
-        return latest
-    done = applied.groupBy("batch_id").agg(F.max("loaded_at").alias("_applied_at"))
+    done = stored_lookup(applied.groupBy("batch_id").agg(F.max("loaded_at").alias("_applied_at")), "applied")
     stored = store.visible_parts("fact_sales").select("batch_id", F.col("source_row_id").alias("_row"))
     if store.exists("batch_rejects"):
         stored = stored.union(store.visible_parts("batch_rejects").select("batch_id", "row_id"))
@@ -268,6 +270,7 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     deliveries (batch_id, loaded_at, delivery)."""
     spark = wh.spark
     store = wh.store
+    store.open_commits()
     attempt = uuid.uuid4().hex[:10]
     pending = pending_deliveries(wh, lines).withColumn("delivery", _delivery(attempt))
     pending = pending.checkpoint(eager=True)
@@ -298,16 +301,25 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     run_concurrently(
         {
             "fact_sales": lambda: store.append(
-                fact_rows(resolved, returns, first_id), "fact_sales", partition_by=["batch_id", "delivery"]
+                fact_rows(resolved, returns, first_id).hint("rebalance", "batch_id", "delivery"),
+                "fact_sales",
+                partition_by=["batch_id", "delivery"],
             ),
             "batch_rejects": write_rejects,
         }
     )
 
-    applied = pending.select("batch_id", "loaded_at", "delivery").distinct().withColumn(
-        "committed_at", F.current_timestamp()
+    applied = pending.select("batch_id", "loaded_at", "delivery").distinct()
+    # A further part of a delivery joins the revision that readers see.
+    seen = store.committed_deliveries().select("batch_id", "loaded_at", "revision").distinct()
+    commits = applied.join(seen, ["batch_id", "loaded_at"], "left").select(
+        "batch_id",
+        "loaded_at",
+        "delivery",
+        F.coalesce("revision", F.lit(0)).alias("revision"),
+        F.current_timestamp().alias("committed_at"),
     )
-    store.append(applied, "batch_commits")
+    store.append(commits, "batch_commits")
     return applied
 
 

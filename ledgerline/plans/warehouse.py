@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import display, fold
 from ledgerline.functions.parsing import pad_postal_code
+from ledgerline.operators.joins import stored
 from ledgerline.operators.keys import canonical_members, surrogate_keys
 from ledgerline.schemas import (
     DIMENSION_TABLES,
@@ -174,9 +175,10 @@ def flag_returns(lines: DataFrame, returns: DataFrame) -> DataFrame:
     """Add ``is_returned``: 1 if the line's order is in the returned list, else 0.
 
     The returned list holds one row per order, so repeated or conflicting return rows
-    never add lines.
+    never add lines. It is stored first, so that lines without an order id, which share one
+    join key, can be split over tasks.
     """
-    flagged = returned_orders(returns).withColumn("_returned", F.lit(1))
+    flagged = stored(returned_orders(returns), "returned-orders").withColumn("_returned", F.lit(1))
     return (
         lines.join(flagged, "order_id", "left")
         .withColumn("is_returned", F.coalesce(F.col("_returned"), F.lit(0)).cast("int"))
@@ -380,18 +382,22 @@ def check_integrity(store: WarehouseStore) -> DataFrame:
         ("fk_fact_sales_region_id", "region_id", t["dim_region"], "region_id"),
         ("fk_fact_sales_order_date", "order_date", t["dim_date"], "date"),
     ]
-    keyed = fact.select(*[col for _, col, _, _ in fact_fks])
-    for i, (_, col, parent, pcol) in enumerate(fact_fks):
-        present = parent.select(F.col(pcol).alias(col)).distinct().withColumn(f"_found{i}", F.lit(True))
-        keyed = keyed.join(present, col, "left")
-    missing = keyed.agg(
-        *[
-            F.count_if(F.col(col).isNotNull() & F.col(f"_found{i}").isNull()).alias(name)
-            for i, (name, col, _, _) in enumerate(fact_fks)
-        ]
+    # Lines are counted per key before any join, so a key with many lines is one row there.
+    used = [F.struct(F.lit(name).alias("check"), F.col(col).cast("string").alias("_k")) for name, col, _, _ in fact_fks]
+    counted = (
+        fact.select(F.inline(F.array(*used)))
+        .where(F.col("_k").isNotNull())
+        .groupBy("check", "_k")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    rows = [F.struct(F.lit(name).alias("check"), F.col(name).cast("bigint").alias("violations")) for name, _, _, _ in fact_fks]
-    parts.append(missing.select(F.inline(F.array(*rows))))
+    known = zeros = None
+    for name, _, parent, pcol in fact_fks:
+        present = parent.select(F.lit(name).alias("check"), F.col(pcol).cast("string").alias("_k"))
+        zero = parent.sparkSession.range(1).select(F.lit(name).alias("check"), F.lit(0).cast("bigint").alias("_n"))
+        known = present if known is None else known.unionByName(present)
+        zeros = zero if zeros is None else zeros.unionByName(zero)
+    missing = counted.join(known, ["check", "_k"], "left_anti").select("check", "_n").unionByName(zeros)
+    parts.append(missing.groupBy("check").agg(F.sum("_n").cast("bigint").alias("violations")))
     manager_fk = (
         t["dim_organized_region"]
         .select(F.col("manager_id").alias("_k"))

@@ -20,7 +20,7 @@ from ledgerline.functions.parsing import (
     strict_integer,
     strict_money,
 )
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import stored
 from ledgerline.schemas import (
     BATCH_RENAMES,
     MANAGER_SCHEMA,
@@ -95,10 +95,15 @@ def header_columns(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string")
 
 
-def read_batch_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a comma-separated later sales file by header name, every field as text."""
+def read_batch_file(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
+    """Read a later sales file by header name, every field as text.
+
+    Quoted fields may hold the separator, doubled quotes and line breaks. ``path`` may also
+    be a folder of files with the same headers in the same order.
+    """
     raw = (
         spark.read.option("header", True)
+        .option("sep", separator)
         .option("inferSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
@@ -149,8 +154,8 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Keep each batch's rows from its latest delivery (largest ``loaded_at``).
 
     A batch can arrive twice with the same rows; only the last arrival counts. The
-    per-batch maximum has one row per batch; after its size is checked it is broadcast,
-    so a large batch is never shuffled into one task by its ``batch_id``.
+    per-batch maximum is stored before the join, so that a large batch is not bound to
+    one task by its ``batch_id``.
     """
     latest = lines.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-    return lines.join(broadcast_if_small(latest), ["batch_id", "loaded_at"], "left_semi")
+    return lines.join(stored(latest, "latest-deliveries"), ["batch_id", "loaded_at"], "left_semi")

@@ -5,12 +5,13 @@ Layout of a warehouse folder::
     <table>/                           dimensions, calendar and full-load rejects
     fact_sales/batch_id=<b>/delivery=<d>/   fact lines; the full load is batch 0, 'base'
     batch_rejects/batch_id=<b>/delivery=<d>/
-    batch_commits/                     one row per applied delivery of a later batch
+    batch_commits/                     one row per delivery that readers may see
 
 A later batch writes its facts into a new ``delivery`` folder and then appends a commit
 row. Readers see the full load plus, per batch, only the latest committed delivery, so a
 re-delivered or re-applied batch replaces its own lines without deleting files, and a
-load that stops between the two writes leaves nothing visible.
+load that stops between the two writes leaves nothing visible. A correction of stored
+lines is a new revision of their delivery and is published the same way.
 """
 
 from __future__ import annotations
@@ -58,14 +59,24 @@ class WarehouseStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
-    def committed_deliveries(self) -> DataFrame | None:
-        """The latest applied delivery of each later batch, one row per part in which it
-        arrived, or None before any."""
+    def open_commits(self) -> None:
+        """Start the commit table with the full load's own lines, unless it exists."""
         if not self.exists("batch_commits"):
-            return None
+            base = self.spark.range(1).select(
+                F.lit(BASE_BATCH).cast("bigint").alias("batch_id"),
+                F.timestamp_seconds(F.lit(0)).alias("loaded_at"),
+                F.lit(BASE_DELIVERY).alias("delivery"),
+                F.lit(0).alias("revision"),
+                F.current_timestamp().alias("committed_at"),
+            )
+            self.write(base, "batch_commits")
+
+    def committed_deliveries(self) -> DataFrame:
+        """The visible deliveries of each batch: the last revision of its latest delivery,
+        one row per part in which it arrived. Needs ``open_commits``."""
         commits = self.read("batch_commits")
-        latest = commits.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
-        return commits.join(latest, ["batch_id", "loaded_at"], "left_semi")
+        last = commits.groupBy("batch_id").agg(F.max(F.struct("loaded_at", "revision")).alias("_last"))
+        return commits.join(last.select("batch_id", "_last.*"), ["batch_id", "loaded_at", "revision"], "left_semi")
 
     def visible_parts(self, table: str) -> DataFrame:
         """Rows of a batch-partitioned table that readers may see (none if the table
@@ -77,11 +88,10 @@ class WarehouseStore:
         if not self.exists(table):
             return self.spark.createDataFrame([], "batch_id bigint, delivery string")
         raw = self.read(table)
-        allowed = self.spark.createDataFrame([(BASE_BATCH, BASE_DELIVERY)], "batch_id bigint, delivery string")
-        commits = self.committed_deliveries()
-        if commits is not None:
-            allowed = allowed.union(commits.select("batch_id", "delivery").distinct())
-        return raw.join(allowed, ["batch_id", "delivery"], "left_semi")
+        if not self.exists("batch_commits"):
+            return raw.filter((F.col("batch_id") == BASE_BATCH) & (F.col("delivery") == BASE_DELIVERY))
+        shown = self.committed_deliveries().select("batch_id", "delivery")
+        return raw.join(shown, ["batch_id", "delivery"], "left_semi")
 
     def fact(self) -> DataFrame:
         """All visible fact lines, with the fact's columns plus ``batch_id``."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("order_lines", "order_returns", "region_managers", "batch_lines")
+LOAD_TABLES = ("order_lines", "order_returns", "region_managers")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -13,5 +15,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The order lines, returns, managers and later sales lines of ``folder``."""
-    return {name: read_table(spark, folder, name) for name in INPUT_TABLES}
+    """The tables of ``folder`` that a full load reads: order lines, returns and managers."""
+    return {name: read_table(spark, folder, name) for name in LOAD_TABLES}
+
+
+def input_state(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple:
+    """Names, sizes and times of the files behind the named tables, to notice new input."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        for status in path.getFileSystem(conf).listStatus(path):
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
