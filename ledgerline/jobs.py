@@ -18,10 +18,11 @@ from ledgerline.functions.labels import display, fold
 from ledgerline.functions.parsing import pad_postal_code as pad_postal_text
 from ledgerline.operators import cleaning
 from ledgerline.operators.keys import surrogate_keys as number_rows
-from ledgerline.plans import analysis, dashboard, incremental, questions
+from ledgerline.plans import analysis, audits, dashboard, incremental, questions, sales_files, stored_views
 from ledgerline.sources import staging
 from ledgerline.streaming.increments import run_increment_stream
 from ledgerline.plans import warehouse as wh_plan
+from ledgerline.sources.sinks import export_rejects as write_rejects
 from ledgerline.sources.sinks import export_report as write_report
 from ledgerline.sources.sinks import read_report
 from ledgerline.sources.store import load_warehouse as open_warehouse
@@ -349,6 +350,11 @@ def daily_sales_days(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.daily_sales(base_warehouse(spark, folder), days=DASHBOARD["days"])
 
 
+def daily_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders so far and the change in sales and profit, for each day of 2015."""
+    return dashboard.daily_changes(base_warehouse(spark, folder), DASHBOARD["year_start"], "2015-12-31")
+
+
 def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per order on 7 June."""
     return dashboard.average_order_value(base_warehouse(spark, folder), DASHBOARD["day"])
@@ -734,6 +740,39 @@ def stream_loaded_lines(spark: SparkSession, folder: str, landing: str, files_pe
     return incremental.loaded_lines(wh, _batch_lines(spark, folder))
 
 
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the batch lines that the warehouse could not map, one folder per batch, and
+    read them back."""
+    rejects = sales_files.unmapped_lines(incremented_warehouse(spark, folder))
+    path = fresh_folder(spark, "rejects")
+    if not write_rejects(rejects, path, ["batch_id"]):
+        return rejects
+    return spark.read.schema(rejects.schema).parquet(path).select(*rejects.columns)
+
+
+def publish_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the reporting views over the warehouse with all batches, and read each
+    customer's totals from them in another session."""
+    database = "ledgerline_" + fresh_folder(spark, "views").rsplit("-", 1)[-1]
+    stored_views.publish_views(spark, incremented_warehouse(spark, folder), database)
+    totals = ["total_discount", "total_profit", "total_sales"]
+    members = spark.newSession().table(f"{database}.customer_totals")
+    return members.groupBy("customer_key").agg(*[F.sum(t).cast("decimal(20,2)").alias(t) for t in totals])
+
+
+# ----------------------------------------------------------------------------- audits
+
+
+def reconcile_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged lines per region and month, split into loaded, merged and rejected."""
+    return audits.reconcile_load(base_warehouse(spark, folder))
+
+
+def attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, products and places whose attributes disagree between lines."""
+    return audits.attribute_conflicts(_staged(spark, folder), _batch_lines(spark, folder))
+
+
 # ------------------------------------------------------------------ staged-line operators
 
 MEDIAN_MEASURES = ["discount", "quantity_ordered_new", "product_base_margin"]

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
 from ledgerline.plans.star import lines, member_totals, money_sum, orders, star
@@ -272,6 +273,38 @@ def daily_sales(
     )
 
 
+def daily_changes(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Per order day in the range: its orders, all orders so far, its sales and profit, and
+    their change from the previous day that has lines. An order counts from its first day.
+
+    The windows run over one row per day, never over fact lines.
+    """
+    fact = wh.fact.filter(_dates(start, end))
+    zero = F.lit(0).cast("decimal(20,2)")
+    days = fact.groupBy("order_date").agg(
+        orders().alias("order_count"),
+        F.coalesce(money_sum("sales"), zero).alias("total_sales"),
+        F.coalesce(money_sum("profit"), zero).alias("total_profit"),
+    )
+    first = fact.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    begun = first.groupBy("order_date").agg(F.count(F.lit(1)).alias("_begun"))
+    in_order = Window.orderBy("order_date")
+    so_far = F.sum(F.coalesce("_begun", F.lit(0))).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+
+    def change(column: str):
+        return (F.col(column) - F.lag(column).over(in_order)).cast("decimal(20,2)")
+
+    return days.join(begun, "order_date", "left").select(
+        "order_date",
+        "order_count",
+        so_far.cast("bigint").alias("orders_to_date"),
+        "total_sales",
+        "total_profit",
+        change("total_sales").alias("sales_change"),
+        change("total_profit").alias("profit_change"),
+    ).orderBy("order_date")
+
+
 # ---------------------------------------------------------------------------- page 10
 
 
@@ -562,3 +595,15 @@ LARGEST_TECHNOLOGY_SALES_SQL = WAREHOUSE_SQL + f"""
 SELECT sales FROM star WHERE lower(trim(product_category)) = lower('{_P['largest_category']}')
 ORDER BY sales DESC LIMIT 100
 """
+DAILY_CHANGES_SQL = WAREHOUSE_SQL + """
+, firsts AS (SELECT order_id, min(order_date) AS d FROM fact WHERE order_id IS NOT NULL GROUP BY order_id),
+days AS (
+  SELECT order_date, count(DISTINCT order_id) AS order_count, coalesce(sum(sales), 0) AS s, coalesce(sum(profit), 0) AS p
+  FROM fact GROUP BY order_date
+)
+SELECT order_date, order_count, (SELECT count(*) FROM firsts WHERE firsts.d <= days.order_date) AS orders_to_date,
+       CAST(s AS DECIMAL(20,2)) AS total_sales, CAST(p AS DECIMAL(20,2)) AS total_profit,
+       CAST(s - lag(s) OVER (ORDER BY order_date) AS DECIMAL(20,2)) AS sales_change,
+       CAST(p - lag(p) OVER (ORDER BY order_date) AS DECIMAL(20,2)) AS profit_change
+FROM days ORDER BY order_date
+"""

@@ -18,6 +18,7 @@ anti-joined against the store, and a re-applied delivery replaces its own lines.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -184,10 +185,11 @@ def new_members(wh: Warehouse, candidates: DataFrame, name: str) -> DataFrame:
     return numbered.select(*stored)
 
 
-def batch_dates(lines: DataFrame) -> DataFrame:
-    """Distinct non-NULL dates that raw batch lines mention as order or ship date."""
+def batch_dates(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-NULL dates that raw batch lines mention as order or ship date, for
+    each value of the columns ``by``."""
     both = F.explode(F.array(lenient_date("order_date"), lenient_date("ship_date")))
-    return lines.select(both.alias("date")).where(F.col("date").isNotNull()).distinct()
+    return lines.select(*by, both.alias("date")).where(F.col("date").isNotNull()).distinct()
 
 
 def new_dates(wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -353,8 +355,8 @@ def loaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- check SQL
 
-_LENIENT_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
-_LENIENT_POSTAL = (
+LENIENT_DATE_SQL = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({c} AS DATE) END"
+LENIENT_POSTAL_SQL = (
     "CASE WHEN TRY_CAST(trim(postal_code) AS DECIMAL(38,10)) = floor(TRY_CAST(trim(postal_code) AS DECIMAL(38,10))) "
     "THEN TRY_CAST(TRY_CAST(trim(postal_code) AS DECIMAL(38,10)) AS INTEGER) END"
 )
@@ -362,15 +364,15 @@ BATCH_ORDER_IDS_SQL = """
 SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, row_id, CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id FROM batch_lines
 """
 LENIENT_BATCH_FIELDS_SQL = f"""
-SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, row_id, {_LENIENT_POSTAL} AS postal_code,
-       {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date
+SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, row_id, {LENIENT_POSTAL_SQL} AS postal_code,
+       {LENIENT_DATE_SQL.format(c='order_date')} AS order_date, {LENIENT_DATE_SQL.format(c='ship_date')} AS ship_date
 FROM batch_lines
 """
 TYPED_BATCH_LINES_SQL = f"""
 SELECT batch_id, CAST(loaded_at AS TIMESTAMP) AS loaded_at, CAST(trim(row_id) AS BIGINT) AS row_id,
        CAST(trim(replace(order_id, ',', '')) AS BIGINT) AS order_id,
-       CAST(trim(customer_id) AS BIGINT) AS customer_key, {_LENIENT_POSTAL} AS postal_code,
-       {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date,
+       CAST(trim(customer_id) AS BIGINT) AS customer_key, {LENIENT_POSTAL_SQL} AS postal_code,
+       {LENIENT_DATE_SQL.format(c='order_date')} AS order_date, {LENIENT_DATE_SQL.format(c='ship_date')} AS ship_date,
        CAST(trim(quantity_ordered_new) AS INTEGER) AS quantity_ordered_new,
        """ + ",\n       ".join(
     f"CAST(round(CAST(trim({src}) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS {dst}"
@@ -388,8 +390,8 @@ FROM batch_lines
 """
 BATCH_DATES_SQL = f"""
 SELECT DISTINCT d AS date FROM (
-  SELECT {_LENIENT_DATE.format(c='order_date')} AS d FROM batch_lines
-  UNION ALL SELECT {_LENIENT_DATE.format(c='ship_date')} FROM batch_lines
+  SELECT {LENIENT_DATE_SQL.format(c='order_date')} AS d FROM batch_lines
+  UNION ALL SELECT {LENIENT_DATE_SQL.format(c='ship_date')} FROM batch_lines
 ) WHERE d IS NOT NULL
 """
 DATES_MISSING_FROM_CALENDAR_SQL = (
@@ -409,8 +411,8 @@ typed AS (
          product_name, product_category, product_sub_category, product_container,
          CAST(round(CAST(trim(product_base_margin) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS margin,
          state_or_province, order_priority, ship_mode, region,
-         {_LENIENT_POSTAL} AS postal_code,
-         {_LENIENT_DATE.format(c='order_date')} AS order_date, {_LENIENT_DATE.format(c='ship_date')} AS ship_date,
+         {LENIENT_POSTAL_SQL} AS postal_code,
+         {LENIENT_DATE_SQL.format(c='order_date')} AS order_date, {LENIENT_DATE_SQL.format(c='ship_date')} AS ship_date,
          CAST(round(CAST(trim(sales) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS sales,
          CAST(round(CAST(trim(profit) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS profit,
          CAST(round(CAST(trim(discount) AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS discount,

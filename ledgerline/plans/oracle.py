@@ -5,9 +5,13 @@ batch_lines); each constant lives beside the code of its query.
 """
 
 from ledgerline.operators import cleaning
-from ledgerline.plans import analysis, dashboard, incremental, questions, warehouse
+from ledgerline.plans import analysis, audits, dashboard, incremental, questions, stored_views, warehouse
 
 ORACLE_SQL: dict[str, str] = {
+    "attribute_conflicts": audits.CONFLICTING_ATTRIBUTES_SQL,
+    "publish_views": stored_views.CUSTOMER_KEY_TOTALS_SQL,
+    "reconcile_load": audits.RECONCILED_LINES_SQL,
+    "daily_changes": dashboard.DAILY_CHANGES_SQL,
     "dim_order_priority": warehouse.DIM_ORDER_PRIORITY_SQL,
     "dim_ship_mode": warehouse.DIM_SHIP_MODE_SQL,
     "dim_product": warehouse.DIM_PRODUCT_SQL,
