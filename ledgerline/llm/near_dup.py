@@ -13,9 +13,11 @@
    similarity of their shingle sets, and links merge texts into classes. Then the members outside
    a bucket's largest class are compared with its other classes. A large group of copies
    is thus settled by about one comparison per member instead of one per pair. No link is lost:
-   each pair in a bucket is in one class, or has been compared, or is ruled out by the bound or by
-   its distances to the leader, which differ by more than a link allows (Jaccard distance
-   obeys the triangle inequality).
+   each pair in a bucket is in one class, or has been compared, or is ruled out by one of three
+   exact bounds: unshared shingles, distances to the leader that differ by more than a link
+   allows (Jaccard distance obeys the triangle inequality), and parity bits. Each text has
+   1024 of these, which say whether an odd number of its shingles fall on them. Every bit in
+   which two texts differ stands for at least one shingle that only one of them has.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 2**64)
 IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 FILTER_BYTES = 16 << 20
+PARITY_WORDS = 16
 
 
 _POWERS: dict[int, np.ndarray] = {}
@@ -144,6 +147,18 @@ def single_shingles(batches):
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), pa.array(docs)], ["shingle", "doc"])
 
 
+def parities(batches):
+    """(doc, parity): the parity bits of each shingle set, as 64-bit integers."""
+    bits = PARITY_WORDS * 64
+    for batch in batches:
+        rows = np.zeros((batch.num_rows, bits), np.uint8)
+        for row, value in zip(rows, batch.column(1)):
+            row[:] = np.bincount(np.frombuffer(value.as_buffer(), "<u4") % bits, minlength=bits) & 1
+        words = pa.array(np.packbits(rows, axis=1).view(np.int64).ravel())
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * PARITY_WORDS, pa.int32()), words)
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["doc", "parity"])
+
+
 @F.arrow_udf(T.DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two shingle sets."""
@@ -176,11 +191,16 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
 def _cross_pairs(live: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
     """(bucket, doc, a, b): each member with the chosen ones of other classes that it may link to."""
-    chosen = chosen.select("bucket", *[F.col(c).alias(f"chosen_{c}") for c in ("doc", "label", "far", "size", "common")])
+    chosen = chosen.select("bucket", *[F.col(c).alias(f"chosen_{c}") for c in chosen.columns if c != "bucket"])
     most = F.least("common", "chosen_common")  # bounds the number of shingles in both
     alike = most >= similarity * (F.col("size") + F.col("chosen_size") - most)
     near = F.coalesce(F.abs(F.col("far") - F.col("chosen_far")) <= 1 - similarity + 1e-9, F.lit(True))
-    pairs = live.join(chosen, "bucket").where(F.col("label") != F.col("chosen_label")).where(alike & near)
+    may_link = (F.col("label") != F.col("chosen_label")) & alike & near
+    if "parity" in live.columns:
+        differing = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("chosen_parity", F.lit(i)))) for i in range(PARITY_WORDS))
+        allowed = (F.col("size") + F.col("chosen_size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+        may_link &= F.coalesce(differing <= allowed, F.lit(True))
+    pairs = live.join(chosen, "bucket").where(may_link)
     return pairs.select("bucket", "doc", F.least("doc", "chosen_doc").alias("a"), F.greatest("doc", "chosen_doc").alias("b"))
 
 
@@ -246,7 +266,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: float
     live = stored(spark, live.join(labels, "doc"), "members")
     largest = live.groupBy("bucket", "label").count().groupBy("bucket").agg(F.max_by("label", "count").alias("largest"), F.count("*").alias("classes"))
     largest = stored(spark, largest.where("classes > 1").select("bucket", "largest"), "largest")
-    others = stored(spark, live.join(largest, "bucket").where("label <> largest").select(live.columns), "others")
+    # Rows that share an id but not a text have no parity bits of their own and are compared in full.
+    bits = sets.mapInArrow(parities, "doc bigint, parity array<bigint>").groupBy("doc").agg(F.min("parity").alias("parity"), F.max("parity").alias("other"))
+    bits = stored(spark, bits.where("parity = other").select("doc", "parity"), "parities")
+    live = stored(spark, live.join(largest, "bucket").join(bits, "doc", "left"), "members")
+    others = stored(spark, live.where("label <> largest"), "others")
     compared = _compare(spark, _cross_pairs(live, others, similarity), sets)
     labels = _merge(spark, labels, compared.where(F.col("similarity") >= similarity))
     final = source.select("doc").distinct().join(classes, "doc", "left").withColumn("first", F.coalesce("first", "doc"))

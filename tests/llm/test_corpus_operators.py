@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -151,6 +152,10 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
         words = prose(50 + family, 100).split()
         for k in range(12):
             rows.append((100 * (family + 1) + k, " ".join(w if rng.random() > 0.006 * k else f"new{rng.random()}" for w in words)))
+    words = prose(60, 60).split()
+    for k in range(80):  # one group whose members share some of their changes
+        changed = {rng.randrange(3) * 20 + rng.randrange(4): f"other{rng.randrange(2)}" for _ in range(rng.randrange(4))}
+        rows.append((1000 + k, " ".join(changed.get(at, w) for at, w in enumerate(words))))
     sets, parent = {i: shingle_set(t) for i, t in rows}, {i: i for i, _ in rows}
 
     def root(i):
@@ -167,6 +172,19 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert near_dup.near_duplicates(spark, nothing).count() == 0
 
 
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**32, 5000, np.uint32)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 30, 400, 3000) for _ in range(5)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(sets))), pa.array([s.tobytes() for s in sets], pa.binary())], ["doc", "shingles"])
+    (found,) = near_dup.parities([batch])
+    bits = [np.array(words, np.int64) for words in found["parity"].to_pylist()]
+    for i, left in enumerate(sets):
+        for j, right in enumerate(sets):
+            differing = int(np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)).sum())
+            assert differing <= len(np.setxor1d(left, right)) and (i != j or differing == 0)
+
+
 def test_languages_of_held_out_texts(spark, nothing):
     rng = random.Random(8)
     syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ein"], "cc": ["eau", "oi", "tre", "que"]}
