@@ -64,7 +64,7 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as it stands in freshly written token files, in ascending document id."""
     files = fresh_folder(spark, "token-files")
     token_files.write_token_files(spark, _table(spark, folder, "documents"), files, tokenizer_file("word_bpe_49k.json"), end_id=1)
-    return token_files.read_token_files(spark, files).drop("token_ids")
+    return token_files.read_token_files(spark, files, with_ids=False).drop("token_ids")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,9 +144,9 @@ class TokenPart:
         return self.tokens[int(self.offsets[i]) : int(self.offsets[i + 1])]
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """One row per stored document: its id, global start, length and ids (32-bit little-endian)
-    with their CRC-32. Parts are read in parallel."""
+    with their CRC-32. The ids are null unless ``with_ids``. Parts are read in parallel."""
     index = read_index(folder)
     parts, width = index["parts"], index["width"]
 
@@ -163,7 +163,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                             pa.array([part.base + int(part.offsets[i]) for i in rows], pa.int64()),
                             pa.array([len(x) // 4 for x in ids], pa.int64()),
                             pa.array([zlib.crc32(x) for x in ids], pa.int64()),
-                            pa.array(ids, pa.binary()),
+                            pa.array(ids, pa.binary()) if with_ids else pa.nulls(len(ids), pa.binary()),
                         ],
                         ["doc_id", "start", "n_tokens", "ids_crc32", "token_ids"],
                     )
