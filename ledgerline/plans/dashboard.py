@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
-from ledgerline.plans.star import lines, member_totals, money_sum, orders, star
+from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star
 from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
@@ -145,15 +145,14 @@ def lines_by_city(
     city: str | None = None,
 ) -> DataFrame:
     """Line counts per city, category, subcategory and priority under the filters."""
-    df = member_totals(wh, ["place", "product", "priority"], {"_n": lines()})
-    cond = _all(
-        _has("product_category", category),
+    places = _all(
         starts_with_ci("city", city_prefix) if city_prefix else None,
         _has("state_or_province", state),
         _has("city", city),
     )
+    found = lines_of(wh, "product", _has("product_category", category), lines_of(wh, "place", places))
     return (
-        _apply(df, cond)
+        member_totals(wh, ["place", "product", "priority"], {"_n": lines()}, found)
         .groupBy("city", "product_category", "product_subcategory", "order_priority")
         .agg(F.sum("_n").cast("bigint").alias("line_count"))
     )
@@ -199,12 +198,10 @@ def profit_by_subcategory(
     state: str | None = None,
 ) -> DataFrame:
     """Distinct orders and profit per subcategory, most orders first."""
-    groups = ["product"] + (["place"] if state else [])
-    cond = _all(_has("product_category", category), _has("state_or_province", state))
-    fact = _apply(wh.fact, _dates(start, end))
-    per_order = member_totals(wh, groups, {"_p": F.sum("profit")}, fact, extra_keys=["order_id"])
+    fact = lines_of(wh, "place", _has("state_or_province", state), _apply(wh.fact, _dates(start, end)))
+    fact = lines_of(wh, "product", _has("product_category", category), fact)
     return (
-        _apply(per_order, cond)
+        member_totals(wh, ["product"], {"_p": F.sum("profit")}, fact, extra_keys=["order_id"])
         .groupBy("product_subcategory")
         .agg(orders().alias("order_count"), money_sum("_p").alias("total_profit"))
         .orderBy(F.col("order_count").desc(), F.col("product_subcategory").asc_nulls_last())

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import equals_ci
 from ledgerline.functions.numeric import rounded_mean
-from ledgerline.plans.star import lines, member_totals, money_sum, orders, star
+from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # ------------------------------------------------------------------------------ views
@@ -99,12 +99,12 @@ def customer_totals(wh: Warehouse) -> DataFrame:
 def top_customers_in_region(wh: Warehouse, region: str = "East", n: int = 3) -> DataFrame:
     """The n customer members with the most sales among lines shipped to ``region``."""
     keys = ["customer_key", "customer_name", "customer_segment"]
+    shipped = lines_of(wh, "place", equals_ci("region", region))
     per_order = member_totals(
-        wh, ["place", "customer"], {"_s": F.sum("sales"), "_p": F.sum("profit")}, extra_keys=["order_id"]
+        wh, ["customer"], {"_s": F.sum("sales"), "_p": F.sum("profit")}, shipped, extra_keys=["order_id"]
     )
     return (
-        per_order.filter(equals_ci("region", region))
-        .groupBy(*keys)
+        per_order.groupBy(*keys)
         .agg(
             orders().alias("order_count"),
             money_sum("_s").alias("total_sales"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.plans.warehouse import Warehouse
@@ -39,6 +39,19 @@ def star(wh: Warehouse, groups: Iterable[str], fact: DataFrame | None = None) ->
     return out
 
 
+def lines_of(wh: Warehouse, group: str, condition: Column | None, fact: DataFrame | None = None) -> DataFrame:
+    """Fact lines whose member of the group meets the condition; all lines without one.
+
+    The members are filtered first, so other lines are dropped before any grouping
+    shuffles them.
+    """
+    lines = fact if fact is not None else wh.fact
+    if condition is None:
+        return lines
+    table, key, _ = MEMBER_GROUPS[group]
+    return lines.join(wh.table(table).filter(condition).select(key), key, "left_semi")
+
+
 def lines(col: str = "order_id"):
     """Lines with a non-NULL order id."""
     return F.count(col)

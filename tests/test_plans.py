@@ -49,9 +49,13 @@ def test_fact_scan_is_pruned_and_filtered(spark, folder):
     assert scan.split("ReadSchema: ")[-1] == "struct<order_id:bigint,order_date:date>"
 
 
-def test_no_unpartitioned_window_over_fact_lines(spark, folder):
-    df = jobs.cumulative_state_sales(spark, folder)
-    text = plan(df)
-    for line in text.splitlines():
-        if line.strip().startswith("Window ") or " Window [" in line:
-            assert "partitionBy" not in line or "state_or_province" in line or "_part" in line
+def test_running_totals_are_windowed_per_state(spark, folder):
+    text = plan(jobs.cumulative_state_sales(spark, folder))
+    windows = [line for line in text.splitlines() if "Window [" in line]
+    assert windows and all("windowspecdefinition(state_or_province" in line for line in windows), text
+
+
+def test_places_are_filtered_before_orders_are_grouped(spark, folder):
+    """The join to the wanted region stands below every aggregate (plans print from the top)."""
+    text = plan(jobs.top_customers_in_region(spark, folder))
+    assert "LeftSemi" in text and text.index("LeftSemi") > text.rindex("HashAggregate("), text

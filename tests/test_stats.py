@@ -77,7 +77,10 @@ def test_ranked_pairs_unmirrored_and_mirrored(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, d double")
     m = stats.correlation_matrix(df, ["a", "b", "c", "d"])
     top = stats.ranked_pairs(m, 2, mirrored=False, highest=True).collect()
-    assert [(r["col_a"], r["col_b"]) for r in top] == [("b", "d"), ("a", "b")] or top[-1]["corr"] >= top[0]["corr"]
+    columns = dict(zip("abcd", zip(*rows)))
+    exact = {(x, y): _pearson(columns[x], columns[y]) for x in "abcd" for y in "abcd" if x < y}
+    highest = sorted(exact, key=exact.get, reverse=True)[:2]
+    assert {(r["col_a"], r["col_b"]): pytest.approx(r["corr"]) for r in top} == {pair: exact[pair] for pair in highest}
     mirrored = stats.ranked_pairs(m, 2, mirrored=True, highest=True).collect()
     assert {(r["col_a"], r["col_b"]) for r in mirrored} == {("a", "b"), ("b", "a")}
     bottom = stats.ranked_pairs(m, 1, highest=False).first()
