@@ -29,6 +29,8 @@ SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
 PASSAGE, STRIDE, BLOCK = 128, 64, 32
 K1, B = 1.2, 0.75
 GROUP_WORDS = 200_000
+RUN = 5  # so many words in a row count as taken from an item
+NEAR = 20  # so many words, such as a label or a list of choices, may part a short answer from its question
 MATCH = "doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double"
 
 
@@ -113,17 +115,48 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     return Index(terms, largest, term_blocks, block[starts], block_max, np.r_[starts, len(term)], segment, impact, item_of, own)
 
 
-def overlap(item: tuple[int, list[str], int], document: str) -> tuple[float, float]:
-    """The shares of the question's and the answer's words that lie in runs of five words (or
-    the whole item, if shorter) that the document has too. ``document`` is its words with
-    a space around each."""
-    _, words, question = item
-    n = min(5, len(words))
-    held = np.zeros(len(words), bool)
-    for i in range(len(words) - n + 1):
-        if f" {' '.join(words[i : i + n])} " in document:
+def stands_beside(part: list[str], other: list[str], follows: bool, words: list[str], document: str) -> bool:
+    """Whether the document has the whole part on its side of a place where the other part was found.
+
+    At most NEAR words may lie between them, and words found as the other part do not count.
+    """
+    if f" {' '.join(part)} " not in document:
+        return False
+    n = min(RUN, len(other))
+    starts = np.cumsum([1] + [len(w) + 1 for w in words])
+    near, taken = np.zeros(len(words), bool), np.zeros(len(words), bool)
+    for i in range(len(other) - n + 1):
+        run = f" {' '.join(other[i : i + n])} "
+        at = document.find(run)
+        while at >= 0:
+            place = int(np.searchsorted(starts, at + 1))
+            low = place - i - (0 if follows else NEAR + len(part))
+            near[max(0, low) : max(0, place - i + len(other) + (NEAR + 1 if follows else 0))] = True
+            taken[place : place + n] = True
+            at = document.find(run, at + 1)
+    return any(words[k : k + len(part)] == part and not taken[k : k + len(part)].any() for k in np.flatnonzero(near & ~taken))
+
+
+def overlap(item: tuple[int, list[str], int], words: list[str], document: str) -> tuple[float, float]:
+    """The shares of the question's and the answer's words that the document has too.
+
+    Words count in runs of five, or as the whole item if that is shorter. A question or an answer of
+    fewer than five words also counts when it stands whole beside the other part, whatever lies
+    between. ``document`` is its words with a space around each.
+    """
+    _, own, question = item
+    n = min(RUN, len(own))
+    held = np.zeros(len(own), bool)
+    for i in range(len(own) - n + 1):
+        if f" {' '.join(own[i : i + n])} " in document:
             held[i : i + n] = True
-    return float(held[:question].mean()), float(held[question:].mean()) if question < len(words) else float(held.mean())
+    if question == len(own):
+        return float(held.mean()), float(held.mean())
+    if len(own) >= RUN:
+        for part, other, follows in ((slice(question), slice(question, None), False), (slice(question, None), slice(question), True)):
+            if len(own[part]) < RUN and not held[part].all() and stands_beside(own[part], own[other], follows, words, document):
+                held[part] = True
+    return float(held[:question].mean()), float(held[question:].mean())
 
 
 def find_matches(index: Index, documents: list[tuple[int, list[str]]], threshold: float, least_overlap: float) -> list[tuple]:
@@ -146,7 +179,7 @@ def find_matches(index: Index, documents: list[tuple[int, list[str]]], threshold
     for (d, i), score in sorted(best.items()):
         if d != at:
             joined, at = f" {' '.join(documents[d][1])} ", d
-        question, answer = overlap(index.items[i], joined)
+        question, answer = overlap(index.items[i], documents[d][1], joined)
         if min(question, answer) >= least_overlap:
             rows.append((documents[d][0], index.items[i][0], min(1.0, score), question, answer))
     return rows
@@ -156,7 +189,8 @@ def contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame
     """One row per document and test item it contains: (doc_id, item_id, score, question_overlap, answer_overlap).
 
     ``benchmark`` has item_id and text; the last sentence of a text is taken as the answer and the
-    rest as the question, and a single sentence as both. Items beyond ``items_per_scan`` go into further
+    rest as the question, and a single sentence as both. An answer of a few words is looked for on its
+    own, near its question. Items beyond ``items_per_scan`` go into further
     sets, each searched in a scan of its own, so what is broadcast stays bounded and no item is
     left out. Items and documents without a word match nothing. Rows that share a document id are
     searched one by one. Other columns are ignored.

@@ -214,6 +214,21 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert decontaminate.contaminated(spark, nothing, benchmark).count() == 0
 
 
+def test_short_answers_are_found_apart_from_their_question(spark):
+    benchmark = spark.createDataFrame([(1, "What is the capital city of France? Paris."), (2, "Name it. The river that flows through the old town of Porton.")], "item_id bigint, text string")
+    question = "What is the capital city of France?"
+    rows = [
+        (1, f"{prose(5, 90)} {question} Answer: Paris. {prose(6, 90)}"),
+        (2, f"{question} A) London B) Paris C) Rome"),
+        (3, "What is the capital city of Gaul? Paris."),
+        (4, f"{question} {prose(7, 90)} Paris"),  # too far away
+        (5, f"Paris {prose(8, 40)} {question}"),
+        (6, "Name it. Answer: the river that flows through the old town of Porton."),
+    ]
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark).collect()}
+    assert got == {(1, 1), (2, 1), (3, 1), (6, 2)}
+
+
 def test_url_rules(spark):
     urls = ["http://A.example.ORG/en/12?x#y", "https://example.org/es/", "ftp://b.com/de/1", "http://b.com?de/", "http://c.spam.net/", "no url", None, "http://notexample.org/es/1"]
     pages = spark.createDataFrame([(i, u, "r") for i, u in enumerate(urls)], "page_id int, url string, rule string")
