@@ -1,10 +1,10 @@
 """Near-duplicate documents by ProbMinHash, banding and exact verification.
 
-1. Each text becomes its set of five-word shingles, weighted by 1 + ln(count) so that a phrase
-   repeated many times does not outweigh the rest. ProbMinHash draws each shingle's
-   arrivals from a Poisson process with its weight as the rate; a signature
+1. Each text becomes its set of five-word shingles, all of the same weight however often they
+   occur. ProbMinHash draws each shingle's arrivals from a Poisson process; a signature
    slot keeps the shingle that arrives there first, and drawing stops when no later arrival
-   can win. Two signatures then agree in a slot with the texts' probability Jaccard similarity.
+   can win. Two signatures then agree in a slot with the Jaccard similarity of the sets, which
+   is also what defines a link.
 2. Texts with the same shingles form a class of copies at once, and only one of them goes on.
 3. Slots are hashed in bands; texts that share a band meet in a bucket.
 4. Shingles that no other candidate has bound a text's similarity to any other. Texts with
@@ -73,8 +73,8 @@ def shingles(text: str) -> np.ndarray:
     return mix(out, n)
 
 
-def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, n_owners: int, slots: int) -> np.ndarray:
-    """ProbMinHash signatures of several weighted sets at once, one row each.
+def prob_min_hash(elements: np.ndarray, owner: np.ndarray, n_owners: int, slots: int) -> np.ndarray:
+    """ProbMinHash signatures of several sets at once, one row each.
 
     ``elements`` are distinct within their owner, and each owner has at least one.
     """
@@ -84,14 +84,14 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray,
     draw = 0
     while len(elements):
         noise = mix(elements, draw)
-        clock = clock - np.log((noise >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54) / weights
+        clock = clock - np.log((noise >> np.uint64(11)).astype(np.float64) * 2.0**-53 + 2.0**-54)
         slot = owner * slots + (mix(noise, 1) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(first, slot, clock)
         won = clock == first[slot]
         winner[slot[won]] = elements[won]
         # An element whose clock has passed the latest winner of its set can win nothing more.
         going = clock < first.reshape(n_owners, slots).max(1)[owner]
-        elements, weights, owner, clock = elements[going], weights[going], owner[going], clock[going]
+        elements, owner, clock = elements[going], owner[going], clock[going]
         draw += 1
     return winner.reshape(n_owners, slots)
 
@@ -113,17 +113,16 @@ def grouped(batches):
 def signatures(batches):
     """(doc, digest of its shingle set, bands); texts without a word give no row."""
     for group in grouped(batches):
-        docs, digests, elements, weights = [], [], [], []
+        docs, digests, elements = [], [], []
         for doc, text in group:
-            own, counts = np.unique(shingles(text), return_counts=True)
+            own = np.unique(shingles(text))
             if len(own):
                 docs.append(doc)
                 digests.append(xxhash.xxh3_128_digest(own.tobytes()))
                 elements.append(own)
-                weights.append(1 + np.log(counts))
         if docs:
             owner = np.repeat(np.arange(len(docs)), [len(e) for e in elements])
-            found = prob_min_hash(np.concatenate(elements), np.concatenate(weights), owner, len(docs), BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            found = prob_min_hash(np.concatenate(elements), owner, len(docs), BANDS * ROWS).reshape(-1, BANDS, ROWS)
             bands = np.zeros((len(docs), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
             for row in range(ROWS):
                 bands = mix(bands ^ found[:, :, row], row)

@@ -172,6 +172,17 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert near_dup.near_duplicates(spark, nothing).count() == 0
 
 
+def test_a_repeated_block_keeps_signatures_alike():
+    pairs = []
+    for seed in range(40):
+        words = prose(100 + seed, 230).split()
+        pairs += [(2 * seed, " ".join(words)), (2 * seed + 1, " ".join(words[:200] + words[200:] * 31))]
+    batch = pa.RecordBatch.from_arrays([pa.array([i for i, _ in pairs]), pa.array([t for _, t in pairs])], ["doc", "text"])
+    bands = np.array([b for out in near_dup.signatures([batch]) for b in out.column(2).to_pylist()])
+    # Each pair has the same shingles but for those across the block's seam.
+    assert ((bands[::2] == bands[1::2]).mean(axis=1) > 0.5).all()
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(5)
     pool = rng.integers(0, 2**32, 5000, np.uint32)
