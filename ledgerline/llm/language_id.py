@@ -2,8 +2,8 @@
 
 Each language has a model of letter sequences. A document gets the language whose model gives
 its letters the lowest cross-entropy, divided by their number so that long and short texts
-compare. It is rejected when even that model finds it much stranger than the labelled
-documents held back for calibration.
+compare. It is rejected when even that model finds it too strange. The limit lies between labelled
+documents held back for calibration and documents of other languages, judged as if their own had no model.
 
 Only letters and the gaps between words are modelled, lower-cased. The tables of all
 languages are merged into arrays sorted by n-gram hash, so one search answers for every
@@ -90,7 +90,7 @@ class Models:
     order: int
     levels: list[Level]
     unseen: np.ndarray  # log probability of a character that no text had, by language
-    normal: dict[str, tuple[float, float, float]] = field(default_factory=dict)  # centre, spread, largest distance
+    normal: dict[str, tuple[float, float, float]] = field(default_factory=dict)  # centre, spread, limit of the distance
 
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character of each text under each language, in nats."""
@@ -225,16 +225,46 @@ def train(spark: SparkSession, labelled: DataFrame, lang_column: str = "lang", t
         codes = np.frombuffer("".join(mine["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, order)
         counts[language] = codes, mine["n"].to_numpy()
     models = build(counts, order)
-    rows = drawn.where(held_back).select("lang", predictor(spark, models)(F.col("text")).alias("p")).where("lang = p.lang").select("lang", "p.cross_entropy", "p.n_letters").collect()
-    for language in models.languages:
-        own = np.array([(r["cross_entropy"], r["n_letters"]) for r in rows if r["lang"] == language])
+    shared = spark.sparkContext.broadcast(models)
+
+    def measure(batches):
+        for batch in batches:
+            rows = [(k, own) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if (own := letters(t))]
+            if rows:
+                found = shared.value.entropies([t for _, t in rows])
+                yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows]), pa.array(found.tolist()), pa.array([len(t) for _, t in rows])], ["lang", "entropies", "n"])
+
+    if models.languages:
+        calibrate(models, [tuple(r) for r in drawn.where(held_back).mapInArrow(measure, "lang string, entropies array<double>, n bigint").collect()])
+    return models
+
+
+def calibrate(models: Models, rows: list[tuple[str, list[float], int]]) -> None:
+    """Set each language's limit from held-back texts: (lang, cross-entropy under each model, length).
+
+    Texts that another language's model fits better than their own are taken for mislabelled and left out.
+    """
+    rows = [(k, np.array(e), n) for k, e, n in rows if models.languages[int(np.argmin(e))] == k]
+    for j, language in enumerate(models.languages):
+        own = np.array([(e[j], n) for k, e, n in rows if k == language])
         if len(own) >= 10:
             centre = float(np.median(own[:, 0]))
             spread = float(np.sqrt(np.mean(((own[:, 0] - centre) / (0.2 + own[:, 1] ** -0.5)) ** 2))) + 1e-3
             models.normal[language] = centre, spread, 0.0
-            largest = max(models.distance(language, h, n) for h, n in own)
-            models.normal[language] = centre, spread, 3 * max(largest, 6.0)  # well beyond what any held-back text needed
-    return models
+    strangers: dict[str, list[float]] = {}
+    for k, e, n in rows:
+        others = np.where(np.array(models.languages) == k, np.inf, e)
+        taken_for = models.languages[int(others.argmin())]
+        if taken_for != k:
+            strangers.setdefault(taken_for, []).append(models.distance(taken_for, float(others.min()), n))
+    for language, (centre, spread, _) in models.normal.items():
+        j = models.languages.index(language)
+        largest = max(models.distance(language, e[j], n) for k, e, n in rows if k == language)
+        limit = 3 * max(largest, 6.0)  # where no other language comes near
+        if language in strangers:
+            nearest = float(np.quantile(strangers[language], 0.02))
+            limit = min(limit, max(largest, largest + 0.6 * (nearest - largest)))  # new texts of the language need the room
+        models.normal[language] = centre, spread, float(limit)
 
 
 def predictor(spark: SparkSession, models: Models):

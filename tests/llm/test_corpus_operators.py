@@ -213,6 +213,17 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language_id.train(spark, nothing.withColumn("lang", F.lit("x"))).predict(["word"])[0]["lang"] == "und"
 
 
+def test_a_language_without_labels_is_no_known_one(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("lang", "text").where("text is not null")
+    english = docs.where("lang = 'en'")
+
+    def share(models, texts):
+        return texts.select(language_id.predictor(spark, models)(F.col("text"))["accepted"].cast("int").alias("a")).agg(F.avg("a")).first()[0]
+
+    assert share(language_id.train(spark, docs.where("lang <> 'en'")), english) < 0.1
+    assert share(language_id.train(spark, docs), docs) > 0.998
+
+
 def test_benchmark_items_are_found(spark, docs, nothing):
     item, other = "Which stone lies by the amber river near harbor seven? The violet quill stone.", prose(77, 150) + ". Meadow nine."
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, "Never seen in any of these documents at all.")], "item_id bigint, text string")
