@@ -15,7 +15,10 @@ from ledgerline.llm.pieces import tokenizer_file
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no language model takes for its own."""
+    """Drop documents without a letter and those that no language model takes for its own.
+
+    If no document has a label, there is no model, and every document with a letter stays.
+    """
     models = language_id.train(spark, docs)
     return docs.where(language_id.predictor(spark, models)(F.col("text"))["accepted"])
 

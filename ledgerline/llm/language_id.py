@@ -121,9 +121,12 @@ class Models:
         return (entropy - centre) / (spread * (0.2 + n**-0.5))
 
     def predict(self, texts: list[str | None]) -> list[dict]:
-        """The language of each text with a score from 0 to 1 and whether it is accepted."""
+        """The language of each text with a score from 0 to 1 and whether it is accepted.
+
+        Without any model, texts with a letter are accepted, since nothing speaks against them.
+        """
         cleaned = [letters(t) for t in texts]
-        out = [{"lang": UNKNOWN, "score": 0.0, "accepted": False, "cross_entropy": None, "n_letters": 0} for _ in texts]
+        out = [{"lang": UNKNOWN, "score": 0.0, "accepted": bool(t) and not self.languages, "cross_entropy": None, "n_letters": len(t) - t.count(" ")} for t in cleaned]
         group, size = [], 0
         for i, text in enumerate(cleaned):
             if text and self.languages:

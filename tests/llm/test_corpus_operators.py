@@ -213,6 +213,10 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language_id.train(spark, nothing.withColumn("lang", F.lit("x"))).predict(["word"])[0]["lang"] == "und"
 
 
+def test_texts_with_letters_stay_without_any_model():
+    assert [p["accepted"] for p in language_id.build({}, 5).predict(["word", "12 !?", None])] == [True, False, False]
+
+
 def test_a_language_without_labels_is_no_known_one(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet")).select("lang", "text").where("text is not null")
     english = docs.where("lang = 'en'")
