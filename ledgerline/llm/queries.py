@@ -5,10 +5,11 @@ Each takes (spark, folder) and returns a DataFrame. Tokenizer files come from TO
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_id, line_dedup, near_dup, packing, token_count, token_files, url_filter
+from ledgerline.llm import decontaminate, language_id, line_dedup, mixing, near_dup, packing, token_count, token_files, url_filter
+from ledgerline.llm.common import stored
 from ledgerline.llm.pieces import tokenizer_file
 from ledgerline.session import fresh_folder
 
@@ -23,6 +24,8 @@ URL_RULES = [
 UNWANTED_SITES = ["ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm"]
 BLOCKED_DOMAINS = [f"{site}.example.{top}" for site in UNWANTED_SITES for top in ("com", "net", "org")]
 CONTEXT_TOKENS = 1024
+SOURCE_WEIGHTS = [5, 2, 1]  # in turn, by source name
+MAX_EPOCHS = 3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +82,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and how much of it they hold."""
     return decontaminate.contaminated(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document a training mix takes, with sources weighted 5, 2, 1 in turn
+    by name and none repeated more than three times."""
+    documents = _table(spark, folder, "documents").select("doc_id", "source", mixing.words(F.col("text")).alias("size"))
+    documents = stored(spark, documents, "document-sizes")
+    by_name = Window.orderBy(F.col("source").asc_nulls_last())  # one row per source
+    turn = (F.row_number().over(by_name) - 1) % len(SOURCE_WEIGHTS)
+    weights = documents.select("source").distinct().withColumn("weight", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), turn + 1))
+    return mixing.mix(spark, documents, weights, MAX_EPOCHS).select("doc_id", "size", "source_size", "target", "taken")
