@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontaminate, language_id, line_dedup, mixing, near_dup, packing, token_count, token_files, url_filter
+from ledgerline.llm import decontaminate, language_id, line_dedup, mixing, near_dup, packing, token_count, token_files, url_filter, whitening
 from ledgerline.llm.common import stored
 from ledgerline.llm.pieces import tokenizer_file
 from ledgerline.session import fresh_folder
@@ -93,3 +93,27 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     turn = (F.row_number().over(by_name) - 1) % len(SOURCE_WEIGHTS)
     weights = documents.select("source").distinct().withColumn("weight", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), turn + 1))
     return mixing.mix(spark, documents, weights, MAX_EPOCHS).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the 16 directions of most variance, scaled to unit variance.
+
+    Entries are counted in steps of 1/64 from -15,625, which makes sums exact. Embeddings that
+    are null or hold a null, infinite or undefined entry are left out.
+    """
+    usable = F.forall("embedding", lambda c: F.coalesce(~F.isnan(c) & (F.abs(c) < float("inf")), F.lit(False)))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("bigint") + 1_000_000)
+    rows = _table(spark, folder, "embeddings").where(usable).select("vec_id", steps.alias("x"))
+    model = whitening.fit(spark, rows)
+    white = whitening.whiten(spark, rows, model)
+    explained = [] if model is None else [float(v / model.trace) for v in model.values]
+    long = white.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened"))
+    return long.select(
+        "vec_id",
+        (F.col("i") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.array(*map(F.lit, explained)).cast("array<double>"), F.col("i") + 1).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
