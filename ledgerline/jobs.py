@@ -17,14 +17,27 @@ from pyspark.sql import functions as F
 from ledgerline.functions.labels import display, fold
 from ledgerline.functions.parsing import pad_postal_code as pad_postal_text
 from ledgerline.operators import cleaning
+from ledgerline.operators.joins import stored
 from ledgerline.operators.keys import surrogate_keys as number_rows
-from ledgerline.plans import analysis, audits, dashboard, incremental, questions, sales_files, stored_views
+from ledgerline.plans import (
+    analysis,
+    audits,
+    behaviour,
+    daily_figures,
+    dashboard,
+    incremental,
+    questions,
+    sales_cube as cube,
+    sales_files,
+    stored_views,
+)
 from ledgerline.sources import staging
-from ledgerline.streaming.increments import run_increment_stream
+from ledgerline.streaming.increments import run_increment_stream, start_sales_file_stream
 from ledgerline.plans import warehouse as wh_plan
 from ledgerline.sources.sinks import export_rejects as write_rejects
 from ledgerline.sources.sinks import export_report as write_report
 from ledgerline.sources.sinks import read_report
+from ledgerline.sources.store import WarehouseStore
 from ledgerline.sources.store import load_warehouse as open_warehouse
 from ledgerline.session import apply_recommended_conf, fresh_folder, run_concurrently
 from ledgerline.sources.tables import LOAD_TABLES, input_state, read_inputs, read_table
@@ -99,8 +112,13 @@ def dim_manager(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_organized_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales territories with their managers."""
-    return base_warehouse(spark, folder).table("dim_organized_region")
+    """Sales territories with their managers, built from the managers file alone. A region with
+    two managers shows here, while a full load refuses it."""
+    managers = wh_plan.conform(read_table(spark, folder, "region_managers"), wh_plan.MANAGER_SCHEMA)
+    store = WarehouseStore(spark, fresh_folder(spark, "territories"))
+    store.write(wh_plan.dim_manager(managers), "dim_manager")
+    store.write(wh_plan.dim_organized_region(managers, store.read("dim_manager")), "dim_organized_region")
+    return store.read("dim_organized_region")
 
 
 def build_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +457,13 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- analysis
 
 
+def _exported(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Save a report as a comma-separated file and return what the file holds, with its types."""
+    path = fresh_folder(spark, f"report-{name}")
+    write_report(report, path)
+    return read_report(spark, path).select(*[F.col(f.name).cast(f.dataType) for f in report.schema])
+
+
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Correlations among the six measures."""
     return analysis.correlation_matrix(base_warehouse(spark, folder))
@@ -446,7 +471,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The three most positive pairs."""
-    return analysis.top_correlations(base_warehouse(spark, folder))
+    return _exported(spark, analysis.top_correlations(base_warehouse(spark, folder)), "top_correlations")
 
 
 def top_correlations_mirrored(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,37 +481,37 @@ def top_correlations_mirrored(spark: SparkSession, folder: str) -> DataFrame:
 
 def bottom_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The three most negative pairs."""
-    return analysis.bottom_correlations(base_warehouse(spark, folder))
+    return _exported(spark, analysis.bottom_correlations(base_warehouse(spark, folder)), "bottom_correlations")
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customer names with the most sales."""
-    return analysis.top_customers(base_warehouse(spark, folder))
+    return _exported(spark, analysis.top_customers(base_warehouse(spark, folder)), "top_customers")
 
 
 def summary_by_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Saved summary per order priority."""
-    return analysis.summarize(base_warehouse(spark, folder), "order_priority")
+    return _exported(spark, analysis.summarize(base_warehouse(spark, folder), "order_priority"), "priority")
 
 
 def summary_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Saved summary per customer segment."""
-    return analysis.summarize(base_warehouse(spark, folder), "customer_segment")
+    return _exported(spark, analysis.summarize(base_warehouse(spark, folder), "customer_segment"), "segment")
 
 
 def summary_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Saved summary per category."""
-    return analysis.summarize(base_warehouse(spark, folder), "product_category")
+    return _exported(spark, analysis.summarize(base_warehouse(spark, folder), "product_category"), "category")
 
 
 def summary_by_subcategory(spark: SparkSession, folder: str) -> DataFrame:
     """Saved summary per subcategory."""
-    return analysis.summarize(base_warehouse(spark, folder), "product_subcategory")
+    return _exported(spark, analysis.summarize(base_warehouse(spark, folder), "product_subcategory"), "subcategory")
 
 
 def summary_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """Saved summary per state."""
-    return analysis.summarize(base_warehouse(spark, folder), "state_or_province")
+    return _exported(spark, analysis.summarize(base_warehouse(spark, folder), "state_or_province"), "state")
 
 
 def sales_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -677,23 +702,35 @@ def batch_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     return customers.unionByName(products)
 
 
+def _own_dimensions(spark: SparkSession, folder: str, names: Sequence[str]) -> wh_plan.Warehouse:
+    """A warehouse of its own with copies of some dimensions of the full load, to add rows to."""
+    base, store = base_warehouse(spark, folder), WarehouseStore(spark, fresh_folder(spark, "warehouse"))
+    for name in names:
+        store.write(base.table(name), name)
+    return wh_plan.Warehouse(store, base.calendar)
+
+
 def new_members(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch customers the full load does not hold, with their first line's name and
-    segment as written."""
-    wh = base_warehouse(spark, folder)
+    """Add the batch customers that the full load does not hold to its customers, and list them with
+    their first line's name and segment as written."""
+    wh = _own_dimensions(spark, folder, ["dim_customer"])
+    held = wh.table("dim_customer").agg(F.max("customer_id")).first()[0] or 0
     lines = incremental.prepare(staging.latest_deliveries(_batch_lines(spark, folder)))
     candidates = incremental._first_line(
         lines.where(F.col("customer_key").isNotNull()),
         ["_k_customer"],
         {"customer_name": F.col("customer_name"), "customer_segment": F.col("customer_segment")},
     )
-    unseen = candidates.join(incremental.existing_keys(wh, "customer").drop("customer_id"), "_k_customer", "left_anti")
-    return unseen.select(F.col("_k_customer").alias("customer_key"), "customer_name", "customer_segment")
+    wh.store.append(incremental.new_members(wh, incremental.member_candidates(lines)["customer"], "customer"), "dim_customer")
+    added = wh.table("dim_customer").filter(F.col("customer_id") > held).select(F.col("customer_key").alias("_k_customer"))
+    return candidates.join(added, "_k_customer", "left_semi").withColumnRenamed("_k_customer", "customer_key")
 
 
 def new_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Batch dates missing from the full load's calendar."""
-    return incremental.new_dates(base_warehouse(spark, folder), _batch_lines(spark, folder))
+    """Add the batch dates that the full load's calendar lacks to it, and list them."""
+    wh = _own_dimensions(spark, folder, ["dim_date"])
+    wh.store.append(incremental.new_dates(wh, _batch_lines(spark, folder)), "dim_date")
+    return wh.table("dim_date").join(base_warehouse(spark, folder).table("dim_date"), "date", "left_anti")
 
 
 def _resolved(spark: SparkSession, folder: str) -> DataFrame:
@@ -740,6 +777,44 @@ def stream_loaded_lines(spark: SparkSession, folder: str, landing: str, files_pe
     return incremental.loaded_lines(wh, _batch_lines(spark, folder))
 
 
+def streamed_daily_sales(spark: SparkSession, folder: str, landing: str, files_per_trigger: int = 1000) -> DataFrame:
+    """Stream the delimited sales files under ``landing`` into a new full load of ``folder`` and
+    return the daily figures that the stream keeps."""
+    wh = _new_base(spark, folder)
+    daily_figures.refresh_daily_figures(wh)
+    returns = read_table(spark, folder, "order_returns")
+    checkpoint = fresh_folder(spark, "stream-checkpoint")
+    query = start_sales_file_stream(spark, wh, landing, returns, checkpoint, files_per_trigger=files_per_trigger)
+    query.awaitTermination()
+    return daily_figures.daily_figures(wh)
+
+
+def load_repaired_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill in missing postal codes of rejected batch lines, load what then has all its keys, and
+    list where each of the lines is now."""
+    wh = _new_base(spark, folder)
+    returns = read_table(spark, folder, "order_returns")
+    incremental.load_increment(wh, _batch_lines(spark, folder), returns)
+    rejects = stored(sales_files.unmapped_lines(wh), "unmapped-lines")
+    incremental.load_repaired_lines(wh, sales_files.repair_postal_codes(wh, rejects), returns)
+    return sales_files.repair_outcome(wh, rejects)
+
+
+def bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, over the full load and all batches."""
+    return behaviour.bought_together(incremented_warehouse(spark, folder))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who return in the months after their first order, over all lines."""
+    return behaviour.customer_cohorts(incremented_warehouse(spark, folder))
+
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard measures for every mix of month, region, category and segment, with subtotals."""
+    return cube.sales_cube(base_warehouse(spark, folder))
+
+
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Write the batch lines that the warehouse could not map, one folder per batch, and
     read them back."""

@@ -1,109 +1,60 @@
-"""Exact quantiles without holding a group in one task.
+"""Exact quantiles of very large groups in two scans.
 
-Spark's ``percentile`` keeps every distinct value of a group in one aggregation buffer,
-which fails when one group holds a large share of a very large table. Here the values
-are first counted per (group, value), which shrinks repeated values at the map side.
-The counts are range-partitioned on (group, value) across all tasks; each row's rank
-range comes from a running count inside its partition plus the counts of the
-partitions before it. The few rows that hold a wanted rank are then picked out.
+A first scan sketches every group's values and brackets each wanted quantile between two of
+them. A second scan counts values inside the brackets one by one, and all others only by the side
+on which they lie. What is ranked is thus a thin slice of the values, with repeats merged, and
+the result is exact: a bracket that missed its quantile is noticed and widened to all values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.operators.joins import stored
-from ledgerline.session import checkpoint_root
-
-
-def value_ranks(df: DataFrame, groups: Sequence[str], value: str, partitions: int | None = None) -> DataFrame:
-    """Distinct (group, value) rows with ``_count`` and their 0-based rank range
-    ``[_lo, _hi)`` among the group's non-NULL values, plus ``_n``, the group's size."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    g = list(groups)
-    counted = df.where(F.col(value).isNotNull()).groupBy(*g, value).agg(F.count(F.lit(1)).alias("_count"))
-    ranged = (
-        counted.repartitionByRange(n_parts, *[F.col(c).asc_nulls_last() for c in g], F.col(value).asc())
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    running = Window.partitionBy("_part", *g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    within = ranged.withColumn("_upto", F.sum("_count").over(running))
-    part_totals = ranged.groupBy("_part", *g).agg(F.sum("_count").alias("_part_n"))
-    before = Window.partitionBy(*g).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = Window.partitionBy(*g)
-    offsets = part_totals.select(
-        "_part",
-        *g,
-        F.coalesce(F.sum("_part_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_n").over(totals).alias("_n"),
-    )
-    keys = ["_part", *g]
-    renamed = offsets.select(*[F.col(k).alias(f"_o{k}") for k in keys], "_offset", "_n")
-    small = stored(renamed, "rank-offsets")
-    joined = within.join(small, [within[k].eqNullSafe(small[f"_o{k}"]) for k in keys])
-    return joined.select(
-        *g,
-        value,
-        "_count",
-        (F.col("_offset") + F.col("_upto") - F.col("_count")).alias("_lo"),
-        (F.col("_offset") + F.col("_upto")).alias("_hi"),
-        "_n",
-    )
 
 
 def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probabilities: Sequence[float],
-    ranks: DataFrame | None = None,
+    df: DataFrame, groups: Sequence[str], value: str, probabilities: Sequence[float], accuracy: int = 10_000
 ) -> DataFrame:
-    """Linearly interpolated quantiles per group (position p*(n-1), 0-based).
+    """Linearly interpolated quantiles per group (position p*(n-1), 0-based) of the non-NULL values.
 
-    Returns one row per group with one double column ``q_<i>`` per probability, and
-    ``_n``. ``ranks`` may pass a precomputed ``value_ranks`` result.
+    Returns one row per group with one double column ``q_<i>`` per probability, and ``_n``.
+    ``accuracy`` sets the width of the brackets, never the result.
     """
-    g = list(groups)
-    r = ranks if ranks is not None else value_ranks(df, g, value)
-    sizes = r.select(*g, "_n").distinct()
-    targets = []
+    found = _bracketed(df, groups, value, probabilities, accuracy, 5 / accuracy)
+    missed = reduce(lambda a, b: a | b, [F.col(f"q_{i}").isNull() for i in range(len(probabilities))])
+    return found if found.filter(missed).isEmpty() else _bracketed(df, groups, value, probabilities, accuracy, 1)
+
+
+def _bracketed(df: DataFrame, groups: Sequence[str], value: str, probabilities: Sequence[float], accuracy: int, margin: float) -> DataFrame:
+    """The quantiles, NULL where one lies outside its bracket of ``margin`` to either side."""
+    g, k = list(groups), len(probabilities)
+    rows = df.where(F.col(value).isNotNull()).select(*g, F.col(value).alias("_v"))
+    edges = [max(0.0, p - margin) for p in probabilities] + [min(1.0, p + margin) for p in probabilities]
+    sketched = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_e"))
+    brackets = stored(sketched.select(*[F.col(c).alias(f"_b{c}") for c in g], "_n", "_e"), "quantile-brackets")
+
+    v, low, high = F.col("_v"), [F.col("_e")[i] for i in range(k)], [F.col("_e")[k + i] for i in range(k)]
+    passed = reduce(lambda a, b: a + b, [(v >= a).cast("int") + (v > b).cast("int") for a, b in zip(low, high)])
+    inside = reduce(lambda a, b: a | b, [v.between(a, b) for a, b in zip(low, high)])
+    counted = rows.join(brackets, [F.col(c).eqNullSafe(F.col(f"_b{c}")) for c in g])
+    counted = counted.groupBy(*g, "_n", passed.alias("_side"), F.when(inside, v).alias("_at")).agg(F.count(F.lit(1)).alias("_count"))
+    upto = F.sum("_count").over(Window.partitionBy(*g).orderBy("_side", "_at").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_upto", upto)
+
+    picks = []
     for i, p in enumerate(probabilities):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        targets.append(
-            sizes.select(
-                *g,
-                "_n",
-                F.lit(i).alias("_i"),
-                F.floor(pos).cast("bigint").alias("_k_lo"),
-                F.ceil(pos).cast("bigint").alias("_k_hi"),
-                (pos - F.floor(pos)).alias("_frac"),
-            )
-        )
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-    picks = wanted.select(*g, "_i", F.col("_k_lo").alias("_k")).unionByName(
-        wanted.select(*g, "_i", F.col("_k_hi").alias("_k"))
-    ).distinct()
-    small = stored(picks.select(*[F.col(c).alias(f"_p{c}") for c in g], "_i", "_k"), "rank-picks")
-    cond = [r[c].eqNullSafe(small[f"_p{c}"]) for c in g] + [r["_lo"] <= small["_k"], small["_k"] < r["_hi"]]
-    found = r.join(small, cond).select(
-        *[small[f"_p{c}"].alias(c) for c in g], small["_i"], small["_k"], r[value].cast("double").alias("_v")
-    )
-    lo = found.withColumnRenamed("_k", "_k_lo").withColumnRenamed("_v", "_v_lo")
-    hi = found.withColumnRenamed("_k", "_k_hi").withColumnRenamed("_v", "_v_hi")
-    merged = (
-        wanted.join(lo, [*g, "_i", "_k_lo"], "left")
-        .join(hi, [*g, "_i", "_k_hi"], "left")
-        .withColumn("_q", F.col("_v_lo") + F.col("_frac") * (F.col("_v_hi") - F.col("_v_lo")))
-    )
-    return merged.groupBy(*g, "_n").pivot("_i", list(range(len(probabilities)))).agg(F.first("_q")).select(
-        *g, "_n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probabilities))]
-    )
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        for name, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            holds = (F.col("_upto") - F.col("_count") <= rank) & (rank < F.col("_upto"))
+            picks.append(F.max(F.when(holds, F.col("_at").cast("double"))).alias(f"_{name}{i}"))
+    between = [
+        (F.col(f"_lo{i}") + (F.lit(float(p)) * (F.col("_n") - 1) - F.floor(F.lit(float(p)) * (F.col("_n") - 1))) * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(f"q_{i}")
+        for i, p in enumerate(probabilities)
+    ]
+    return stored(ranked.groupBy(*g, "_n").agg(*picks).select(*g, "_n", *between), "quantiles")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ledgerline.functions.labels import fold
 from ledgerline.functions.numeric import rounded_mean
 from ledgerline.operators import cleaning, stats
-from ledgerline.operators.joins import stored
-from ledgerline.operators.quantiles import exact_quantiles, value_ranks
+from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.plans.star import lines, member_totals, money_sum, star
 from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_SQL, Warehouse
@@ -82,6 +82,8 @@ def summarize(wh: Warehouse, by: str) -> DataFrame:
             "_ship_n": F.count("ship_cost"),
         },
     )
+    if by == "product_category":
+        per_member = _shown_categories(wh, per_member)
     return (
         per_member.where(F.col(by).isNotNull())
         .groupBy(by)
@@ -100,7 +102,16 @@ def summarize(wh: Warehouse, by: str) -> DataFrame:
 
 
 def _category_sales(wh: Warehouse) -> DataFrame:
-    return star(wh, ["product"]).where(F.col("product_category").isNotNull()).select("product_category", "sales")
+    """Sales per line with the category's display label; lines without a category are left out."""
+    products = _shown_categories(wh, wh.table("dim_product").select("product_id", "product_category"))
+    return wh.fact.join(products, "product_id").select("product_category", "sales")
+
+
+def _shown_categories(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows with a category, under the one spelling that stands for all of its spellings."""
+    labels = wh.store.read("category_labels").where("folded is not null")
+    joined = rows.join(labels, fold("product_category") == F.col("folded"))
+    return joined.withColumn("product_category", F.col("label")).drop("folded", "label")
 
 
 def sales_distribution(wh: Warehouse) -> DataFrame:
@@ -109,43 +120,19 @@ def sales_distribution(wh: Warehouse) -> DataFrame:
     lines only, and a category that has no others keeps its row with NULL figures."""
     g = ["product_category"]
     sales = _category_sales(wh)
-    lines = sales.groupBy(*g).agg(F.count(F.lit(1)).alias("line_count"))
-    ranks = value_ranks(sales, g, "sales")
-    q = exact_quantiles(None, g, "sales", [0.25, 0.5, 0.75], ranks=ranks).select(
-        *g,
-        F.col("q_0").alias("q1"),
-        F.col("q_1").alias("median"),
-        F.col("q_2").alias("q3"),
-    )
-    bounds = q.withColumn("_iqr", F.col("q3") - F.col("q1")).withColumns(
-        {"_lo": F.col("q1") - 1.5 * F.col("_iqr"), "_hi": F.col("q3") + 1.5 * F.col("_iqr")}
-    )
-    b = stored(bounds.select(*[F.col(c).alias(f"_b{c}") for c in g], "_lo", "_hi"), "box-bounds")
-    v = F.col("sales").cast("double")
-    whiskers = (
-        ranks.select(*g, "sales", "_count")
-        .join(b, [F.col(c) == F.col(f"_b{c}") for c in g])
-        .groupBy(*g)
-        .agg(
-            F.min(F.when(v >= F.col("_lo"), v)).alias("lower_whisker"),
-            F.max(F.when(v <= F.col("_hi"), v)).alias("upper_whisker"),
-            F.coalesce(F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col("_count"))), F.lit(0))
-            .cast("bigint")
-            .alias("outlier_count"),
-        )
-    )
+    quartiles = exact_quantiles(sales, g, "sales", [0.25, 0.5, 0.75]).toDF(*g, "_n", "q1", "median", "q3")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v, low, high = F.col("sales").cast("double"), F.col("q1") - reach, F.col("q3") + reach
     return (
-        lines.join(q.join(whiskers, g), g, "left")
-        .select(
-            *g,
-            "line_count",
-            "q1",
-            "median",
-            "q3",
-            "lower_whisker",
-            "upper_whisker",
-            F.coalesce("outlier_count", F.lit(0)).cast("bigint").alias("outlier_count"),
+        sales.join(quartiles, g, "left")
+        .groupBy(*g, "q1", "median", "q3")
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.min(F.when(v >= low, v)).alias("lower_whisker"),
+            F.max(F.when(v <= high, v)).alias("upper_whisker"),
+            F.count_if((v < low) | (v > high)).alias("outlier_count"),
         )
+        .select(*g, "line_count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
         .orderBy(*g)
     )
 
@@ -399,14 +386,25 @@ GROUP BY customer_name ORDER BY total_sales DESC, customer_name LIMIT 10
 """
 
 
+# The star with one spelling per category, the first of all staged lines.
+SHOWN_CATEGORIES_SQL = WAREHOUSE_SQL + """
+, shown AS (
+  SELECT star.* REPLACE (label AS product_category)
+  FROM star LEFT JOIN (
+    SELECT lower(trim(product_category)) AS folded, min(trim(product_category)) AS label FROM order_lines GROUP BY 1
+  ) ON lower(trim(product_category)) = folded
+)
+"""
+
+
 def _summary_sql(by: str) -> str:
-    return WAREHOUSE_SQL + f"""
+    return SHOWN_CATEGORIES_SQL + f"""
 SELECT {by},
        {rounded_mean_sql('(ship_date - order_date)', 0)} AS avg_delivery_days,
        {rounded_mean_sql('discount', 2)} AS avg_discount,
        sum(profit) AS total_profit, sum(sales) AS total_sales,
        {rounded_mean_sql('ship_cost', 2)} AS avg_ship_cost
-FROM star WHERE {by} IS NOT NULL GROUP BY {by} ORDER BY {by}
+FROM shown WHERE {by} IS NOT NULL GROUP BY {by} ORDER BY {by}
 """
 
 
@@ -415,20 +413,20 @@ SUMMARY_BY_SEGMENT_SQL = _summary_sql("customer_segment")
 SUMMARY_BY_CATEGORY_SQL = _summary_sql("product_category")
 SUMMARY_BY_SUBCATEGORY_SQL = _summary_sql("product_subcategory")
 SUMMARY_BY_STATE_SQL = _summary_sql("state_or_province")
-SALES_BOX_PLOT_BY_CATEGORY_SQL = WAREHOUSE_SQL + """
+SALES_BOX_PLOT_BY_CATEGORY_SQL = SHOWN_CATEGORIES_SQL + """
 , q AS (
   SELECT product_category, count(*) AS line_count,
          quantile_cont(CAST(sales AS DOUBLE), 0.25) AS q1,
          quantile_cont(CAST(sales AS DOUBLE), 0.5) AS median,
          quantile_cont(CAST(sales AS DOUBLE), 0.75) AS q3
-  FROM star WHERE product_category IS NOT NULL GROUP BY product_category
+  FROM shown WHERE product_category IS NOT NULL GROUP BY product_category
 )
 SELECT q.product_category, q.line_count, q.q1, q.median, q.q3,
        min(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
        max(CAST(s.sales AS DOUBLE)) FILTER (WHERE CAST(s.sales AS DOUBLE) <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
        count(*) FILTER (WHERE CAST(s.sales AS DOUBLE) < q.q1 - 1.5 * (q.q3 - q.q1)
                           OR CAST(s.sales AS DOUBLE) > q.q3 + 1.5 * (q.q3 - q.q1)) AS outlier_count
-FROM q JOIN star s ON s.product_category = q.product_category
+FROM q JOIN shown s ON s.product_category = q.product_category
 GROUP BY q.product_category, q.line_count, q.q1, q.median, q.q3
 ORDER BY q.product_category
 """

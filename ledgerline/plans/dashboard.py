@@ -69,17 +69,6 @@ def _has(col: str, text: str | None) -> Column | None:
     return None if text is None else contains_ci(col, text)
 
 
-def _dates(start: dt.date | str | None, end: dt.date | str | None) -> Column | None:
-    if start is None and end is None:
-        return None
-    c = F.col("order_date")
-    if start is None:
-        return c <= F.lit(end).cast("date")
-    if end is None:
-        return c >= F.lit(start).cast("date")
-    return c.between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-
-
 # ---------------------------------------------------------------------------- page 1
 
 
@@ -173,8 +162,8 @@ def ship_cost_range(
 ) -> DataFrame:
     """Lowest and highest ship cost per state, order date and priority for lines of a
     manager, a date range and a priority."""
-    df = star(wh, ["place", "sales_region", "priority"])
-    cond = _all(_has("manager_name", manager), _dates(start, end), _has("order_priority", priority))
+    df = star(wh, ["place", "sales_region", "priority"], wh.lines_between(start, end))
+    cond = _all(_has("manager_name", manager), _has("order_priority", priority))
     return (
         _apply(df, cond)
         .groupBy("state_or_province", "order_date", "order_priority")
@@ -198,12 +187,12 @@ def profit_by_subcategory(
     state: str | None = None,
 ) -> DataFrame:
     """Distinct orders and profit per subcategory, most orders first."""
-    fact = lines_of(wh, "place", _has("state_or_province", state), _apply(wh.fact, _dates(start, end)))
+    fact = lines_of(wh, "place", _has("state_or_province", state), wh.lines_between(start, end))
     fact = lines_of(wh, "product", _has("product_category", category), fact)
     return (
-        member_totals(wh, ["product"], {"_p": F.sum("profit")}, fact, extra_keys=["order_id"])
+        star(wh, ["product"], fact)
         .groupBy("product_subcategory")
-        .agg(orders().alias("order_count"), money_sum("_p").alias("total_profit"))
+        .agg(orders().alias("order_count"), money_sum("profit").alias("total_profit"))
         .orderBy(F.col("order_count").desc(), F.col("product_subcategory").asc_nulls_last())
     )
 
@@ -240,7 +229,7 @@ def customer_purchases(wh: Warehouse, name: str | None = None, postal_code: str
 
 def orders_to_date(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Distinct orders with an order date in the range; an order spanning dates counts once."""
-    return wh.fact.filter(_dates(start, end)).agg(orders().alias("order_count"))
+    return wh.lines_between(start, end).agg(orders().alias("order_count"))
 
 
 def fact_listing(wh: Warehouse, cols: Sequence[str] | str | None = None) -> DataFrame:
@@ -259,11 +248,12 @@ def daily_sales(
 ) -> DataFrame:
     """Sales per order day, ascending, for a list of days or a date range."""
     if days is not None:
-        cond = F.col("order_date").isin([F.lit(d).cast("date") for d in days])
+        named = F.col("order_date").isin([F.lit(d).cast("date") for d in days])
+        fact = wh.lines_between(min(map(str, days)), max(map(str, days))).filter(named) if days else wh.fact.limit(0)
     else:
-        cond = _dates(start, end)
+        fact = wh.lines_between(start, end)
     return (
-        _apply(wh.fact, cond)
+        fact
         .groupBy("order_date")
         .agg(money_sum("sales").alias("total_sales"))
         .orderBy("order_date")
@@ -276,7 +266,7 @@ def daily_changes(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> Da
 
     The windows run over one row per day, never over fact lines.
     """
-    fact = wh.fact.filter(_dates(start, end))
+    fact = wh.lines_between(start, end)
     zero = F.lit(0).cast("decimal(20,2)")
     days = fact.groupBy("order_date").agg(
         orders().alias("order_count"),
@@ -308,7 +298,7 @@ def daily_changes(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> Da
 def average_order_value(wh: Warehouse, day: dt.date | str) -> DataFrame:
     """Sales, distinct orders and sales per order on one order day (always one row)."""
     return (
-        wh.fact.filter(F.col("order_date") == F.lit(day).cast("date"))
+        wh.lines_between(day, day)
         .agg(money_sum("sales").alias("total_sales"), orders().alias("order_count"))
         .withColumn("avg_order_value", F.try_divide(F.col("total_sales").cast("double"), F.col("order_count")))
     )
@@ -317,7 +307,7 @@ def average_order_value(wh: Warehouse, day: dt.date | str) -> DataFrame:
 def lines_by_category(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> DataFrame:
     """Lines per category within an order date range."""
     return (
-        member_totals(wh, ["product"], {"_n": lines()}, wh.fact.filter(_dates(start, end)))
+        member_totals(wh, ["product"], {"_n": lines()}, wh.lines_between(start, end))
         .groupBy("product_category")
         .agg(F.sum("_n").cast("bigint").alias("line_count"))
     )
@@ -376,9 +366,9 @@ def dimension_check(wh: Warehouse, by: str) -> DataFrame:
 
 def orders_by_subcategory(wh: Warehouse) -> DataFrame:
     """Distinct orders per subcategory, labels descending."""
-    per_order = member_totals(wh, ["product"], {"_n": F.count(F.lit(1))}, extra_keys=["order_id"])
     return (
-        per_order.groupBy("product_subcategory")
+        star(wh, ["product"])
+        .groupBy("product_subcategory")
         .agg(orders().alias("order_count"))
         .orderBy(F.col("product_subcategory").desc_nulls_last())
     )

@@ -27,10 +27,11 @@ from ledgerline.functions.labels import blank, fold, trimmed
 from ledgerline.functions.parsing import lenient_date, pad_postal_code, strict_integer
 from ledgerline.operators.joins import stored as stored_lookup
 from ledgerline.operators.keys import next_id_start, surrogate_keys
-from ledgerline.plans.warehouse import Warehouse, default_measures, flag_returns
+from ledgerline.plans.warehouse import IntegrityError, Warehouse, default_measures, flag_returns, repeated_ids
 from ledgerline.schemas import FACT_COLUMNS
 from ledgerline.session import run_concurrently
 from ledgerline.sources.staging import latest_deliveries, read_batch
+from ledgerline.sources.store import PARTS
 
 KEY_NAMES = ["customer", "product", "place", "order_priority", "ship_mode", "sales_region"]
 
@@ -251,80 +252,125 @@ def pending_deliveries(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Lines of each batch's latest delivery that the warehouse has not applied.
 
     A delivery newer than the applied one is taken whole. Of the applied delivery itself,
-    which may arrive in several files, only lines that are not stored yet are taken.
+    which may arrive in several files, only lines that are not stored yet are taken. The
+    commits tell which is which; stored lines are read for such continued batches alone.
     """
-    latest = latest_deliveries(lines)
     store = wh.store
-    applied = store.committed_deliveries()
-    done = stored_lookup(applied.groupBy("batch_id").agg(F.max("loaded_at").alias("_applied_at")), "applied")
-    stored = store.visible_parts("fact_sales").select("batch_id", F.col("source_row_id").alias("_row"))
-    if store.exists("batch_rejects"):
-        stored = stored.union(store.visible_parts("batch_rejects").select("batch_id", "row_id"))
-    known = latest.join(done, "batch_id", "left")
-    newer = known.filter(F.col("_applied_at").isNull() | (F.col("loaded_at") > F.col("_applied_at")))
-    more = known.filter(F.col("loaded_at") == F.col("_applied_at")).withColumn("_row", strict_integer("row_id", "bigint"))
-    more = more.join(stored.distinct(), ["batch_id", "_row"], "left_anti")
-    return newer.select(lines.columns).unionByName(more.select(lines.columns))
-
-
-def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataFrame:
-    """Apply the batches of raw ``lines`` to the warehouse and return the applied
-    deliveries (batch_id, loaded_at, delivery)."""
-    spark = wh.spark
+    applied = store.committed_deliveries().groupBy("batch_id").agg(F.max("loaded_at").alias("_applied_at"))
+    due = lines.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at")).join(applied, "batch_id", "left")
+    due = due.filter("_applied_at is null or loaded_at >= _applied_at")
+    begun = F.coalesce(F.col("loaded_at") == F.col("_applied_at"), F.lit(False))
+    due = stored_lookup(due.select("batch_id", "loaded_at", begun.alias("_begun")), "due-deliveries")
+    known = lines.join(due, ["batch_id", "loaded_at"])
+    continued = [r["batch_id"] for r in due.filter("_begun").collect()]  # one row per batch
+    if not continued:
+        return known.select(lines.columns)
+    rows = store.visible_parts("fact_sales", continued).select("batch_id", F.col("source_row_id").alias("_row"))
+    rows = rows.union(store.visible_parts("batch_rejects", continued).select("batch_id", "row_id"))
+    more = known.filter("_begun").withColumn("_row", strict_integer("row_id", "bigint"))
+    more = more.join(rows, ["batch_id", "_row"], "left_anti")
+    return known.filter("not _begun").select(lines.columns).unionByName(more.select(lines.columns))
+
+
+def store_lines(wh: Warehouse, prepared: DataFrame, returns: DataFrame, other_rejects: DataFrame | None = None) -> int:
+    """Store prepared lines under their ``delivery``: new members, missing dates, then fact lines
+    and rejects (with ``other_rejects``). Returns the highest line id; commits nothing."""
     store = wh.store
-    store.open_commits()
-    attempt = uuid.uuid4().hex[:10]
-    pending = pending_deliveries(wh, lines).withColumn("delivery", _delivery(attempt))
-    pending = pending.checkpoint(eager=True)
-    if pending.isEmpty():
-        return spark.createDataFrame([], "batch_id bigint, loaded_at timestamp, delivery string")
-    prepared = prepare(pending)
-
     candidates = member_candidates(prepared)
 
     def add_members(name: str):
         store.append(new_members(wh, candidates[name], name), dimensions()[name][0])
 
     run_concurrently({name: (lambda n=name: add_members(n)) for name in KEY_NAMES})
-    store.append(new_dates(wh, pending), "dim_date")
+    dates = prepared.select(F.explode(F.array("order_date", "ship_date")).alias("date")).where("date is not null")
+    store.append(dates.distinct().join(wh.table("dim_date"), "date", "left_anti"), "dim_date")
 
     # Resolved once and checkpointed: the fact write, the reject check and the reject
     # write all read the same routed lines.
     resolved = routed(resolve(wh, prepared)).checkpoint(eager=True)
     fields = [c for c in prepared.columns if not c.startswith("_k_")]
     rejects = resolved.filter(F.col("route") == "reject").select(*fields, *[f"{n}_found" for n in KEY_NAMES])
-    # Above every id in the store, lines of unfinished loads included.
-    first_id = next_id_start(store.read("fact_sales"), "line_id")
+    rejects = rejects if other_rejects is None else rejects.unionByName(other_rejects.select(rejects.columns))
+    before = store.last_line_id()
 
     def write_rejects():
         if not rejects.isEmpty():
-            store.append(rejects, "batch_rejects", partition_by=["batch_id", "delivery"])
+            store.append(rejects, "batch_rejects", partition_by=PARTS)
 
-    run_concurrently(
-        {
-            "fact_sales": lambda: store.append(
-                fact_rows(resolved, returns, first_id).hint("rebalance", "batch_id", "delivery"),
-                "fact_sales",
-                partition_by=["batch_id", "delivery"],
-            ),
-            "batch_rejects": write_rejects,
-        }
-    )
+    facts = fact_rows(resolved, returns, before + 1)
+    done = run_concurrently({"fact_sales": lambda: store.write_facts(facts), "batch_rejects": write_rejects})
+    return max(before, done["fact_sales"])
 
+
+def check_new_ids(wh: Warehouse, attempt: str, before: int) -> None:
+    """Fail if lines just written share an id among themselves or with any earlier line.
+    Reads the new folders alone; earlier ids end at ``before``."""
+    new = wh.store.read("fact_sales").filter(F.endswith("delivery", F.lit(attempt)))
+    low = new.agg(F.min("line_id")).first()[0]
+    if low is not None and (low <= before or repeated_ids(new, "line_id")):
+        raise IntegrityError("new fact lines repeat a line id")
+
+
+def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """Apply the batches of raw ``lines`` to the warehouse and return the applied
+    deliveries (batch_id, loaded_at, delivery). Costs what the batches cost, however large
+    the warehouse is: no fact line of another batch is read."""
+    store = wh.store
+    store.open_commits()
+    attempt = uuid.uuid4().hex[:10]
+    pending = pending_deliveries(wh, lines).withColumn("delivery", _delivery(attempt))
+    pending = pending.checkpoint(eager=True)
     applied = pending.select("batch_id", "loaded_at", "delivery").distinct()
+    if pending.isEmpty():
+        return applied
+    before = store.last_line_id()
+    last = store_lines(wh, prepare(pending), returns)
+    check_new_ids(wh, attempt, before)
     # A further part of a delivery joins the revision that readers see.
     seen = store.committed_deliveries().select("batch_id", "loaded_at", "revision").distinct()
-    commits = applied.join(seen, ["batch_id", "loaded_at"], "left").select(
-        "batch_id",
-        "loaded_at",
-        "delivery",
-        F.coalesce("revision", F.lit(0)).alias("revision"),
-        F.current_timestamp().alias("committed_at"),
+    commits = applied.join(seen, ["batch_id", "loaded_at"], "left").withColumns(
+        {"revision": F.coalesce("revision", F.lit(0)), "facts": F.lit(True), "rejects": F.lit(True)}
     )
-    store.append(commits, "batch_commits")
+    store.commit(commits, last)
     return applied
 
 
+def load_repaired_lines(wh: Warehouse, repaired: DataFrame, returns: DataFrame) -> DataFrame:
+    """Load rejected lines that were repaired, and list them with their (batch_id, row_id).
+
+    ``repaired`` has the columns of ``sales_files.unmapped_lines``. A line replaces the stored
+    reject with its batch and row number; lines that match no reject, such as ones loaded
+    before, are ignored. What still has no key stays rejected with its new values. Each touched
+    batch gets a new revision, and one commit shows all of them.
+    """
+    store = wh.store
+    store.open_commits()
+    keys = ["batch_id", "row_id"]
+    rejects = store.visible_parts("batch_rejects")
+    if "loaded_at" not in rejects.columns:
+        return repaired.select(*keys).limit(0)
+    rejects = rejects.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    fields = [c for c in repaired.columns if c not in ("batch_id", "missing_keys")]
+    text = repaired.dropDuplicates(keys).select("batch_id", *[F.col(c).cast("string").alias(c) for c in fields])
+    attempt = uuid.uuid4().hex[:10]
+    open_rows = rejects.select("batch_id", F.col("row_id").cast("string").alias("row_id"), "loaded_at")
+    lines = text.join(open_rows, keys).withColumn("delivery", _delivery(attempt)).checkpoint(eager=True)
+    touched = [r["batch_id"] for r in lines.select("batch_id").distinct().collect()]  # one row per batch
+    if not touched:
+        return repaired.select(*keys).limit(0)
+    prepared = prepare(lines)
+    others = rejects.filter(F.col("batch_id").isin(touched)).join(prepared.select(*keys), keys, "left_anti")
+    before = store.last_line_id()
+    last = store_lines(wh, prepared, returns, others.withColumn("delivery", _delivery(attempt)))
+    check_new_ids(wh, attempt, before)
+    now = store.committed_deliveries().filter(F.col("batch_id").isin(touched)).withColumn("revision", F.col("revision") + 1)
+    new = now.select("batch_id", "loaded_at", "revision").distinct().withColumns(
+        {"delivery": _delivery(attempt), "facts": F.lit(True), "rejects": F.lit(True)}
+    )
+    store.commit(now.withColumn("rejects", F.lit(False)).select(*new.columns).unionByName(new), last)
+    return prepared.select(*keys)
+
+
 def loaded_lines(wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Every visible batch fact line with its source line's keys: customer key, trimmed
     product name and padded postal code, plus the stored measures and flags."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,46 +13,17 @@ def apply_returns(wh: Warehouse, returns: DataFrame) -> DataFrame:
     """Flag the stored fact lines of newly returned orders and list those orders with
     their line count and sales.
 
-    Each batch with such lines, the full load included, gets a new revision that holds all
-    its lines, and one commit makes the revisions visible together. A run that stops before
-    the commit changes nothing for readers. The same list again finds no line to change.
+    The orders join the warehouse's list of late returns, which every reader of the fact
+    consults. No stored line is rewritten, and one write makes all of them visible. The same list
+    again finds no line to change.
     """
-    store = wh.store
-    store.open_commits()
-    fact = store.visible_parts("fact_sales")
-    returned = stored(returned_orders(returns), "returned-orders")
-    due = fact.filter(F.col("is_returned") == 0).join(returned, "order_id", "left_semi")
-    per_batch = stored(
-        due.groupBy("order_id", "batch_id").agg(
-            F.count(F.lit(1)).alias("line_count"), F.sum(F.coalesce("sales", F.lit(0))).alias("_sales")
-        ),
-        "newly-returned",
-    )
-    changed = per_batch.groupBy("order_id").agg(
-        F.sum("line_count").alias("line_count"), F.sum("_sales").cast("decimal(20,2)").alias("returned_sales")
-    )
-    if per_batch.isEmpty():
-        return changed
-
-    batches = stored(per_batch.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct(), "touched-batches")
-    flags = stored(changed.select("order_id", F.lit(1).alias("_now")), "return-flags")
-    revision = f"r-{uuid.uuid4().hex[:10]}"
-
-    def revise(table: str, lines: DataFrame) -> None:
-        moved = lines.join(batches, "batch_id", "left_semi").withColumn("delivery", F.lit(revision))
-        store.append(moved.hint("rebalance", "batch_id"), table, partition_by=["batch_id", "delivery"])
-
-    flagged = fact.join(flags, "order_id", "left").withColumn("is_returned", F.coalesce("_now", "is_returned"))
-    revise("fact_sales", flagged.select(*fact.columns))
-    if store.exists("batch_rejects"):
-        revise("batch_rejects", store.visible_parts("batch_rejects"))
-    current = store.committed_deliveries().join(batches, "batch_id", "left_semi")
-    commits = current.select("batch_id", "loaded_at", "revision").distinct().select(
-        "batch_id",
-        "loaded_at",
-        F.lit(revision).alias("delivery"),
-        (F.col("revision") + 1).alias("revision"),
-        F.current_timestamp().alias("committed_at"),
+    due = wh.store.fact().filter(F.col("is_returned") == 0)
+    due = due.join(stored(returned_orders(returns), "returned-orders"), "order_id", "left_semi")
+    totals = due.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum(F.coalesce("sales", F.lit(0))).cast("decimal(20,2)").alias("returned_sales"),
     )
-    store.append(commits.coalesce(1), "batch_commits")
+    changed = stored(totals, "newly-returned")
+    if not changed.isEmpty():
+        wh.store.append(changed.select("order_id"), "late_returns")
     return changed

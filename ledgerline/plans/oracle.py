@@ -5,10 +5,13 @@ batch_lines); each constant lives beside the code of its query.
 """
 
 from ledgerline.operators import cleaning
-from ledgerline.plans import analysis, audits, dashboard, incremental, questions, stored_views, warehouse
+from ledgerline.plans import analysis, audits, behaviour, dashboard, incremental, questions, sales_cube, stored_views, warehouse
 
 ORACLE_SQL: dict[str, str] = {
     "attribute_conflicts": audits.CONFLICTING_ATTRIBUTES_SQL,
+    "bought_together": behaviour.BOUGHT_TOGETHER_SQL,
+    "customer_cohorts": behaviour.CUSTOMER_COHORTS_SQL,
+    "sales_cube": sales_cube.SALES_CUBE_SQL,
     "publish_views": stored_views.CUSTOMER_KEY_TOTALS_SQL,
     "reconcile_load": audits.RECONCILED_LINES_SQL,
     "daily_changes": dashboard.DAILY_CHANGES_SQL,

@@ -16,13 +16,16 @@ from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 VIEWS = ["orders_by_region", "orders_with_managers", "customer_totals"]
 
 _FACT = """
-  SELECT f.* FROM parquet.`{root}/fact_sales` f
+  SELECT f.* EXCEPT (is_returned), CASE WHEN late.order_id IS NULL THEN f.is_returned ELSE 1 END AS is_returned
+  FROM parquet.`{root}/fact_sales` f
+  LEFT JOIN (SELECT DISTINCT order_id FROM parquet.`{root}/late_returns`) late ON f.order_id = late.order_id
   LEFT SEMI JOIN (
     SELECT c.batch_id, c.delivery
     FROM parquet.`{root}/batch_commits` c
     JOIN (
       SELECT batch_id, max(struct(loaded_at, revision)) AS last FROM parquet.`{root}/batch_commits` GROUP BY batch_id
     ) l ON c.batch_id = l.batch_id AND c.loaded_at = l.last.loaded_at AND c.revision = l.last.revision
+    WHERE c.facts
   ) shown ON f.batch_id = shown.batch_id AND f.delivery = shown.delivery
 """
 
@@ -62,6 +65,8 @@ def publish_views(spark: SparkSession, wh: Warehouse, database: str) -> None:
     the catalog (a metastore) and the storage of the warehouse.
     """
     wh.store.open_commits()
+    if not wh.store.exists("late_returns"):
+        wh.store.write(spark.createDataFrame([], "order_id bigint"), "late_returns")
     root = wh.store.location.rstrip("/")
     fact = _FACT.format(root=root)
     orders = _ORDERS.format(root=root, fact=fact, columns=", ".join(ORDERS_BY_REGION_COLUMNS))

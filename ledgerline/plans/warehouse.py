@@ -31,7 +31,7 @@ from ledgerline.schemas import (
     RETURN_SCHEMA,
 )
 from ledgerline.session import run_concurrently
-from ledgerline.sources.store import BASE_BATCH, BASE_DELIVERY, WarehouseStore, register_catalog
+from ledgerline.sources.store import BASE_BATCH, BASE_DELIVERY, WarehouseStore, month_number, register_catalog
 
 DEFAULT_CALENDAR = (dt.date(2015, 1, 1), dt.date(2015, 12, 31))
 
@@ -142,6 +142,12 @@ def dim_organized_region(managers: DataFrame, dim_manager_df: DataFrame) -> Data
     )
 
 
+def category_labels(staged: DataFrame) -> DataFrame:
+    """One row per product category, however it is spelled: its folded label and the trimmed
+    spelling that sorts first among all staged lines."""
+    return staged.groupBy(fold("product_category").alias("folded")).agg(display("product_category").alias("label"))
+
+
 def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     return spark.range(1).select(
@@ -150,10 +156,10 @@ def dim_date(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
 
 
 def managers_in_conflict(managers: DataFrame) -> DataFrame:
-    """Sales regions listed with more than one distinct manager."""
+    """Sales regions listed with more than one distinct manager, a missing one included."""
     return (
         managers.groupBy(fold("region").alias("region"))
-        .agg(F.count_distinct(fold("manager")).alias("managers"))
+        .agg(F.count_distinct(F.struct(fold("manager"))).alias("managers"))
         .filter(F.col("managers") > 1)
     )
 
@@ -340,6 +346,22 @@ def build_fact(
 # ------------------------------------------------------------------------------ checks
 
 
+def repeated_ids(lines: DataFrame, name: str) -> int:
+    """How many ids occur more than once, plus the rows without an id.
+
+    Ids are counted in blocks of 64 neighbours, each with one bit per id. Ids are stored in runs,
+    so a task reduces its lines about 64 times before the shuffle. Only lines in blocks with
+    more rows than bits are counted one by one.
+    """
+    block = F.shiftright(name, 6)
+    bit = F.expr(f"shiftleft(1L, CAST({name} & 63 AS INT))")
+    blocks = lines.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_bits"), F.count(F.lit(1)).alias("_n"))
+    wrong = stored(blocks.filter(F.col("_block").isNull() | (F.bit_count("_bits") < F.col("_n"))), "id-blocks")
+    missing = wrong.filter("_block is null").agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
+    suspects = lines.select(name, block.alias("_block")).join(wrong, "_block", "left_semi")
+    return missing + (0 if wrong.isEmpty() else suspects.groupBy(name).count().filter("count > 1").count())
+
+
 def check_integrity(store: WarehouseStore) -> DataFrame:
     """Primary-key, foreign-key and unique-region violations of a written warehouse.
 
@@ -356,9 +378,9 @@ def check_integrity(store: WarehouseStore) -> DataFrame:
         ("pk_dim_region", t["dim_region"], "region_id"),
         ("pk_dim_manager", t["dim_manager"], "manager_id"),
         ("pk_dim_organized_region", t["dim_organized_region"], "organized_region_id"),
-        ("pk_fact_sales", fact, "line_id"),
     ]
-    parts = []
+    lines = F.lit(repeated_ids(fact, "line_id")).cast("bigint").alias("violations")
+    parts = [fact.sparkSession.range(1).select(F.lit("pk_fact_sales").alias("check"), lines)]
     for name, df, key in pks:
         dup = (
             df.groupBy(key)
@@ -450,6 +472,13 @@ class Warehouse:
     def fact(self) -> DataFrame:
         return self.table("fact_sales")
 
+    def lines_between(self, start: dt.date | str | None, end: dt.date | str | None) -> DataFrame:
+        """Fact lines with an order date in the range, read from the folders of its months alone."""
+        days = [None if d is None else F.lit(d).cast("date") for d in (start, end)]
+        lines = self.store.fact(tuple(None if d is None else month_number(d) for d in days)).select(*FACT_COLUMNS)
+        lines = lines if days[0] is None else lines.filter(F.col("order_date") >= days[0])
+        return lines if days[1] is None else lines.filter(F.col("order_date") <= days[1])
+
     def dims(self) -> dict[str, DataFrame]:
         return {name: self.store.read(name) for name in DIMENSION_TABLES}
 
@@ -515,7 +544,8 @@ def full_warehouse_load(
     )
     run_concurrently(
         {
-            "fact_sales": lambda: store.write(stored_fact, "fact_sales", partition_by=["batch_id", "delivery"]),
+            "fact_sales": lambda: store.commit_base(store.write_facts(stored_fact)),
+            "category_labels": lambda: store.write(category_labels(staged), "category_labels"),
             "rejects": lambda: store.write(reject_lines(staged, staged_managers, calendar), "rejects"),
         }
     )

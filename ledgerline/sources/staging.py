@@ -7,9 +7,11 @@ by position to a fixed schema; a field that does not parse fails the whole read.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import (
@@ -95,21 +97,64 @@ def header_columns(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string")
 
 
-def read_batch_file(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
-    """Read a later sales file by header name, every field as text.
+class SalesFile(NamedTuple):
+    """One arrived file: its batch number, its path and when it was delivered, in microseconds."""
 
-    Quoted fields may hold the separator, doubled quotes and line breaks. ``path`` may also
-    be a folder of files with the same headers in the same order.
+    batch_id: int
+    path: str
+    delivered: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """The data files at a path, or in the folder that it names, with their times in microseconds."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    named = [(f.getPath(), f.getModificationTime() * 1000) for f in found if f.isFile()]
+    return [(p.toUri().toString(), time) for p, time in named if p.getName()[0] not in "._"]
+
+
+def header_line(spark: SparkSession, path: str) -> str:
+    """The first line of a file; no more of it is read."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
+def _same_path(path: Column) -> Column:
+    """A file's address with one slash after the scheme, as its spelling varies."""
+    return F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+
+
+def read_arrived_files(spark: SparkSession, files: Sequence[SalesFile], separator: str = "|") -> DataFrame:
+    """The lines of sales files as text fields, with ``batch_id`` and ``loaded_at``.
+
+    Columns bind by header name, so their order may differ. Files with equal headers are read
+    together. A line with an odd number of quotes starts a field that holds a line break; only files
+    with such a line are read whole by one task, all others are split.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", separator)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(path)
-    )
-    return normalize_columns(raw)
+    lines = spark.read.text([f.path for f in files]).select("value", "_metadata.file_path")
+    odd = F.char_length("value") - F.char_length(F.replace("value", F.lit('"')))
+    broken = {r[0] for r in lines.filter(odd % 2 == 1).select(_same_path(F.col("file_path"))).distinct().collect()}
+    groups: dict[tuple, list[str]] = {}
+    for file in files:
+        whole = re.sub("^([a-z0-9]+):/+", r"\1:/", file.path) in broken
+        groups.setdefault((header_line(spark, file.path), whole), []).append(file.path)
+    known = spark.createDataFrame([(f.path, f.batch_id, f.delivered) for f in files], "_path string, batch_id bigint, _time bigint")
+    known = known.select(_same_path(F.col("_path")).alias("_path"), "batch_id", F.timestamp_micros("_time").alias("loaded_at"))
+    parts = []
+    for (_, whole), paths in groups.items():
+        reader = spark.read.option("header", True).option("sep", separator).option("inferSchema", False)
+        raw = reader.option("escape", '"').option("multiLine", whole).csv(paths)
+        named = raw.select("*", _same_path(F.col("_metadata.file_path")).alias("_path"))
+        parts.append(named.toDF(*normalized_names(raw.columns), "_path"))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part, allowMissingColumns=True)
+    return found.join(F.broadcast(known), "_path").drop("_path")  # one row per file
 
 
 def read_batch(lines: DataFrame) -> DataFrame:

@@ -3,27 +3,38 @@
 Layout of a warehouse folder::
 
     <table>/                           dimensions, calendar and full-load rejects
-    fact_sales/batch_id=<b>/delivery=<d>/   fact lines; the full load is batch 0, 'base'
+    fact_sales/batch_id=<b>/delivery=<d>/order_month=<yyyymm>/   the full load is batch 0, 'base'
     batch_rejects/batch_id=<b>/delivery=<d>/
-    batch_commits/                     one row per delivery that readers may see
+    batch_commits/                     one row per delivery that readers may see, with its last line id
+    late_returns/                      orders returned after their lines were stored
 
 A later batch writes its facts into a new ``delivery`` folder and then appends a commit
 row. Readers see the full load plus, per batch, only the latest committed delivery, so a
 re-delivered or re-applied batch replaces its own lines without deleting files, and a
-load that stops between the two writes leaves nothing visible. A correction of stored
-lines is a new revision of their delivery and is published the same way.
+load that stops between the two writes leaves nothing visible. A change to what a delivery
+shows (repaired rejects) is a new revision, published the same way. Late returns are a list
+that readers join, so no stored line is rewritten for them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import FACT_COLUMNS
 
 BASE_BATCH, BASE_DELIVERY = 0, "base"
+PARTS = ["batch_id", "delivery"]
+# Which column of a commit says that readers take a table's lines from the delivery.
+SHOWN_BY = {"fact_sales": "facts", "batch_rejects": "rejects"}
+
+
+def month_number(day: str | Column) -> Column:
+    """A date's month as a number such as 201506, by which fact lines are stored."""
+    return F.year(day) * 100 + F.month(day)
 
 
 @dataclass
@@ -59,17 +70,44 @@ class WarehouseStore:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(hpath))
 
+    def write_facts(self, lines: DataFrame) -> int:
+        """Add fact lines in folders by batch, delivery and order month, sorted by order date.
+        Returns their highest line id, 0 without lines."""
+        written, layout = Observation(), [*PARTS, "order_month"]
+        laid = lines.withColumn("order_month", month_number("order_date")).hint("rebalance", *layout)
+        laid = laid.sortWithinPartitions(*layout, "order_date").observe(written, F.max("line_id").alias("last"))
+        self.append(laid, "fact_sales", partition_by=layout)
+        return written.get["last"] or 0
+
+    def commit(self, deliveries: DataFrame, last_line_id: int, table: str = "batch_commits") -> None:
+        """Show deliveries (batch_id, loaded_at, delivery, revision, facts, rejects) to readers."""
+        stamped = deliveries.select(
+            "batch_id", "loaded_at", "delivery", "revision", "facts", "rejects",
+            F.lit(last_line_id).cast("bigint").alias("last_line_id"),
+            F.current_timestamp().alias("committed_at"),
+        )
+        self.append(stamped.coalesce(1), table)
+
+    def commit_base(self, last_line_id: int) -> None:
+        """Note the full load's own lines, with which the commit table starts."""
+        base = self.spark.range(1).select(
+            F.lit(BASE_BATCH).cast("bigint").alias("batch_id"),
+            F.timestamp_seconds(F.lit(0)).alias("loaded_at"),
+            F.lit(BASE_DELIVERY).alias("delivery"),
+            F.lit(0).alias("revision"),
+            F.lit(True).alias("facts"),
+            F.lit(False).alias("rejects"),
+        )
+        self.commit(base, last_line_id, "base_commit")
+
     def open_commits(self) -> None:
-        """Start the commit table with the full load's own lines, unless it exists."""
+        """Start the commit table with the full load, unless it exists."""
         if not self.exists("batch_commits"):
-            base = self.spark.range(1).select(
-                F.lit(BASE_BATCH).cast("bigint").alias("batch_id"),
-                F.timestamp_seconds(F.lit(0)).alias("loaded_at"),
-                F.lit(BASE_DELIVERY).alias("delivery"),
-                F.lit(0).alias("revision"),
-                F.current_timestamp().alias("committed_at"),
-            )
-            self.write(base, "batch_commits")
+            self.write(self.read("base_commit"), "batch_commits")
+
+    def last_line_id(self) -> int:
+        """The highest line id that any delivery was given, from the commits alone."""
+        return self.read("batch_commits").agg(F.max("last_line_id")).first()[0]
 
     def committed_deliveries(self) -> DataFrame:
         """The visible deliveries of each batch: the last revision of its latest delivery,
@@ -78,26 +116,38 @@ class WarehouseStore:
         last = commits.groupBy("batch_id").agg(F.max(F.struct("loaded_at", "revision")).alias("_last"))
         return commits.join(last.select("batch_id", "_last.*"), ["batch_id", "loaded_at", "revision"], "left_semi")
 
-    def visible_parts(self, table: str) -> DataFrame:
-        """Rows of a batch-partitioned table that readers may see (none if the table
-        was never written).
+    def visible_parts(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
+        """Rows of a batch-partitioned table that readers may see, of all or of some batches
+        (none if the table was never written).
 
         Committed (batch_id, delivery) pairs are joined to the table on its partition
-        columns, so folders of other deliveries are pruned when the query runs.
+        columns, so folders of other deliveries are pruned when the query runs. Folders of
+        other batches are never listed in the plan.
         """
         if not self.exists(table):
-            return self.spark.createDataFrame([], "batch_id bigint, delivery string")
+            return self.spark.createDataFrame([], "batch_id bigint, row_id bigint, delivery string")
         raw = self.read(table)
+        if batches is not None:
+            raw = raw.filter(F.col("batch_id").isin([int(b) for b in batches]))
         if not self.exists("batch_commits"):
             return raw.filter((F.col("batch_id") == BASE_BATCH) & (F.col("delivery") == BASE_DELIVERY))
-        shown = self.committed_deliveries().select("batch_id", "delivery")
-        return raw.join(shown, ["batch_id", "delivery"], "left_semi")
+        shown = self.committed_deliveries().filter(SHOWN_BY[table]).select(*PARTS)
+        return raw.join(shown, PARTS, "left_semi")
 
-    def fact(self) -> DataFrame:
-        """All visible fact lines, with the fact's columns plus ``batch_id``."""
-        return self.visible_parts("fact_sales").select(
-            *FACT_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"), "source_row_id"
-        )
+    def fact(self, months: tuple[Column | None, Column | None] = (None, None), batches: Sequence[int] | None = None) -> DataFrame:
+        """Visible fact lines, with the fact's columns plus ``batch_id`` and ``source_row_id``.
+
+        ``months`` bounds the order months that are read (see ``month_number``). The list of late
+        returns has one row per order, so the planner drops its join where no flag is read.
+        """
+        lines = self.visible_parts("fact_sales", batches)
+        first, last = months
+        lines = lines if first is None else lines.filter(F.col("order_month") >= first)
+        lines = lines if last is None else lines.filter(F.col("order_month") <= last)
+        if self.exists("late_returns"):
+            late = self.read("late_returns").groupBy("order_id").agg(F.lit(1).alias("_late"))
+            lines = lines.join(late, "order_id", "left").withColumn("is_returned", F.coalesce("_late", "is_returned"))
+        return lines.select(*FACT_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"), "source_row_id")
 
 
 def register_catalog(spark: SparkSession, store: WarehouseStore, database: str, tables: list[str]) -> None:

@@ -4,6 +4,7 @@ single-task window over fact lines."""
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -39,13 +40,22 @@ def test_no_python_in_plans(spark, folder, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_fact_scan_is_pruned_and_filtered(spark, folder):
+@pytest.fixture()
+def whole_text(spark):
+    """Plans that name every filter in full, however long the session's column numbers are."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_fact_scan_is_pruned_and_filtered(spark, folder, whole_text):
     text = plan(jobs.orders_to_date(spark, folder))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert len(scans) == 1, text
     scan = scans[0]
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in scan
     assert "PartitionFilters:" in scan and "= base" in scan
+    assert re.search(r"order_month#\d+ >= 201501\).*order_month#\d+ <= 201503\)", scan), scan
     assert scan.split("ReadSchema: ")[-1] == "struct<order_id:bigint,order_date:date>"
 
 

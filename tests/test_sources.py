@@ -84,14 +84,19 @@ def test_rejects_written_only_when_present(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "some")).count() == 1
 
 
-def test_sales_file_read_by_header_name(spark, scratch):
-    path = os.path.join(scratch, "sales.csv")
+def test_sales_files_read_by_header_name(spark, scratch):
+    path, other = os.path.join(scratch, "sales.csv"), os.path.join(scratch, "other.csv")
     # Made-up sales file with display headers in a shuffled order.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('Order ID,Row Id,Customer Id,Sales,Product Name\n"150,000,069",7, 12 ,19.725,"Chair, ""Ergo"""\n')
-    lines = staging.read_batch_file(spark, path)
-    assert lines.columns == ["order_id", "row_id", "customer_key", "sales", "product_name"]
-    row = lines.select(
+    # Another order of columns, and a line break inside a field.
+    with open(other, "w", encoding="utf-8") as fh:
+        fh.write('Row Id,Product Name,Order ID,Sales,Customer Id\n8,"Lamp,\nlarge",5,1,3\n')
+    arrived = [staging.SalesFile(4, path, 1_000_000), staging.SalesFile(5, f"file://{other}", 2_000_000)]
+    lines = staging.read_arrived_files(spark, arrived, ",")
+    assert set(lines.columns) == {"order_id", "row_id", "customer_key", "sales", "product_name", "batch_id", "loaded_at"}
+    assert [r["product_name"] for r in lines.filter("batch_id = 5 and order_id = '5' and row_id = '8'").collect()] == ["Lamp,\nlarge"]
+    row = lines.filter("batch_id = 4").select(
         staging.clean_order_id("order_id").alias("order_id"),
         staging.strict_integer("customer_key").alias("customer_key"),
         staging.strict_money("sales").alias("sales"),

@@ -86,7 +86,7 @@ def test_reconciled_lines_add_up(spark, scratch):
 
     # A key used twice and a lost member are both reported.
     wh.store.append(wh.table("dim_ship_mode").limit(1), "dim_ship_mode")
-    wh.store.append(wh.store.read("fact_sales").withColumn("customer_id", F.lit(99).cast("bigint")), "fact_sales", ["batch_id", "delivery"])
+    wh.store.append(wh.store.read("fact_sales").withColumn("customer_id", F.lit(99).cast("bigint")), "fact_sales", ["batch_id", "delivery", "order_month"])
     found = {r["check"]: r["violations"] for r in check_integrity(wh.store).collect()}
     assert found["pk_dim_ship_mode"] == 1 and found["pk_fact_sales"] == 1
     assert found["fk_fact_sales_customer_id"] == 1 and found["fk_fact_sales_order_date"] == 0
