@@ -110,13 +110,13 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
     named = [(f.getPath(), f.getModificationTime() * 1000) for f in found if f.isFile()]
-    return [(p.toUri().toString(), time) for p, time in named if p.getName()[0] not in "._"]
+    return [(p.toString(), time) for p, time in named if p.getName()[0] not in "._"]
 
 
 def header_line(spark: SparkSession, path: str) -> str:
     """The first line of a file; no more of it is read."""
     jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    file = jvm.org.apache.hadoop.fs.Path(path)
     stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
     try:
         return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
@@ -124,9 +124,11 @@ def header_line(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _same_path(path: Column) -> Column:
-    """A file's address with one slash after the scheme, as its spelling varies."""
-    return F.regexp_replace(path, "^([a-z0-9]+):/+", "$1:/")
+def _address(spark: SparkSession, path: str) -> str:
+    """A file's full address, as Spark gives it in ``_metadata.file_path`` but for its slashes."""
+    file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^([a-z0-9]+):/+", r"\1:/", system.makeQualified(file).toUri().toString())
 
 
 def read_arrived_files(spark: SparkSession, files: Sequence[SalesFile], separator: str = "|") -> DataFrame:
@@ -136,20 +138,23 @@ def read_arrived_files(spark: SparkSession, files: Sequence[SalesFile], separato
     together. A line with an odd number of quotes starts a field that holds a line break; only files
     with such a line are read whole by one task, all others are split.
     """
-    lines = spark.read.text([f.path for f in files]).select("value", "_metadata.file_path")
+    address = F.regexp_replace("_metadata.file_path", "^([a-z0-9]+):/+", "$1:/")
+    lines = spark.read.text([f.path for f in files]).select("value", address.alias("path"))
     odd = F.char_length("value") - F.char_length(F.replace("value", F.lit('"')))
-    broken = {r[0] for r in lines.filter(odd % 2 == 1).select(_same_path(F.col("file_path"))).distinct().collect()}
+    broken = {r[0] for r in lines.filter(odd % 2 == 1).select("path").distinct().collect()}
     groups: dict[tuple, list[str]] = {}
+    addresses = {f.path: _address(spark, f.path) for f in files}
     for file in files:
-        whole = re.sub("^([a-z0-9]+):/+", r"\1:/", file.path) in broken
+        whole = addresses[file.path] in broken
         groups.setdefault((header_line(spark, file.path), whole), []).append(file.path)
-    known = spark.createDataFrame([(f.path, f.batch_id, f.delivered) for f in files], "_path string, batch_id bigint, _time bigint")
-    known = known.select(_same_path(F.col("_path")).alias("_path"), "batch_id", F.timestamp_micros("_time").alias("loaded_at"))
+    known = [(addresses[f.path], f.batch_id, f.delivered) for f in files]
+    known = spark.createDataFrame(known, "_path string, batch_id bigint, _time bigint")
+    known = known.select("_path", "batch_id", F.timestamp_micros("_time").alias("loaded_at"))
     parts = []
     for (_, whole), paths in groups.items():
         reader = spark.read.option("header", True).option("sep", separator).option("inferSchema", False)
         raw = reader.option("escape", '"').option("multiLine", whole).csv(paths)
-        named = raw.select("*", _same_path(F.col("_metadata.file_path")).alias("_path"))
+        named = raw.select("*", address.alias("_path"))
         parts.append(named.toDF(*normalized_names(raw.columns), "_path"))
     found = parts[0]
     for part in parts[1:]:

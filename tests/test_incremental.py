@@ -12,10 +12,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import incremental
+from ledgerline.plans import daily_figures, incremental, sales_files
 from ledgerline.plans import warehouse as wh_plan
 from ledgerline.schemas import ORDER_LINE_SCHEMA
-from ledgerline.streaming.increments import run_increment_stream
+from ledgerline.sources.store import WarehouseStore
+from ledgerline.streaming import increments
 from rows import BASE, frames, line
 
 TEXT_FIELDS = [f.name for f in ORDER_LINE_SCHEMA.fields]
@@ -112,29 +113,67 @@ def test_reload_changes_nothing(loaded):
     assert snapshot(wh) == before
 
 
-def test_stream_survives_a_restart(spark, loaded):
+def stop_after(monkeypatch, loads: int):
+    """Let the stream's process end right after so many loads, before it notes them as read."""
+    real, done = increments.load_increment, []
+
+    def load(*args):
+        done.append(real(*args))
+        if len(done) == loads:
+            raise RuntimeError("stopped")
+        return done[-1]
+
+    monkeypatch.setattr(increments, "load_increment", load)
+
+
+def test_stream_resumes_on_its_checkpoint(spark, loaded, scratch, monkeypatch):
     _, lines, returns, _ = loaded
-    scratch = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(scratch, "landing")
-    deliveries = [(1, T1), (2, T2), (2, T2B)]
-    for i, (b, t) in enumerate(deliveries):
+    for i, (b, t) in enumerate([(1, T1), (2, T2), (2, T2B)]):
         lines.filter((F.col("batch_id") == b) & (F.col("loaded_at") == t)).coalesce(1).write.parquet(
             os.path.join(landing, f"arrival={i:05d}")
         )
     orders, _, managers = frames(spark, [line(row_id=1), line(row_id=2, customer_id=8)])
-
-    whole = wh_plan.full_warehouse_load(spark, orders, returns, managers, os.path.join(scratch, "a"))
-    run_increment_stream(spark, whole, landing, returns, os.path.join(scratch, "ck-a"))
-
-    stopped = wh_plan.full_warehouse_load(spark, orders, returns, managers, os.path.join(scratch, "b"))
-    ck = os.path.join(scratch, "ck-b")
-    run_increment_stream(spark, stopped, os.path.join(landing, "arrival=00000"), returns, ck + "-first")
-    run_increment_stream(spark, stopped, landing, returns, ck, files_per_trigger=1)
-    run_increment_stream(spark, stopped, landing, returns, ck, files_per_trigger=1)
-
-    a = sorted(map(tuple, incremental.loaded_lines(whole, lines).collect()), key=repr)
-    b = sorted(map(tuple, incremental.loaded_lines(stopped, lines).collect()), key=repr)
-    assert a == b and len(a) == 3
+    wh = wh_plan.full_warehouse_load(spark, orders, returns, managers, os.path.join(scratch, "wh"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    with monkeypatch.context() as patch:
+        stop_after(patch, 2)
+        with pytest.raises(Exception, match="stopped"):
+            increments.run_increment_stream(spark, wh, landing, returns, checkpoint, files_per_trigger=1)
+    assert len(os.listdir(os.path.join(checkpoint, "commits"))) > 0
+    increments.run_increment_stream(spark, wh, landing, returns, checkpoint, files_per_trigger=1)
+    got = sorted(map(tuple, incremental.loaded_lines(wh, lines).collect()), key=repr)
+    assert got == sorted(map(tuple, incremental.loaded_lines(loaded[0], lines).collect()), key=repr) and len(got) == 3
+
+
+def text_delivery(folder, batch_id, delivered, columns, rows):
+    """A made-up pipe-delimited file with display headers in the given order."""
+    path = os.path.join(folder, f"batch_id={batch_id}", f"delivered={delivered}")
+    os.makedirs(path)
+    with open(os.path.join(path, "sales.csv"), "w", encoding="utf-8") as out:
+        out.write("|".join(c.replace("_", " ").title() for c in columns) + "\n")
+        for changes in rows:
+            values = {**BASE, "product_name": "Desk chair", **changes}
+            out.write("|".join("" if values[c] is None else str(values[c]) for c in columns) + "\n")
+
+
+def test_text_files_stream_and_daily_figures_follow(spark, fresh, scratch, monkeypatch):
+    wh, returns = fresh
+    landing, checkpoint = os.path.join(scratch, "files"), os.path.join(scratch, "checkpoint")
+    daily_figures.refresh_daily_figures(wh)
+    text_delivery(landing, 1, 1000, TEXT_FIELDS, [{"row_id": 1, "order_id": 5, "order_date": "2016-01-05"}, {"row_id": 2, "order_date": None}])
+    text_delivery(landing, 2, 1000, TEXT_FIELDS[::-1], [{"row_id": 1, "order_date": "2016-02-01"}, {"row_id": 2, "region": None}])
+    with monkeypatch.context() as patch:
+        stop_after(patch, 1)
+        with pytest.raises(Exception, match="stopped"):
+            increments.start_sales_file_stream(spark, wh, landing, returns, checkpoint, files_per_trigger=1).awaitTermination()
+    # A later delivery of batch 1 moves its lines to another day.
+    text_delivery(landing, 1, 2000, TEXT_FIELDS[5:] + TEXT_FIELDS[:5], [{"row_id": 1, "order_id": 5, "order_date": "2016-01-06"}])
+    increments.start_sales_file_stream(spark, wh, landing, returns, checkpoint, files_per_trigger=1).awaitTermination()
+    stored = sorted(map(tuple, daily_figures.daily_figures(wh).collect()), key=repr)
+    assert stored == sorted(map(tuple, daily_figures.daily_totals(wh.store.fact()).collect()), key=repr)
+    assert [(str(d), n) for d, n, *_ in stored] == [("2015-03-02", 2), ("2016-01-06", 1), ("2016-02-01", 1)]
+    assert wh.store.visible_parts("batch_rejects").select("batch_id", "row_id").collect() == [(2, 2)]
 
 
 @pytest.fixture()
@@ -171,3 +210,48 @@ def test_large_row_and_batch_numbers_load(spark, fresh):
     rows = [batch_line(2**31, T1, row_id=2**40), batch_line(2**31, T1, row_id=2**40 + 1)]
     incremental.load_increment(wh, spark.createDataFrame(rows, BATCH_SCHEMA), returns)
     assert [r[:2] for r in visible(wh)] == [(2**31, 2**40), (2**31, 2**40 + 1)]
+
+
+def test_a_new_batch_reads_no_stored_lines(spark, fresh, monkeypatch):
+    wh, returns = fresh
+    incremental.load_increment(wh, spark.createDataFrame([batch_line(1, T1, row_id=1)], BATCH_SCHEMA), returns)
+
+    def stored_lines(*args, **kwargs):
+        raise AssertionError("lines of other batches were read")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(WarehouseStore, "fact", stored_lines)
+        patch.setattr(WarehouseStore, "visible_parts", stored_lines)
+        incremental.load_increment(wh, spark.createDataFrame([batch_line(2, T1, row_id=1)], BATCH_SCHEMA), returns)
+    assert [r[:2] for r in visible(wh)] == [(1, 1), (2, 1)]
+    ids = [r["line_id"] for r in wh.store.fact().collect()]
+    assert len(set(ids)) == len(ids) == 4 and wh.store.last_line_id() == max(ids)
+
+
+def test_repaired_rejects_are_loaded_once(spark, fresh):
+    wh, returns = fresh
+    rows = [
+        batch_line(1, T1, row_id=1),
+        batch_line(1, T1, row_id=2, postal_code=None, customer_id=70),
+        batch_line(1, T1, row_id=3, postal_code=None, region=None),
+        batch_line(1, T1, row_id=4, product_name=None),
+        batch_line(2, T1, row_id=2, region=None),
+    ]
+    incremental.load_increment(wh, spark.createDataFrame(rows, BATCH_SCHEMA), returns)
+    rejects = spark.createDataFrame(sales_files.unmapped_lines(wh).collect(), sales_files.unmapped_lines(wh).schema)
+    repaired = sales_files.repair_postal_codes(wh, rejects)
+    assert incremental.load_repaired_lines(wh, repaired.filter("row_id <> 4"), returns).count() == 3
+    after = visible(wh)
+    assert [r[:2] for r in after] == [(1, 1), (1, 2)]
+    now = {(r["batch_id"], r["row_id"]): r for r in sales_files.repair_outcome(wh, rejects).collect()}
+    assert {k: (r["route"], r["missing_keys"], r["postal_code"]) for k, r in now.items()} == {
+        (1, 2): ("fact", None, "02102"),
+        (1, 3): ("reject", "sales_region", "02102"),
+        (1, 4): ("reject", "product", "02102"),
+        (2, 2): ("reject", "sales_region", "02102"),
+    }
+    incremental.load_repaired_lines(wh, repaired, returns)
+    assert visible(wh) == after and sales_files.unmapped_lines(wh).count() == 3
+    # The same delivery again brings nothing back.
+    incremental.load_increment(wh, spark.createDataFrame(rows, BATCH_SCHEMA), returns)
+    assert visible(wh) == after and sales_files.unmapped_lines(wh).count() == 3

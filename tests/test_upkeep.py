@@ -60,7 +60,9 @@ def test_files_returns_and_views(spark, scratch):
     assert [(r["batch_id"], r["row_id"], r["missing_keys"], r["discount"]) for r in rejects] == [(4, 3, "sales_region", None)]
 
     returns = spark.createDataFrame([(100, " returned"), (100, "Returned"), (300, "Lost"), (999, "Returned")], RETURN_SCHEMA)
+    files = wh.store.read("fact_sales").inputFiles()
     assert [tuple(r)[:2] for r in apply_returns(wh, returns).collect()] == [(100, 2)]
+    assert wh.store.read("fact_sales").inputFiles() == files and wh.store.read("late_returns").count() == 1
     flagged = wh.store.fact()
     assert {r[0] for r in flagged.filter("is_returned = 1").select("order_id").collect()} == {100}
     unflagged = flagged.withColumn("is_returned", F.lit(0)).drop("line_id")

@@ -99,8 +99,9 @@ def test_postal_code_padded(wh):
     assert {r["postal_code"] for r in wh.table("dim_region").collect()} == {"02102"}
 
 
-def test_two_managers_fail_before_writing(spark, scratch):
-    orders, returns, managers = frames(spark, [line()], managers=(("East", "Mia Hart"), ("east ", "Lou Park")))
+@pytest.mark.parametrize("other", ["Lou Park", None])
+def test_two_managers_fail_before_writing(spark, scratch, other):
+    orders, returns, managers = frames(spark, [line()], managers=(("East", "Mia Hart"), ("east ", other)))
     target = os.path.join(scratch, "wh")
     with pytest.raises(wh_plan.IntegrityError):
         wh_plan.full_warehouse_load(spark, orders, returns, managers, target)
