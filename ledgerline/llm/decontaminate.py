@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import free_name
+from ledgerline.llm.common import free_name, stored
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -78,30 +78,45 @@ class Index:
         return pairs[hit] // len(self.item_of), pairs[hit] % len(self.item_of), scores[hit]
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
-    """The index of (id, text) items; those without a word are left out."""
+def segments_of(words: list[str]) -> list[list[str]]:
+    """An item's words in segments; a short tail adds nothing that its item lacks and is left out."""
+    return [words[low : low + STRIDE] for low in range(0, len(words), STRIDE) if low == 0 or len(words) - low >= 8]
+
+
+@dataclass
+class Statistics:
+    """How common words are among the segments of all items, however many sets these form."""
+
+    segments: int
+    mean: float  # words a segment
+    frequency: dict[str, int]  # segments that hold a word
+
+
+def build_index(items: list[tuple[int, str]], whole: Statistics | None = None) -> Index | None:
+    """The index of (id, text) items; those without a word are left out. ``whole`` has the
+    statistics of all items where these are only some."""
     own, segments, item_of = [], [], []
     for item, text in items:
         if words := words_of(text):
             answer = words_of(SENTENCE_END.split(text.strip())[-1])
             question = len(words) - len(answer) if 0 < len(answer) < len(words) else len(words)
-            for low in range(0, len(words), STRIDE):
-                if low == 0 or len(words) - low >= 8:  # a shorter tail adds nothing that its item lacks
-                    segments.append(words[low : low + STRIDE])
-                    item_of.append(len(own))
+            for segment in segments_of(words):
+                segments.append(segment)
+                item_of.append(len(own))
             own.append((item, words, question))
     if not own:
         return None
     order = sorted(range(len(segments)), key=lambda i: len(segments[i]))  # like impacts share blocks
     segments, item_of = [segments[i] for i in order], np.array(item_of)[order]
-    frequency = Counter(w for s in segments for w in set(s))
-    mean = sum(map(len, segments)) / len(segments)
-    terms = {w: i for i, w in enumerate(sorted(frequency))}
+    if whole is None:
+        whole = Statistics(len(segments), sum(map(len, segments)) / len(segments), Counter(w for s in segments for w in set(s)))
+    frequency, mean, total_segments = whole.frequency, whole.mean, whole.segments
+    terms = {w: i for i, w in enumerate(sorted({w for s in segments for w in s}))}
     rows = []
     for i, segment in enumerate(segments):
         counts = Counter(segment)
         impacts = {
-            w: np.log1p((len(segments) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(segment) / mean))
+            w: np.log1p((total_segments - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(segment) / mean))
             for w, n in counts.items()
         }
         total = sum(impacts.values())
@@ -185,6 +200,19 @@ def find_matches(index: Index, documents: list[tuple[int, list[str]]], threshold
     return rows
 
 
+def count_words(batches):
+    """(item_set, word, n): in how many segments of each batch's items a word stands. The null word
+    counts the segments, and the empty one their words."""
+    for batch in batches:
+        counts: Counter = Counter()
+        for item_set, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for segment in segments_of(words_of(text)) if words_of(text) else []:
+                counts.update({(item_set, w): 1 for w in {*segment, None}})
+                counts[item_set, ""] += len(segment)
+        rows = [(*key, n) for key, n in counts.items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.int64()))], ["item_set", "word", "n"])
+
+
 def contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, least_overlap: float = 0.6, items_per_scan: int = 50_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document and test item it contains: (doc_id, item_id, score, question_overlap, answer_overlap).
 
@@ -220,9 +248,17 @@ def contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame
 
     names, types = [c.split()[0] for c in MATCH.split(", ")], [pa.int64()] * 2 + [pa.float64()] * 3
     found = spark.createDataFrame([], MATCH)
+    items = items.withColumn("item_set", F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)))
+    if sets > 1:
+        words = stored(spark, items.select("item_set", "text").mapInArrow(count_words, "item_set bigint, word string, n bigint"), "item-words")
+        totals = stored(spark, words.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+        segments, length = (totals.where(c).first()["n"] for c in ("word is null", "word = ''"))
     for i in range(sets):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(sets)) == i).collect()
-        if index := build_index([tuple(r) for r in own]):
+        own, whole = items.where(F.col("item_set") == i).select("item_id", "text").collect(), None
+        if sets > 1:
+            known = totals.join(words.where(F.col("item_set") == i).select("word").distinct(), "word", "left_semi")
+            whole = Statistics(segments, length / segments, dict(map(tuple, known.collect())))  # words of this set alone
+        if index := build_index([tuple(r) for r in own], whole):
             one = source.mapInArrow(search(spark.sparkContext.broadcast(index)), MATCH)
             found = one if sets == 1 else found.union(one)
     return found

@@ -12,6 +12,7 @@ language.
 
 from __future__ import annotations
 
+import functools
 import re
 from dataclasses import dataclass, field
 
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-GAPS = re.compile(r"[\W\d_]+")
+FEW_TEXTS = 50  # a language with fewer sampled texts calibrates on the second half of each
+LEAST_TEXTS = 30  # so many texts of a language are sampled, however long they are
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.75
 SLICE = 1 << 19
@@ -28,9 +30,17 @@ UNKNOWN = "und"
 PREDICTION = "struct<lang: string, score: double, accepted: boolean, cross_entropy: double, n_letters: bigint>"
 
 
+@functools.cache
+def gaps() -> re.Pattern:
+    """Everything that is no letter: what Python takes for no word character, and numbers of any
+    kind, such as fractions and circled digits."""
+    numbers = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
+    return re.compile(rf"[\W\d_{numbers}]+")
+
+
 def letters(text: str | None) -> str:
     """The words of a text, lower-cased, with one space between them."""
-    return GAPS.sub(" ", (text or "").lower()).strip()
+    return gaps().sub(" ", (text or "").lower()).strip()
 
 
 def positions(texts: list[str], order: int):
@@ -208,26 +218,39 @@ def train(spark: SparkSession, labelled: DataFrame, lang_column: str = "lang", t
     """Fit the models on labelled documents; rows without a label or text are ignored.
 
     ``sample_chars`` bounds the fit: of each language, whole documents of about that many
-    characters in total are drawn by a hash of their text, and all of them if it has fewer. A fifth of
-    the sample calibrates the rejection. The size of the models follows from the bound, not from the
-    corpus, so they can be broadcast.
+    characters in total are drawn by a hash of their text, but about ``LEAST_TEXTS`` at least, and all of
+    them if it has fewer. The size of the models follows from the bound, not from the corpus, so they
+    can be broadcast. A fifth of the sample calibrates the rejection. A language with few texts
+    spares none: it is first learned from the first half of each and judged on the second, and
+    then learned anew from whole texts.
     """
     source = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["chars"] for r in source.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars")).collect()}
+    sizes = source.groupBy("lang").agg(F.sum(F.char_length("text")).alias("chars"), F.count("*").alias("n")).collect()
     if not sizes:
         return build({}, order)
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_chars / max(1, n)))])
+    shares = {r["lang"]: min(1.0, max(sample_chars / max(1, r["chars"]), LEAST_TEXTS / r["n"])) for r in sizes}
+    few = [r["lang"] for r in sizes if shares[r["lang"]] * r["n"] < FEW_TEXTS]
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     drawn = source.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    scarce, half = F.col("lang").isin(few), F.ceil(F.char_length("text") / 2).cast("int")
     held_back = F.pmod(F.xxhash64("text", F.lit("calibration")), F.lit(5)) == 0
-    grams = drawn.where(~held_back).mapInArrow(count_grams(order), "lang string, gram string, n bigint")
-    table = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    counts = {}
-    names = np.array(table["lang"].to_pylist(), object)
-    for language in sorted(set(names)):
-        mine = table.filter(pa.array(names == language))
-        codes = np.frombuffer("".join(mine["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, order)
-        counts[language] = codes, mine["n"].to_numpy()
+    taught = F.when(scarce, F.substr("text", F.lit(1), half)).when(~held_back, F.col("text"))
+    judged = F.when(scarce, F.substr("text", half + 1)).when(held_back, F.col("text"))
+
+    def counted(texts: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+        grams = texts.mapInArrow(count_grams(order), "lang string, gram string, n bigint")
+        table = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+        counts, names = {}, np.array(table["lang"].to_pylist(), object)
+        for language in sorted(set(names)):
+            mine = table.filter(pa.array(names == language))
+            codes = np.frombuffer("".join(mine["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), "<u4").reshape(-1, order)
+            counts[language] = codes, mine["n"].to_numpy()
+        return counts
+
+    counts = counted(drawn.select("lang", taught.alias("text")).where("text is not null"))
     models = build(counts, order)
+    if not models.languages:
+        return models
     shared = spark.sparkContext.broadcast(models)
 
     def measure(batches):
@@ -237,8 +260,11 @@ def train(spark: SparkSession, labelled: DataFrame, lang_column: str = "lang", t
                 found = shared.value.entropies([t for _, t in rows])
                 yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in rows]), pa.array(found.tolist()), pa.array([len(t) for _, t in rows])], ["lang", "entropies", "n"])
 
-    if models.languages:
-        calibrate(models, [tuple(r) for r in drawn.where(held_back).mapInArrow(measure, "lang string, entropies array<double>, n bigint").collect()])
+    tests = drawn.select("lang", judged.alias("text")).where("text is not null")
+    calibrate(models, [tuple(r) for r in tests.mapInArrow(measure, "lang string, entropies array<double>, n bigint").collect()])
+    if few:
+        limits, models = models.normal, build(counts | counted(drawn.where(scarce)), order)
+        models.normal = limits
     return models
 
 
@@ -247,13 +273,20 @@ def calibrate(models: Models, rows: list[tuple[str, list[float], int]]) -> None:
 
     Texts that another language's model fits better than their own are taken for mislabelled and left out.
     """
-    rows = [(k, np.array(e), n) for k, e, n in rows if models.languages[int(np.argmin(e))] == k]
+    every = [(k, np.array(e), n) for k, e, n in rows if k in models.languages]
+    rows = [r for r in every if models.languages[int(np.argmin(r[1]))] == r[0]]
+    centres, spreads = {}, {}
     for j, language in enumerate(models.languages):
-        own = np.array([(e[j], n) for k, e, n in rows if k == language])
-        if len(own) >= 10:
-            centre = float(np.median(own[:, 0]))
-            spread = float(np.sqrt(np.mean(((own[:, 0] - centre) / (0.2 + own[:, 1] ** -0.5)) ** 2))) + 1e-3
-            models.normal[language] = centre, spread, 0.0
+        own = np.array([(e[j], n) for k, e, n in rows if k == language] or [(e[j], n) for k, e, n in every if k == language])
+        if len(own):
+            centres[language] = float(np.median(own[:, 0]))
+            if len(own) >= 10:
+                spreads[language] = float(np.sqrt(np.mean(((own[:, 0] - centres[language]) / (0.2 + own[:, 1] ** -0.5)) ** 2))) + 1e-3
+    # A language with few texts takes the spread of the others, and the centre if it has none.
+    usual = float(np.median(list(spreads.values()))) if spreads else 0.2
+    for language in models.languages:
+        centre = centres.get(language, max(centres.values(), default=0.0))
+        models.normal[language] = centre, spreads.get(language, usual), 0.0
     strangers: dict[str, list[float]] = {}
     for k, e, n in rows:
         others = np.where(np.array(models.languages) == k, np.inf, e)
@@ -262,7 +295,8 @@ def calibrate(models: Models, rows: list[tuple[str, list[float], int]]) -> None:
             strangers.setdefault(taken_for, []).append(models.distance(taken_for, float(others.min()), n))
     for language, (centre, spread, _) in models.normal.items():
         j = models.languages.index(language)
-        largest = max(models.distance(language, e[j], n) for k, e, n in rows if k == language)
+        own = [models.distance(language, e[j], n) for k, e, n in rows if k == language]
+        largest = max(own) if len(own) >= 10 else max([*own, 3.0])  # few texts may lie too close by chance
         limit = 3 * max(largest, 6.0)  # where no other language comes near
         if language in strangers:
             nearest = float(np.quantile(strangers[language], 0.02))

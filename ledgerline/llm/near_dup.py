@@ -22,6 +22,9 @@
 
 from __future__ import annotations
 
+import functools
+import unicodedata
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -37,7 +40,9 @@ BANDS, ROWS = 32, 6  # a pair of similarity 0.8 misses all bands six times in 10
 GROUP_BYTES = 1 << 21
 STEP = 0x9E3779B97F4A7C15
 BACK = pow(STEP, -1, 2**64)
-IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+LONG = 1 << 22  # characters of one text that are hashed at a time
+# Scripts written without spaces: Thai to Lao, Myanmar, Khmer, kana, Han with its extensions.
+SPACELESS = [(0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)]
 FILTER_BYTES = 16 << 20
 PARITY_WORDS = 16
 
@@ -54,18 +59,49 @@ def powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
+@functools.cache
+def character_kinds() -> np.ndarray:
+    """For each code point: 0 outside words, 1 inside them, 2 a word of its own."""
+    kinds = np.array([c.isalnum() or unicodedata.category(c)[0] == "M" for c in map(chr, range(0x110000))], np.uint8)
+    for low, high in SPACELESS:
+        kinds[low : high + 1] *= 2
+    return kinds
+
+
+def spans(text: str):
+    """The text in pieces of at most ``LONG`` characters, cut between words where it can be."""
+    low = 0
+    while len(text) - low > LONG:
+        codes = np.frombuffer(text[low : low + LONG].encode("utf-32-le", "surrogatepass"), "<u4")
+        gaps = np.flatnonzero(character_kinds()[codes] != 1)
+        high = low + (int(gaps[-1]) + 1 if len(gaps) else LONG)
+        yield text[low:high]
+        low = high
+    yield text[low:]
+
+
+def word_hashes(text: str) -> np.ndarray:
+    """A hash of each word, lower-cased. Punctuation of any script parts words; in scripts without
+    spaces each character counts as a word. Long texts are hashed piece by piece."""
+    found = []
+    for piece in spans(text):
+        codes = np.frombuffer(piece.lower().encode("utf-32-le", "surrogatepass"), "<u4")
+        kinds = np.zeros(len(codes) + 2, np.uint8)
+        kinds[1:-1] = character_kinds()[codes]
+        own = kinds[1:-1]
+        begins = np.flatnonzero((own == 2) | ((own == 1) & (kinds[:-2] != 1)))
+        ends = np.flatnonzero((own == 2) | ((own == 1) & (kinds[2:] != 1))) + 1
+        total = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(STEP, len(codes)), out=total[1:])
+        found.append(mix((total[ends] - total[begins]) * powers(BACK, len(codes))[begins]))  # as if each word began at 0
+    return np.concatenate(found)
+
+
 def shingles(text: str) -> np.ndarray:
-    """Hashes of the text's five-word sequences, lower-cased and without punctuation; of all its words if fewer."""
-    raw = np.frombuffer(text.lower().encode("utf-8", "surrogatepass"), np.uint8)
-    inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = IN_WORD[raw]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    low, high = edges[::2], edges[1::2]
-    if not len(low):
-        return np.zeros(0, np.uint64)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers(STEP, len(raw)), out=total[1:])
-    words = mix((total[high] - total[low]) * powers(BACK, len(raw))[low])  # as if each word began at 0
+    """Hashes of the text's five-word sequences (see ``word_hashes``); of all its words if fewer."""
+    words = word_hashes(text)
+    if not len(words):
+        return words
     n = min(WORDS, len(words))
     out = np.zeros(len(words) - n + 1, np.uint64)
     for k in range(n):

@@ -172,6 +172,25 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert near_dup.near_duplicates(spark, nothing).count() == 0
 
 
+def test_near_duplicates_in_any_script(spark):
+    rng = random.Random(4)
+    han = "".join(chr(0x4E00 + rng.randrange(900)) + ("，" if i % 17 == 16 else "") for i in range(400))
+    quoted = prose(21, 90)
+    rows = [
+        (1, han), (2, han.replace("，", "。")), (3, han[:200] + "山水" + han[202:]), (4, han[::-1]),
+        (5, f"“{quoted}” – it’s said"), (6, f'"{quoted}" - it\'s said'),
+    ]
+    got = {r["doc_id"]: r["class_id"] for r in near_dup.near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 5}
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    text = prose(31, 700) + " 日本語の文 " + "x" * 90 + " end"
+    whole = near_dup.shingles(text)
+    monkeypatch.setattr(near_dup, "LONG", 100)
+    assert (near_dup.shingles(text) == whole).all() and len(whole) > 700
+
+
 def test_a_repeated_block_keeps_signatures_alike():
     pairs = []
     for seed in range(40):
@@ -208,11 +227,24 @@ def test_languages_of_held_out_texts(spark, nothing):
     new = [(lang, text(lang)) for lang in syllables for _ in range(10)]
     found = models.predict([t for _, t in new])
     assert [p["lang"] for p in found] == [lang for lang, _ in new] and all(p["accepted"] for p in found)
+    assert models.predict(["½ ² ① 7"])[0]["lang"] == "und"
     odd = models.predict([None, "", "12 !?", "жзий клмн опрс туфх " * 20])
     assert [p["lang"] for p in odd[:3]] == ["und"] * 3 and not any(p["accepted"] for p in odd)
     assert language_id.train(spark, nothing.withColumn("lang", F.lit("x"))).predict(["word"])[0]["lang"] == "und"
 
 
+def test_a_language_with_three_labelled_texts_is_learned(spark):
+    rng = random.Random(9)
+    syllables = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ung", "er", "ein"], "cc": ["eau", "oi", "tre", "que"]}
+    text = lambda own: " ".join("".join(rng.choices(own, k=3)) for _ in range(150))
+    rows = [(lang, text(syllables[lang])) for lang, n in (("aa", 90), ("bb", 90), ("cc", 3)) for _ in range(n)]
+    models = language_id.train(spark, spark.createDataFrame(rows, "lang string, text string"))
+    own = models.predict([text(syllables["cc"]) for _ in range(20)])
+    assert [p["lang"] for p in own] == ["cc"] * 20 and sum(p["accepted"] for p in own) >= 19
+    # Made-up text in a language without labels, closest to any of the three by chance.
+    assert not any(p["accepted"] for p in models.predict([text(["zw", "pf", "xy", "gh"]) for _ in range(20)]))
+
+
 def test_texts_with_letters_stay_without_any_model():
     assert [p["accepted"] for p in language_id.build({}, 5).predict(["word", "12 !?", None])] == [True, False, False]
 
@@ -235,7 +267,8 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     all_docs = docs.union(leaks)
     got = {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(spark, all_docs, benchmark).collect()}
     assert got == {(20, 1), (21, 2)}  # the question alone is no leak
-    assert got == {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(spark, all_docs, benchmark, items_per_scan=2).collect()}
+    scores = lambda **options: [x for r in sorted(decontaminate.contaminated(spark, all_docs, benchmark, threshold=0.1, **options).collect()) for x in r]
+    assert scores(items_per_scan=2) == pytest.approx(scores())  # whatever the number of sets
     assert decontaminate.remove_contaminated(spark, all_docs, benchmark).count() == all_docs.count() - 2
     assert decontaminate.contaminated(spark, nothing, benchmark).count() == 0
 
