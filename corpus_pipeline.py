@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontaminate, language_id, line_dedup, near_dup, packing
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import free_name, stored
 from ledgerline.llm.pieces import tokenizer_file
 
 
@@ -24,8 +24,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has; ``n_chars`` follows the new text."""
-    left = line_dedup.drop_repeated_lines(spark, docs).select(*docs.columns)
+    """Drop lines that an earlier document has; ``n_chars`` follows the new text.
+
+    A document that keeps less than a fifth of its characters is a copy of earlier ones by the same
+    measure as near-duplicates (four fifths alike). It goes as a whole, as its remains say nothing. Texts
+    that lose no line stay as they are, null and empty ones included.
+    """
+    before = free_name(docs, "chars_before")
+    left = line_dedup.drop_repeated_lines(spark, docs.withColumn(before, F.char_length("text")))
+    left = left.where((F.col("n_dropped") == 0) | (F.char_length("text") * 5 >= F.col(before))).select(*docs.columns)
     return left.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else left
 
 
