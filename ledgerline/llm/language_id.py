@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+GAPS = re.compile(r"[\W\d_]+")
 FEW_TEXTS = 50  # a language with fewer sampled texts calibrates on the second half of each
 LEAST_TEXTS = 30  # so many texts of a language are sampled, however long they are
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -31,16 +32,20 @@ PREDICTION = "struct<lang: string, score: double, accepted: boolean, cross_entro
 
 
 @functools.cache
-def gaps() -> re.Pattern:
-    """Everything that is no letter: what Python takes for no word character, and numbers of any
-    kind, such as fractions and circled digits."""
-    numbers = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha())
-    return re.compile(rf"[\W\d_{numbers}]+")
+def other_numbers() -> re.Pattern:
+    """Numbers that Python takes for word characters but that are no letters, such as fractions and
+    circled digits."""
+    found = [c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal()]
+    basic, rest = "".join(c for c in found if c < "\U00010000"), "".join(c for c in found if c >= "\U00010000")
+    return re.compile(f"[{basic}]+|(?=[\U00010000-\U0010ffff])[{rest}]+")  # the first set is looked up in one step
 
 
 def letters(text: str | None) -> str:
     """The words of a text, lower-cased, with one space between them."""
-    return gaps().sub(" ", (text or "").lower()).strip()
+    words = GAPS.sub(" ", (text or "").lower())
+    if not words.isascii() and other_numbers().search(words):
+        words = GAPS.sub(" ", other_numbers().sub(" ", words))
+    return words.strip()
 
 
 def positions(texts: list[str], order: int):
