@@ -17,7 +17,6 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
 from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star
-from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # Filter values of the dashboard pages. Text filters match a substring ignoring case;
