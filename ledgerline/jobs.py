@@ -26,6 +26,7 @@ from ledgerline.plans import (
     daily_figures,
     dashboard,
     incremental,
+    page_refresh,
     questions,
     sales_cube as cube,
     sales_files,
@@ -257,22 +258,22 @@ def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_totals_state(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales and profit of one state filter."""
-    return dashboard.sales_totals(base_warehouse(spark, folder), "state_or_province", DASHBOARD["state"])
+    return dashboard.sales_totals(base_warehouse(spark, folder), {"state_or_province": DASHBOARD["state"]})
 
 
 def sales_totals_other_state(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales and profit of a second state filter."""
-    return dashboard.sales_totals(base_warehouse(spark, folder), "state_or_province", DASHBOARD["other_state"])
+    return dashboard.sales_totals(base_warehouse(spark, folder), {"state_or_province": DASHBOARD["other_state"]})
 
 
 def sales_totals_category(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales and profit of Furniture."""
-    return dashboard.sales_totals(base_warehouse(spark, folder), "product_category", DASHBOARD["category"])
+    return dashboard.sales_totals(base_warehouse(spark, folder), {"product_category": DASHBOARD["category"]})
 
 
 def sales_totals_priority(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales and profit of Critical orders."""
-    return dashboard.sales_totals(base_warehouse(spark, folder), "order_priority", DASHBOARD["priority"])
+    return dashboard.sales_totals(base_warehouse(spark, folder), {"order_priority": DASHBOARD["priority"]})
 
 
 def lines_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -434,24 +435,10 @@ def order_counts_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Recompute every dashboard figure, write each to a new folder, and list them with
-    their row counts."""
-    wh = base_warehouse(spark, folder)
-    out = fresh_folder(spark, "dashboard")
-    pages = dashboard.refresh_pages(wh, DASHBOARD)
-    run_concurrently(
-        {name: (lambda df=df, name=name: df.write.mode("errorifexists").parquet(f"{out}/{name}")) for name, df in pages.items()}
-    )
-    counts = [
-        spark.read.parquet(f"{out}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("figure"), "row_count")
-        for name in pages
-    ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    """Recompute every figure that the table ``page_figures`` lists, with its saved filters, and
+    list the figures with where they are stored and their row counts."""
+    figures = read_table(spark, folder, "page_figures")
+    return page_refresh.refresh(base_warehouse(spark, folder), figures, fresh_folder(spark, "dashboard"))
 
 
 # --------------------------------------------------------------------------- analysis

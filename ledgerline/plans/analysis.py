@@ -15,7 +15,7 @@ from ledgerline.functions.labels import fold
 from ledgerline.functions.numeric import rounded_mean
 from ledgerline.operators import cleaning, stats
 from ledgerline.operators.quantiles import exact_quantiles
-from ledgerline.plans.star import lines, member_totals, money_sum, star
+from ledgerline.plans.star import money_sum, star, stored_totals
 from ledgerline.plans.questions import rounded_mean_sql
 from ledgerline.plans.warehouse import DIMENSION_TABLES, WAREHOUSE_SQL, Warehouse
 from ledgerline.schemas import MEASURES
@@ -46,10 +46,10 @@ def bottom_correlations(wh: Warehouse, n: int = 3, mirrored: bool = False) -> Da
 def top_customers(wh: Warehouse, n: int = 10) -> DataFrame:
     """The n customer names with the most sales; namesakes with different keys merge."""
     return (
-        member_totals(wh, ["customer"], {"_s": F.sum("sales")})
+        stored_totals(wh, "customer")
         .where(F.col("customer_name").isNotNull())
         .groupBy("customer_name")
-        .agg(money_sum("_s").alias("total_sales"))
+        .agg(money_sum("sales").alias("total_sales"))
         .orderBy(F.col("total_sales").desc(), F.col("customer_name").asc())
         .limit(n)
     )
@@ -67,32 +67,18 @@ _SUMMARY_GROUPS = {
 def summarize(wh: Warehouse, by: str) -> DataFrame:
     """Per non-NULL label of ``by``: mean delivery days, discount and ship cost, total
     profit and sales; each figure exactly rounded half away from zero to cents."""
-    days = F.datediff("ship_date", "order_date")
-    per_member = member_totals(
-        wh,
-        [_SUMMARY_GROUPS[by]],
-        {
-            "_days": F.sum(days),
-            "_days_n": F.count(days),
-            "_disc": F.sum("discount"),
-            "_disc_n": F.count("discount"),
-            "_profit": F.sum("profit"),
-            "_sales": F.sum("sales"),
-            "_ship": F.sum("ship_cost"),
-            "_ship_n": F.count("ship_cost"),
-        },
-    )
+    per_member = stored_totals(wh, _SUMMARY_GROUPS[by])
     if by == "product_category":
         per_member = _shown_categories(wh, per_member)
     return (
         per_member.where(F.col(by).isNotNull())
         .groupBy(by)
         .agg(
-            rounded_mean(F.sum("_days"), F.sum("_days_n"), 0).alias("avg_delivery_days"),
-            rounded_mean(F.sum("_disc"), F.sum("_disc_n"), 2).alias("avg_discount"),
-            money_sum("_profit").alias("total_profit"),
-            money_sum("_sales").alias("total_sales"),
-            rounded_mean(F.sum("_ship"), F.sum("_ship_n"), 2).alias("avg_ship_cost"),
+            rounded_mean(F.sum("delivery_days"), F.sum("delivery_days_n"), 0).alias("avg_delivery_days"),
+            rounded_mean(F.sum("discount"), F.sum("discount_n"), 2).alias("avg_discount"),
+            money_sum("profit").alias("total_profit"),
+            money_sum("sales").alias("total_sales"),
+            rounded_mean(F.sum("ship_cost"), F.sum("ship_cost_n"), 2).alias("avg_ship_cost"),
         )
         .orderBy(by)
     )
@@ -165,10 +151,10 @@ def sales_distribution_approx(wh: Warehouse, accuracy: int = 10_000) -> DataFram
 def lines_by_subcategory(wh: Warehouse) -> DataFrame:
     """Lines per subcategory (the offered-products chart)."""
     return (
-        member_totals(wh, ["product"], {"_n": lines()})
+        stored_totals(wh, "product")
         .where(F.col("product_subcategory").isNotNull())
         .groupBy("product_subcategory")
-        .agg(F.sum("_n").cast("bigint").alias("line_count"))
+        .agg(F.sum("order_lines").cast("bigint").alias("line_count"))
         .orderBy("product_subcategory")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import contains_ci, equals_ci, starts_with_ci
-from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star
+from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star, stored_totals
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # Filter values of the dashboard pages. Text filters match a substring ignoring case;
@@ -100,9 +100,8 @@ def overview_by_subcategory(wh: Warehouse, category: str = "Technology") -> Data
 
 def sales_by_region(wh: Warehouse, state: str) -> DataFrame:
     """Sales and profit per place region for lines in states containing ``state``."""
-    per_member = member_totals(wh, ["place"], {"_s": F.sum("sales"), "_p": F.sum("profit")})
-    df = _apply(per_member, _has("state_or_province", state))
-    return df.groupBy("region").agg(money_sum("_s").alias("total_sales"), money_sum("_p").alias("total_profit"))
+    df = _apply(stored_totals(wh, "place"), _has("state_or_province", state))
+    return df.groupBy("region").agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
 
 
 _TOTAL_FIELDS = {
@@ -112,14 +111,18 @@ _TOTAL_FIELDS = {
 }
 
 
-def sales_totals(wh: Warehouse, field: str | None = None, text: str | None = None) -> DataFrame:
-    """Total sales and profit, overall or for lines whose ``field`` label contains
-    ``text``. One row; NULL sums when nothing matches."""
-    if field is None:
-        return wh.fact.agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
-    per_member = member_totals(wh, [_TOTAL_FIELDS[field]], {"_s": F.sum("sales"), "_p": F.sum("profit")})
-    df = _apply(per_member, _has(field, text))
-    return df.agg(money_sum("_s").alias("total_sales"), money_sum("_p").alias("total_profit"))
+def sales_totals(wh: Warehouse, texts: dict[str, str] | None = None) -> DataFrame:
+    """Total sales and profit, overall or for lines whose labels contain the ``texts`` (by label
+    column: state, category or priority). One row; NULL sums when nothing matches."""
+    texts = texts or {}
+    if len(texts) < 2:
+        field = next(iter(texts), "order_priority")
+        df = _apply(stored_totals(wh, _TOTAL_FIELDS[field]), _has(field, texts.get(field)))
+    else:
+        df = wh.fact
+        for field, text in texts.items():
+            df = lines_of(wh, _TOTAL_FIELDS[field], _has(field, text), df)
+    return df.agg(money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit"))
 
 
 # ---------------------------------------------------------------------------- page 4-5
@@ -339,25 +342,14 @@ _DIMENSION_FIELDS = {
 def dimension_check(wh: Warehouse, by: str) -> DataFrame:
     """Unrounded mean discount and ship cost, summed profit and sales per label of one
     field, NULL kept as a group, sorted by the label."""
-    per_member = member_totals(
-        wh,
-        [_DIMENSION_FIELDS[by]],
-        {
-            "_disc": F.sum("discount"),
-            "_disc_n": F.count("discount"),
-            "_ship": F.sum("ship_cost"),
-            "_ship_n": F.count("ship_cost"),
-            "_p": F.sum("profit"),
-            "_s": F.sum("sales"),
-        },
-    )
     return (
-        per_member.groupBy(F.col(by).alias("key"))
+        stored_totals(wh, _DIMENSION_FIELDS[by])
+        .groupBy(F.col(by).alias("key"))
         .agg(
-            F.try_divide(F.sum("_disc").cast("double"), F.sum("_disc_n")).alias("avg_discount"),
-            F.try_divide(F.sum("_ship").cast("double"), F.sum("_ship_n")).alias("avg_ship_cost"),
-            money_sum("_p").alias("total_profit"),
-            money_sum("_s").alias("total_sales"),
+            F.try_divide(F.sum("discount").cast("double"), F.sum("discount_n")).alias("avg_discount"),
+            F.try_divide(F.sum("ship_cost").cast("double"), F.sum("ship_cost_n")).alias("avg_ship_cost"),
+            money_sum("profit").alias("total_profit"),
+            money_sum("sales").alias("total_sales"),
         )
         .orderBy(F.col("key").asc_nulls_last())
     )
@@ -394,33 +386,6 @@ def order_counts_approx(wh: Warehouse, sketch_bits: int = 14) -> DataFrame:
     return sketches.select("product_subcategory", F.theta_sketch_estimate("_orders").cast("bigint").alias("approx_order_count"))
 
 
-def refresh_pages(wh: Warehouse, params: dict) -> dict[str, DataFrame]:
-    """Every dashboard page's figures, from headline to daily sales, as named frames."""
-    p = params
-    return {
-        "overview": overview(wh),
-        "overview_category": overview(wh, p["category"]),
-        "overview_by_subcategory": overview_by_subcategory(wh, p["subcategory_category"]),
-        "sales_by_region": sales_by_region(wh, p["state"]),
-        "sales_totals": sales_totals(wh),
-        "sales_totals_state": sales_totals(wh, "state_or_province", p["state"]),
-        "sales_totals_category": sales_totals(wh, "product_category", p["category"]),
-        "sales_totals_priority": sales_totals(wh, "order_priority", p["priority"]),
-        "lines_by_city": lines_by_city(wh, p["category"], p["city_prefix"]),
-        "delivery_listing": delivery_listing(wh, p["state"]),
-        "ship_cost_range": ship_cost_range(wh, p["manager"], p["month_start"], p["month_end"], p["low_priority"]),
-        "profit_totals": profit_totals(wh),
-        "profit_by_subcategory": profit_by_subcategory(wh),
-        "profit_subtotal_sum": profit_subtotal_sum(wh, p["month_start"], p["month_end"], p["category"]),
-        "customer_purchases": customer_purchases(wh, name=p["customer_text"]),
-        "orders_to_date": orders_to_date(wh, p["year_start"], p["cutoff"]),
-        "order_dates": fact_listing(wh, "order_date"),
-        "daily_sales": daily_sales(wh, start=p["year_start"], end=p["cutoff"]),
-        "average_order_value": average_order_value(wh, p["day"]),
-        "lines_by_category": lines_by_category(wh, p["month_start"], p["month_end"]),
-    }
-
-
 # --------------------------------------------------------------------- check SQL
 _P = PAGE_FILTERS
 

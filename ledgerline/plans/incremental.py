@@ -10,7 +10,7 @@ postal code; priority, ship mode and sales region labels (trimmed, any case). A
 whose key is NULL or empty cannot be keyed and goes to the batch rejects.
 
 Order of writes: new members, then missing calendar dates, then each batch's fact
-lines into a new delivery folder, then the rejects, and last the commit rows that make
+lines and their totals into a new delivery folder, then the rejects, and last the commit rows that make
 the new folders visible. Re-running any step adds nothing twice: members and dates are
 anti-joined against the store, and a re-applied delivery replaces its own lines.
 """
@@ -27,6 +27,7 @@ from ledgerline.functions.labels import blank, fold, trimmed
 from ledgerline.functions.parsing import lenient_date, pad_postal_code, strict_integer
 from ledgerline.operators.joins import stored as stored_lookup
 from ledgerline.operators.keys import next_id_start, surrogate_keys
+from ledgerline.plans.member_totals import add_member_totals
 from ledgerline.plans.warehouse import IntegrityError, Warehouse, default_measures, flag_returns, repeated_ids
 from ledgerline.schemas import FACT_COLUMNS
 from ledgerline.session import run_concurrently
@@ -326,6 +327,7 @@ def load_increment(wh: Warehouse, lines: DataFrame, returns: DataFrame) -> DataF
     before = store.last_line_id()
     last = store_lines(wh, prepare(pending), returns)
     check_new_ids(wh, attempt, before)
+    add_member_totals(store, attempt)
     # A further part of a delivery joins the revision that readers see.
     seen = store.committed_deliveries().select("batch_id", "loaded_at", "revision").distinct()
     commits = applied.join(seen, ["batch_id", "loaded_at"], "left").withColumns(
@@ -363,6 +365,7 @@ def load_repaired_lines(wh: Warehouse, repaired: DataFrame, returns: DataFrame)
     before = store.last_line_id()
     last = store_lines(wh, prepared, returns, others.withColumn("delivery", _delivery(attempt)))
     check_new_ids(wh, attempt, before)
+    add_member_totals(store, attempt)
     now = store.committed_deliveries().filter(F.col("batch_id").isin(touched)).withColumn("revision", F.col("revision") + 1)
     new = now.select("batch_id", "loaded_at", "revision").distinct().withColumns(
         {"delivery": _delivery(attempt), "facts": F.lit(True), "rejects": F.lit(True)}

@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgerline.functions.labels import equals_ci
 from ledgerline.functions.numeric import rounded_mean
-from ledgerline.plans.star import lines, lines_of, member_totals, money_sum, orders, star
+from ledgerline.plans.star import lines_of, member_totals, money_sum, orders, star, stored_totals
 from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 # ------------------------------------------------------------------------------ views
@@ -79,15 +79,13 @@ def orders_with_managers(wh: Warehouse, view_name: str | None = "orders_with_man
 def customer_totals(wh: Warehouse) -> DataFrame:
     """Summed discount rates, profit and sales per customer member, largest sales first."""
     keys = ["customer_key", "customer_name", "customer_segment"]
-    per_member = member_totals(
-        wh, ["customer"], {"_d": F.sum("discount"), "_p": F.sum("profit"), "_s": F.sum("sales")}
-    )
     return (
-        per_member.groupBy(*keys)
+        stored_totals(wh, "customer")
+        .groupBy(*keys)
         .agg(
-            money_sum("_d").alias("total_discount"),
-            money_sum("_p").alias("total_profit"),
-            money_sum("_s").alias("total_sales"),
+            money_sum("discount").alias("total_discount"),
+            money_sum("profit").alias("total_profit"),
+            money_sum("sales").alias("total_sales"),
         )
         .orderBy(F.col("total_sales").desc(), *[F.col(k).asc() for k in keys])
     )
@@ -117,15 +115,13 @@ def top_customers_in_region(wh: Warehouse, region: str = "East", n: int = 3) ->
 
 def top_subcategories(wh: Warehouse, n: int = 3) -> DataFrame:
     """The n subcategories with the most lines, with their sales and profit."""
-    per_member = member_totals(
-        wh, ["product"], {"_n": lines(), "_s": F.sum("sales"), "_p": F.sum("profit")}
-    )
     return (
-        per_member.groupBy("product_subcategory")
+        stored_totals(wh, "product")
+        .groupBy("product_subcategory")
         .agg(
-            F.sum("_n").cast("bigint").alias("line_count"),
-            money_sum("_s").alias("total_sales"),
-            money_sum("_p").alias("total_profit"),
+            F.sum("order_lines").cast("bigint").alias("line_count"),
+            money_sum("sales").alias("total_sales"),
+            money_sum("profit").alias("total_profit"),
         )
         .orderBy(F.col("line_count").desc(), F.col("product_subcategory").asc())
         .limit(n)
@@ -178,8 +174,7 @@ def _ranked(df: DataFrame, measure: str, label: str, rank_name: str) -> DataFram
 
 def rank_subcategories(wh: Warehouse, n: int | None = None) -> DataFrame:
     """Subcategories ranked by total sales, ties sharing a rank; with ``n``, rank <= n."""
-    per_member = member_totals(wh, ["product"], {"_s": F.sum("sales")})
-    totals = per_member.groupBy("product_subcategory").agg(F.sum("_s").alias("_total"))
+    totals = stored_totals(wh, "product").groupBy("product_subcategory").agg(F.sum("sales").alias("_total"))
     ranked = _ranked(totals, "_total", "product_subcategory", "sales_rank")
     if n is not None:
         ranked = ranked.filter(F.col("sales_rank") <= n)
@@ -189,9 +184,9 @@ def rank_subcategories(wh: Warehouse, n: int | None = None) -> DataFrame:
 def rank_managers(wh: Warehouse) -> DataFrame:
     """Total profit and its rank per manager and sales region."""
     totals = (
-        member_totals(wh, ["sales_region"], {"_p": F.sum("profit")})
+        stored_totals(wh, "sales_region")
         .groupBy("manager_name", "org_region")
-        .agg(money_sum("_p").alias("total_profit"))
+        .agg(money_sum("profit").alias("total_profit"))
     )
     ranked = _ranked(totals, "total_profit", "manager_name", "profit_rank")
     return ranked.orderBy("profit_rank", "manager_name", "org_region").select(
@@ -202,8 +197,10 @@ def rank_managers(wh: Warehouse) -> DataFrame:
 def rank_returned_subcategories(wh: Warehouse, n: int = 5, count: str = "returned") -> DataFrame:
     """The n subcategories with the most returned lines (``count='returned'``) or the
     most lines (``count='lines'``), ranked with gaps after ties."""
-    figure = F.sum("is_returned") if count == "returned" else F.count(F.lit(1))
-    per_member = member_totals(wh, ["product"], {"_f": figure})
+    if count == "returned":
+        per_member = member_totals(wh, ["product"], {"_f": F.sum("is_returned")})
+    else:
+        per_member = stored_totals(wh, "product").withColumnRenamed("line_count", "_f")
     totals = per_member.groupBy("product_subcategory").agg(F.sum("_f").alias("_figure"))
     ranked = _ranked(totals, "_figure", "product_subcategory", "return_rank")
     return (

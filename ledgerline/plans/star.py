@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.plans.member_totals import merged_totals
 from ledgerline.plans.warehouse import Warehouse
 
 # Member group -> (dimension table, join key, label columns it adds).
@@ -67,6 +68,13 @@ def money_sum(col: str):
     return F.sum(col).cast("decimal(20,2)")
 
 
+def stored_totals(wh: Warehouse, group: str) -> DataFrame:
+    """The stored totals of a group's members over all fact lines (see ``plans.member_totals``), with
+    the members' labels. Reads no fact line."""
+    table, key, labels = MEMBER_GROUPS[group]
+    return merged_totals(wh.store, key).join(wh.table(table).select(key, *labels), key, "left")
+
+
 def member_totals(
     wh: Warehouse,
     groups: Iterable[str],

@@ -15,10 +15,7 @@ from ledgerline.plans.warehouse import WAREHOUSE_SQL, Warehouse
 
 VIEWS = ["orders_by_region", "orders_with_managers", "customer_totals"]
 
-_FACT = """
-  SELECT f.* EXCEPT (is_returned), CASE WHEN late.order_id IS NULL THEN f.is_returned ELSE 1 END AS is_returned
-  FROM parquet.`{root}/fact_sales` f
-  LEFT JOIN (SELECT DISTINCT order_id FROM parquet.`{root}/late_returns`) late ON f.order_id = late.order_id
+_SHOWN = """
   LEFT SEMI JOIN (
     SELECT c.batch_id, c.delivery
     FROM parquet.`{root}/batch_commits` c
@@ -29,6 +26,12 @@ _FACT = """
   ) shown ON f.batch_id = shown.batch_id AND f.delivery = shown.delivery
 """
 
+_FACT = """
+  SELECT f.* EXCEPT (is_returned), CASE WHEN late.order_id IS NULL THEN f.is_returned ELSE 1 END AS is_returned
+  FROM parquet.`{root}/fact_sales` f
+  LEFT JOIN (SELECT DISTINCT order_id FROM parquet.`{root}/late_returns`) late ON f.order_id = late.order_id
+""" + _SHOWN
+
 _ORDERS = """
   SELECT {columns}
   FROM ({fact}) fact
@@ -51,7 +54,10 @@ _CUSTOMERS = """
          CAST(sum(d) AS DECIMAL(20,2)) AS total_discount, CAST(sum(p) AS DECIMAL(20,2)) AS total_profit,
          CAST(sum(s) AS DECIMAL(20,2)) AS total_sales
   FROM (
-    SELECT customer_id, sum(discount) AS d, sum(profit) AS p, sum(sales) AS s FROM ({fact}) fact GROUP BY customer_id
+    SELECT member_id AS customer_id, sum(discount) AS d, sum(profit) AS p, sum(sales) AS s
+    FROM parquet.`{root}/member_totals` f
+""" + _SHOWN + """
+    WHERE member_key = 'customer_id' GROUP BY member_id
   ) member
   LEFT JOIN parquet.`{root}/dim_customer` USING (customer_id)
   GROUP BY customer_key, customer_name, customer_segment
@@ -70,7 +76,7 @@ def publish_views(spark: SparkSession, wh: Warehouse, database: str) -> None:
     root = wh.store.location.rstrip("/")
     fact = _FACT.format(root=root)
     orders = _ORDERS.format(root=root, fact=fact, columns=", ".join(ORDERS_BY_REGION_COLUMNS))
-    bodies = [orders, _MANAGED.format(root=root, orders=orders), _CUSTOMERS.format(root=root, fact=fact)]
+    bodies = [orders, _MANAGED.format(root=root, orders=orders), _CUSTOMERS.format(root=root)]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, body in zip(VIEWS, bodies):
         spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {body}")

@@ -23,6 +23,7 @@ from ledgerline.functions.labels import display, fold
 from ledgerline.functions.parsing import pad_postal_code
 from ledgerline.operators.joins import stored
 from ledgerline.operators.keys import canonical_members, surrogate_keys
+from ledgerline.plans.member_totals import add_member_totals
 from ledgerline.schemas import (
     DIMENSION_TABLES,
     FACT_COLUMNS,
@@ -542,9 +543,15 @@ def full_warehouse_load(
             "delivery": F.lit(BASE_DELIVERY),
         }
     )
+
+    def facts_then_totals():
+        last = store.write_facts(stored_fact)
+        add_member_totals(store, BASE_DELIVERY)
+        store.commit_base(last)
+
     run_concurrently(
         {
-            "fact_sales": lambda: store.commit_base(store.write_facts(stored_fact)),
+            "fact_sales": facts_then_totals,
             "category_labels": lambda: store.write(category_labels(staged), "category_labels"),
             "rejects": lambda: store.write(reject_lines(staged, staged_managers, calendar), "rejects"),
         }

@@ -4,6 +4,7 @@ Layout of a warehouse folder::
 
     <table>/                           dimensions, calendar and full-load rejects
     fact_sales/batch_id=<b>/delivery=<d>/order_month=<yyyymm>/   the full load is batch 0, 'base'
+    member_totals/batch_id=<b>/delivery=<d>/             sums of those lines per dimension member
     batch_rejects/batch_id=<b>/delivery=<d>/
     batch_commits/                     one row per delivery that readers may see, with its last line id
     late_returns/                      orders returned after their lines were stored
@@ -29,7 +30,7 @@ from ledgerline.schemas import FACT_COLUMNS
 BASE_BATCH, BASE_DELIVERY = 0, "base"
 PARTS = ["batch_id", "delivery"]
 # Which column of a commit says that readers take a table's lines from the delivery.
-SHOWN_BY = {"fact_sales": "facts", "batch_rejects": "rejects"}
+SHOWN_BY = {"fact_sales": "facts", "member_totals": "facts", "batch_rejects": "rejects"}
 
 
 def month_number(day: str | Column) -> Column:

@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.plans import daily_figures, incremental, sales_files
+from ledgerline.plans import daily_figures, incremental, member_totals, sales_files
 from ledgerline.plans import warehouse as wh_plan
 from ledgerline.schemas import ORDER_LINE_SCHEMA
 from ledgerline.sources.store import WarehouseStore
@@ -183,6 +183,10 @@ def fresh(spark, scratch):
 
 
 def visible(wh):
+    """The batch lines that readers see; the stored totals must be those of all visible lines."""
+    kept = member_totals.merged_totals(wh.store, "customer_id")
+    summed = wh.fact.groupBy("customer_id").agg(*[F.expr(t).alias(n) for n, t in member_totals.TOTALS.items()])
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, summed.collect()))
     rows = wh.store.fact().filter("batch_id > 0").select("batch_id", "source_row_id", "quantity_ordered_new").collect()
     return sorted(map(tuple, rows))
 

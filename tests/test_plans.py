@@ -9,6 +9,7 @@ import re
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans import analysis, dashboard, questions
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -59,6 +60,19 @@ def test_fact_scan_is_pruned_and_filtered(spark, folder, whole_text):
     assert scan.split("ReadSchema: ")[-1] == "struct<order_id:bigint,order_date:date>"
 
 
+@pytest.mark.parametrize("name", ["customer_totals", "summary_by_state", "sales_totals", "dimension_check"])
+def test_totals_read_no_fact_line(spark, folder, name):
+    wh = jobs.base_warehouse(spark, folder)
+    made = {
+        "customer_totals": lambda: questions.customer_totals(wh),
+        "summary_by_state": lambda: analysis.summarize(wh, "state_or_province"),
+        "sales_totals": lambda: dashboard.sales_totals(wh),
+        "dimension_check": lambda: dashboard.dimension_check(wh, "product_category"),
+    }[name]()
+    files = made.inputFiles()
+    assert any("/member_totals/" in f for f in files) and not any("/fact_sales/" in f for f in files), files
+
+
 def test_running_totals_are_windowed_per_state(spark, folder):
     text = plan(jobs.cumulative_state_sales(spark, folder))
     windows = [line for line in text.splitlines() if "Window [" in line]
