@@ -32,6 +32,18 @@ PARTS = ["batch_id", "delivery"]
 # Which column of a commit says that readers take a table's lines from the delivery.
 SHOWN_BY = {"fact_sales": "facts", "member_totals": "facts", "batch_rejects": "rejects"}
 
+# Columns of the tables that lie in folders by delivery: such a table has no file while it has no row.
+_PART_COLUMNS = "batch_id bigint, delivery string"
+DELIVERED_COLUMNS = {
+    "fact_sales": "line_id bigint, order_id bigint, product_id bigint, ship_mode_id bigint, order_priority_id bigint, "
+    "customer_id bigint, organized_region_id bigint, region_id bigint, profit decimal(10,2), sales decimal(10,2), "
+    "ship_date date, is_returned int, unit_price decimal(10,2), order_date date, ship_cost decimal(10,2), "
+    f"discount decimal(10,2), quantity_ordered_new int, source_row_id bigint, {_PART_COLUMNS}, order_month int",
+    "member_totals": "member_key string, member_id bigint, line_count bigint, order_lines bigint, delivery_days bigint, "
+    "delivery_days_n bigint, discount decimal(20,2), discount_n bigint, ship_cost decimal(20,2), ship_cost_n bigint, "
+    f"profit decimal(20,2), sales decimal(20,2), {_PART_COLUMNS}",
+}
+
 
 def month_number(day: str | Column) -> Column:
     """A date's month as a number such as 201506, by which fact lines are stored."""
@@ -63,13 +75,16 @@ class WarehouseStore:
         writer.parquet(self.path(table))
 
     def read(self, table: str) -> DataFrame:
+        if table in DELIVERED_COLUMNS and not self.exists(f"{table}/batch_id=*"):
+            return self.spark.createDataFrame([], DELIVERED_COLUMNS[table])
         return self.spark.read.parquet(self.path(table))
 
     def exists(self, table: str) -> bool:
+        """Whether a table's folder exists; a ``*`` stands for any text."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(table))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return bool(fs.globStatus(hpath))
 
     def write_facts(self, lines: DataFrame) -> int:
         """Add fact lines in folders by batch, delivery and order month, sorted by order date.

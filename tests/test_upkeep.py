@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerline.plans import audits, sales_files, stored_views
+from ledgerline.plans import audits, questions, sales_files, stored_views
 from ledgerline.plans.late_returns import apply_returns
 from ledgerline.plans.warehouse import check_integrity, full_warehouse_load
 from ledgerline.schemas import ORDER_LINE_SCHEMA, RETURN_SCHEMA
@@ -92,3 +92,14 @@ def test_reconciled_lines_add_up(spark, scratch):
     found = {r["check"]: r["violations"] for r in check_integrity(wh.store).collect()}
     assert found["pk_dim_ship_mode"] == 1 and found["pk_fact_sales"] == 1
     assert found["fk_fact_sales_customer_id"] == 1 and found["fk_fact_sales_order_date"] == 0
+
+
+def test_batches_load_into_a_warehouse_without_lines(spark, scratch):
+    """Every staged line may be rejected; the reports then are empty, and a later file still loads."""
+    wh = full_warehouse_load(spark, *frames(spark, [line(row_id=1, city=None)]), os.path.join(scratch, "wh"))
+    assert wh.fact.count() == 0 and questions.customer_totals(wh).count() == 0
+    # The file's line names a place that only the rejected line mentions.
+    path = sales_file(os.path.join(scratch, "later.csv"), [{"row_id": 1, "order_id": 300}])
+    report = sales_files.load_sales_files(wh, {4: path}, spark.createDataFrame([], RETURN_SCHEMA)).first()
+    assert report["lines_read"] == 1 and report["lines_loaded"] + report["lines_rejected"] == 1
+    assert wh.fact.count() == report["lines_loaded"]
