@@ -10,6 +10,8 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.plans import analysis, dashboard, questions
+from ledgerline.plans import warehouse as wh_plan
+from ledgerline.sources.tables import read_inputs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -83,3 +85,21 @@ def test_places_are_filtered_before_orders_are_grouped(spark, folder):
     """The join to the wanted region stands below every aggregate (plans print from the top)."""
     text = plan(jobs.top_customers_in_region(spark, folder))
     assert "LeftSemi" in text and text.index("LeftSemi") > text.rindex("HashAggregate("), text
+
+
+def test_fact_lines_are_shuffled_without_labels(spark, folder):
+    """Whichever lookups are too large to broadcast, long names do not travel with every line."""
+    inputs = read_inputs(spark, folder)
+    staged, returns, managers = wh_plan.stage_inputs(*inputs.values())
+    dims = jobs.base_warehouse(spark, folder).dims()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200")
+    try:
+        fact = wh_plan.build_fact(staged, returns, managers, dims)
+        text = spark._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = [columns for columns in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text) if "sales#" in columns]
+    late = [columns for columns in moved if "order_priority_id#" in columns]
+    assert late, text
+    assert not any(re.search(r"product_name|customer_name|city|_f_product|_f_place", columns) for columns in late), late
