@@ -9,6 +9,7 @@ import re
 import pytest
 
 from ledgerline import jobs
+from ledgerline.operators.keys import surrogate_keys
 from ledgerline.plans import analysis, dashboard, questions
 from ledgerline.plans import warehouse as wh_plan
 from ledgerline.sources.tables import read_inputs
@@ -103,3 +104,11 @@ def test_fact_lines_are_shuffled_without_labels(spark, folder):
     late = [columns for columns in moved if "order_priority_id#" in columns]
     assert late, text
     assert not any(re.search(r"product_name|customer_name|city|_f_product|_f_place", columns) for columns in late), late
+
+
+def test_a_few_numbered_rows_make_one_file(spark, scratch):
+    rows = spark.createDataFrame([(name,) for name in "dbca"], "name string")
+    numbered = surrogate_keys(rows, ["name"], "id", start=5)
+    numbered.write.parquet(f"{scratch}/members")
+    assert len([f for f in os.listdir(f"{scratch}/members") if f.endswith(".parquet")]) == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/members").orderBy("id").collect()] == [("a", 5), ("b", 6), ("c", 7), ("d", 8)]
