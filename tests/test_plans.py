@@ -106,6 +106,14 @@ def test_fact_lines_are_shuffled_without_labels(spark, folder):
     assert not any(re.search(r"product_name|customer_name|city|_f_product|_f_place", columns) for columns in late), late
 
 
+def test_long_labels_are_folded_per_spelling_and_not_per_line(spark, folder):
+    inputs = read_inputs(spark, folder)
+    staged, returns, managers = wh_plan.stage_inputs(*inputs.values())
+    fact = wh_plan.build_fact(staged, returns, managers, jobs.base_warehouse(spark, folder).dims())
+    text = spark._jvm.PythonSQLUtils.explainString(fact._jdf.queryExecution(), "formatted")
+    assert "xxhash64(" in text and not re.search(r"lower\(trim\((product_name|customer_name|city)", text), text
+
+
 def test_a_few_numbered_rows_make_one_file(spark, scratch):
     rows = spark.createDataFrame([(name,) for name in "dbca"], "name string")
     numbered = surrogate_keys(rows, ["name"], "id", start=5)
