@@ -232,6 +232,15 @@ def test_a_new_batch_reads_no_stored_lines(spark, fresh, monkeypatch):
     assert len(set(ids)) == len(ids) == 4 and wh.store.last_line_id() == max(ids)
 
 
+def test_a_batch_without_new_members_adds_no_member_file(spark, fresh):
+    wh, returns = fresh
+    files = lambda: {n: len(wh.table(n).inputFiles()) for n in wh_plan.DIMENSION_TABLES if n != "dim_date"}
+    before = files()
+    known = spark.createDataFrame([batch_line(9, T2, row_id=1, customer_id="7")], BATCH_SCHEMA)
+    incremental.load_increment(wh, known, returns)
+    assert files() == before and wh.store.fact(batches=[9]).count() == 1
+
+
 def test_repaired_rejects_are_loaded_once(spark, fresh):
     wh, returns = fresh
     rows = [
