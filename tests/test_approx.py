@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.functions.labels import equals_ci
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def test_quartiles_are_sales_values_within_rank_error(spark, folder):
     approx = jobs.sales_distribution_approx(spark, folder).collect()
     for row in approx:
         values = sorted(
-            r["sales"] for r in sales.filter(F.col("product_category") == row["product_category"]).select("sales").collect()
+            r["sales"] for r in sales.filter(equals_ci("product_category", row["product_category"])).select("sales").collect()
         )
         n = len(values)
         assert row["line_count"] == n
