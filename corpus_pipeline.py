@@ -6,6 +6,8 @@ Each stage takes (spark, documents, folder) and works on all that the one before
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,12 +53,24 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(spark, docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
+def in_small_batches(stage):
+    """The stage with texts passed to Python workers in batches of 8 MB. Spark's own limit is eight times
+    that, and an executor holds several copies of a batch for each of its cores."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("language_id", keep_known_languages),
-    ("line_dedup", drop_repeated_lines),
-    ("near_dedup", drop_near_duplicates),
-    ("decontamination", drop_benchmark_leaks),
-    ("packing", pack_sequences),
+    ("language_id", in_small_batches(keep_known_languages)),
+    ("line_dedup", in_small_batches(drop_repeated_lines)),
+    ("near_dedup", in_small_batches(drop_near_duplicates)),
+    ("decontamination", in_small_batches(drop_benchmark_leaks)),
+    ("packing", in_small_batches(pack_sequences)),
 ]
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import fresh_folder
 
+AT_ONCE = 1000  # so many texts of an Arrow batch lie in a worker's memory as Python strings at a time
+
 
 def stored(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """Write a table once under the shared work folder and read it back.
@@ -30,3 +33,16 @@ def free_name(frame: DataFrame, base: str) -> str:
 def partitions(spark: SparkSession) -> int:
     """How many partitions the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_batches(batches):
+    """The rows of Arrow batches in batches of at most ``AT_ONCE``, so that long texts take little memory."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, AT_ONCE):
+            yield batch.slice(low, AT_ONCE)
+
+
+def piecewise(convert, *columns: pa.Array) -> pa.Array:
+    """Applies a function of Arrow arrays to ``AT_ONCE`` of their rows at a time."""
+    lows = range(0, max(1, len(columns[0])), AT_ONCE)
+    return pa.concat_arrays([convert(*[c.slice(low, AT_ONCE) for c in columns]) for low in lows])

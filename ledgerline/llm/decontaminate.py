@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import free_name, stored
+from ledgerline.llm.common import free_name, small_batches, stored
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -230,7 +230,7 @@ def contaminated(spark: SparkSession, documents: DataFrame, benchmark: DataFrame
     def search(shared):
         def run(batches):
             index = shared.value
-            for batch in batches:
+            for batch in small_batches(batches):
                 group, size, rows = [], 0, []
                 for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                     if words := words_of(text):

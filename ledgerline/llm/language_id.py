@@ -21,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.common import piecewise, small_batches
+
 GAPS = re.compile(r"[\W\d_]+")
 FEW_TEXTS = 50  # a language with fewer sampled texts calibrates on the second half of each
 LEAST_TEXTS = 30  # so many texts of a language are sampled, however long they are
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.75
 SLICE = 1 << 19
+SCORED = 1 << 17  # so many characters are scored at once, which bounds a worker's memory
 UNKNOWN = "und"
 PREDICTION = "struct<lang: string, score: double, accepted: boolean, cross_entropy: double, n_letters: bigint>"
 
@@ -48,7 +51,7 @@ def letters(text: str | None) -> str:
     return words.strip()
 
 
-def positions(texts: list[str], order: int):
+def positions(texts: list[str], order: int, size: int = SLICE):
     """Yields, slice by slice, the document of each scored character and its hashes.
 
     hashes[k] identifies the character with the k before it. Every text is preceded by
@@ -58,8 +61,8 @@ def positions(texts: list[str], order: int):
     codes = np.frombuffer("".join(f"{pad}{t} " for t in texts).encode("utf-32-le", "surrogatepass"), "<u4")
     lengths = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(lengths + order - 1) - lengths - order + 1
-    for low in range(0, len(codes) - order + 1, SLICE):
-        own = codes[low : low + SLICE + order - 1].astype(np.uint64) + np.uint64(1)
+    for low in range(0, len(codes) - order + 1, size):
+        own = codes[low : low + size + order - 1].astype(np.uint64) + np.uint64(1)
         n = len(own) - order + 1
         where = low + np.arange(n)
         doc = np.searchsorted(starts, where, "right") - 1
@@ -110,7 +113,7 @@ class Models:
     def entropies(self, texts: list[str]) -> np.ndarray:
         """Cross-entropy per character of each text under each language, in nats."""
         sums = np.zeros((len(texts), len(self.languages)))
-        for _, _, doc, hashes, _ in positions(texts, self.order):
+        for _, _, doc, hashes, _ in positions(texts, self.order, SCORED):
             values = self._log_probabilities(hashes)
             for j in range(len(self.languages)):
                 sums[:, j] -= np.bincount(doc, values[:, j], len(texts))
@@ -147,7 +150,7 @@ class Models:
             if text and self.languages:
                 group.append(i)
                 size += len(text)
-            if group and (size > 2 * SLICE or i == len(cleaned) - 1):
+            if group and (size > 4 * SCORED or i == len(cleaned) - 1):
                 for i, row in zip(group, self.entropies([cleaned[i] for i in group])):
                     best, n = int(row.argmin()), len(cleaned[i])
                     language = self.languages[best]
@@ -259,7 +262,7 @@ def train(spark: SparkSession, labelled: DataFrame, lang_column: str = "lang", t
     shared = spark.sparkContext.broadcast(models)
 
     def measure(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = [(k, own) for k, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if (own := letters(t))]
             if rows:
                 found = shared.value.entropies([t for _, t in rows])
@@ -316,11 +319,10 @@ def predictor(spark: SparkSession, models: Models):
     """
     shared = spark.sparkContext.broadcast(models)
 
+    kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_()), ("cross_entropy", pa.float64()), ("n_letters", pa.int64())])
+
     @F.arrow_udf(PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            shared.value.predict(texts.to_pylist()),
-            pa.struct([("lang", pa.string()), ("score", pa.float64()), ("accepted", pa.bool_()), ("cross_entropy", pa.float64()), ("n_letters", pa.int64())]),
-        )
+        return piecewise(lambda some: pa.array(shared.value.predict(some.to_pylist()), kind), texts)
 
     return predict

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.common import free_name, stored
+from ledgerline.llm.common import free_name, piecewise, small_batches, stored
 
 OUTER = b" \t\n\x0b\x0c\r"
 
@@ -27,7 +27,7 @@ def line_hashes(min_chars: int):
     """Turns batches of (doc, version, text) into one row per line that may repeat."""
 
     def hashes(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             docs, versions, positions, digests = [], [], [], []
             for doc, version, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 for position, line in enumerate(text.encode().split(b"\n")):
@@ -95,6 +95,11 @@ def kept_bitmap(dropped: pa.Array) -> pa.Array:
 @F.arrow_udf(T.StructType().add("text", T.StringType()).add("n_lines", T.LongType()).add("n_dropped", T.LongType()))
 def keep_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     """Applies the bitmaps; lines past a bitmap's end are kept."""
+    return piecewise(apply_bitmaps, texts, bitmaps)
+
+
+def apply_bitmaps(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
+    """Each text less the lines that its bitmap drops, with its number of lines before and dropped."""
     kept, totals, dropped = [], [], []
     for text, bitmap in zip(texts.to_pylist(), bitmaps.to_pylist()):
         lines = (text or "").split("\n")

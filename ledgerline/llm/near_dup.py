@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.bloom import build_bloom, mix
-from ledgerline.llm.common import free_name, stored
+from ledgerline.llm.common import free_name, small_batches, stored
 
 WORDS = 5
 BANDS, ROWS = 32, 6  # a pair of similarity 0.8 misses all bands six times in 100,000
@@ -134,7 +134,7 @@ def prob_min_hash(elements: np.ndarray, owner: np.ndarray, n_owners: int, slots:
 
 def grouped(batches):
     """Yields (doc, text) lists of bounded size from Arrow batches."""
-    for batch in batches:
+    for batch in small_batches(batches):
         group, size = [], 0
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             group.append((doc, text))

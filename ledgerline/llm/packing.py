@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pieces
-from ledgerline.llm.common import stored
+from ledgerline.llm.common import small_batches, stored
 
 PIECE = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -55,12 +55,12 @@ def pack(
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    shared = spark.sparkContext.broadcast(pieces.read_tokenizer(tokenizer_path))
+    shared = spark.sparkContext.broadcast(pieces.SharedTokenizer(pieces.read_tokenizer(tokenizer_path)))
 
     def encode(batches):
-        convert, end = pieces.encoder(shared.value), pieces.little_endian([end_id])
+        convert, end = shared.value.encode, pieces.little_endian([end_id])
         worker, ranks = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 ids = convert(text or "") + end

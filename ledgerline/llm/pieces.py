@@ -15,6 +15,7 @@ import json
 import os
 import re
 import sys
+from dataclasses import dataclass
 
 # White space as the tokenizers library matches it (the Unicode property White_Space).
 SPACES = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
@@ -84,9 +85,8 @@ def little_endian(ids: list[int]) -> bytes:
     return packed.tobytes()
 
 
-@functools.lru_cache(maxsize=4)
 def encoder(tokenizer_json: str):
-    """A function from text to its ids as bytes; one per worker process and tokenizer."""
+    """A function from text to its ids as bytes, with a table of pieces of its own."""
     tokenizer = load(tokenizer_json)
     rule = cutting_rule(tokenizer_json)
     special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
@@ -98,3 +98,18 @@ def encoder(tokenizer_json: str):
         return b"".join(map(table.__getitem__, rule.findall(text)))
 
     return encode
+
+
+@dataclass
+class SharedTokenizer:
+    """A tokenizer as jobs broadcast it.
+
+    Each worker process makes one encoder on first use. Its table of pieces goes with the broadcast,
+    when the worker turns to other work, and takes no memory from later jobs.
+    """
+
+    tokenizer_json: str
+
+    @functools.cached_property
+    def encode(self):
+        return encoder(self.tokenizer_json)

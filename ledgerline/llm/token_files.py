@@ -54,12 +54,12 @@ def write_token_files(
     cuts = source.agg(F.percentile_approx("id", [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0]
     cuts = np.unique(np.array(cuts or [], np.int64))
     tokenizer_json = pieces.read_tokenizer(tokenizer_path)
-    shared = spark.sparkContext.broadcast(tokenizer_json)
+    shared = spark.sparkContext.broadcast(pieces.SharedTokenizer(tokenizer_json))
     vocabulary = max(pieces.load(tokenizer_json).get_vocab_size(), end_id + 1)
     width = "<u2" if vocabulary <= 2**16 else "<u4"
 
     def encode(batches):
-        convert = pieces.encoder(shared.value)
+        convert = shared.value.encode
         end = pieces.little_endian([end_id])
         for batch in batches:
             ids = batch.column(0).fill_null(NULL_ID).to_numpy(zero_copy_only=False)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import tracemalloc
+import weakref
+
+import numpy as np
 
 import corpus_pipeline
+from ledgerline.llm import language_id, pieces
 
 WORDS = ["river", "stone", "amber", "quill", "lantern", "meadow", "copper", "violet", "harbor", "thistle", "ember", "willow"]
 
@@ -30,3 +36,23 @@ def test_one_whole_copy_of_each_document_is_packed(spark, scratch):
     kept = {r["doc_id"] for r in packed}
     assert kept - {8, 102} == {*range(60), 104} - {8} and len(kept & {8, 102}) == 1
     assert all(r["doc_tokens"] > 100 for r in packed)
+
+
+def test_scoring_takes_little_memory_beside_the_texts():
+    grams = np.array([[ord(c) for c in "abcde"], [ord(c) for c in "bcdea"]], np.uint32)
+    models = language_id.build({"en": (grams, np.array([3, 2])), "fr": (grams[:1], np.array([1]))}, 5)
+    texts = ["abcde" * 100_000, "edcba" * 100_000]
+    tracemalloc.start()
+    models.entropies(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
+def test_an_encoder_goes_with_its_tokenizer():
+    shared = pieces.SharedTokenizer(pieces.read_tokenizer(pieces.tokenizer_file("byte_bpe_50k.json")))
+    assert shared.encode is shared.encode  # one table of pieces serves all tasks of a worker
+    kept = weakref.ref(shared.encode)
+    del shared
+    gc.collect()
+    assert kept() is None
